@@ -182,3 +182,74 @@ def add_missing_columns(table: DataFrame, columns: list[str], dtype: str = "stri
         if c not in present:
             table = table.withColumn(c, F.lit(None).cast(dtype))
     return table
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used by the tests as an independent check.
+_TYPED_BATCH_SQL = """
+SELECT batch_file, row_no, first_name, last_name, full_name, email, subject, level,
+       CASE WHEN regexp_full_match(trim(lvs, E' \\t\\n\\r'), '[+-]?[0-9]+(\\.0*)?')
+            THEN CAST(regexp_extract(trim(lvs, E' \\t\\n\\r'), '^([+-]?[0-9]+)', 1) AS BIGINT) END AS lvs,
+       worksheet_no, notes, try_strptime(date, '%Y-%m-%d')::DATE AS progress_date, center, student_id
+FROM progress_batch
+"""
+
+DEDUP_BY_KEY_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY full_name, email ORDER BY batch_file, row_no) AS rn
+  FROM student_batch) WHERE rn = 1
+"""
+
+NEW_ROWS_ONLY_SQL = """
+SELECT b.* FROM student_batch b WHERE NOT EXISTS (
+  SELECT 1 FROM student_store s WHERE s.full_name IS NOT DISTINCT FROM b.full_name
+                                  AND s.email IS NOT DISTINCT FROM b.email)
+"""
+
+NEW_PROGRESS_ROWS_SQL = f"""
+SELECT b.* FROM ({_TYPED_BATCH_SQL}) b WHERE NOT EXISTS (
+  SELECT 1 FROM progress_store s WHERE s.full_name IS NOT DISTINCT FROM b.full_name
+    AND s.email IS NOT DISTINCT FROM b.email AND s.subject IS NOT DISTINCT FROM b.subject
+    AND s.progress_date IS NOT DISTINCT FROM b.progress_date AND s.center IS NOT DISTINCT FROM b.center)
+"""
+
+BEST_ROW_PER_KEY_SQL = f"""
+SELECT full_name, email, subject, progress_date, center, batch_file, row_no, first_name, last_name, level,
+       lvs, worksheet_no, notes, student_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY full_name, email, subject, progress_date, center
+       ORDER BY lvs DESC NULLS LAST, worksheet_no COLLATE C DESC NULLS LAST, batch_file, row_no) AS rn
+  FROM ({_TYPED_BATCH_SQL})) WHERE rn = 1
+"""
+
+LINK_STUDENT_ID_SQL = """
+SELECT p.* EXCLUDE (student_id),
+       coalesce(p.student_id, (SELECT min(s.student_id) FROM student_store s
+                               WHERE s.full_name IS NOT DISTINCT FROM p.full_name
+                                 AND s.email IS NOT DISTINCT FROM p.email)) AS student_id
+FROM progress_store p
+"""
+
+BATCH_REVIEW_SQL = """
+SELECT 'students' AS kind, batch_file, count(*) AS rows, CAST(NULL AS VARCHAR[]) AS dates
+FROM student_batch GROUP BY batch_file
+UNION ALL
+SELECT 'progress', batch_file, count(*), list_sort(list_distinct(list(date) FILTER (WHERE date IS NOT NULL)))
+FROM progress_batch GROUP BY batch_file
+"""
+
+LOAD_PROGRESS_SQL = f"""
+WITH kept AS ({BEST_ROW_PER_KEY_SQL}),
+ins AS (SELECT k.* FROM kept k WHERE NOT EXISTS (
+  SELECT 1 FROM progress_store s WHERE s.full_name IS NOT DISTINCT FROM k.full_name
+    AND s.email IS NOT DISTINCT FROM k.email AND s.subject IS NOT DISTINCT FROM k.subject
+    AND s.progress_date IS NOT DISTINCT FROM k.progress_date AND s.center IS NOT DISTINCT FROM k.center)),
+t AS (SELECT first_name, last_name, full_name, email, subject, level, lvs, worksheet_no, notes, progress_date,
+             center, student_id FROM progress_store
+      UNION ALL
+      SELECT first_name, last_name, full_name, email, subject, level, lvs, worksheet_no, notes, progress_date,
+             center, student_id FROM ins)
+SELECT t.* EXCLUDE (student_id),
+       coalesce(t.student_id, (SELECT min(s.student_id) FROM student_store s
+                               WHERE s.full_name IS NOT DISTINCT FROM t.full_name
+                                 AND s.email IS NOT DISTINCT FROM t.email)) AS student_id
+FROM t
+"""

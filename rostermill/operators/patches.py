@@ -19,8 +19,9 @@ PATCH_COLUMNS = ["first_name", "last_name", "full_name", "email", "subject", "le
 
 
 def typed_patch(patch: DataFrame) -> DataFrame:
+    extra = [c for c in patch.columns if c.startswith("__")]
     return patch.select(
-        "first_name", "last_name", "full_name", "email", "subject", "level", whole_number("lvs").alias("lvs"),
+        *extra, "first_name", "last_name", "full_name", "email", "subject", "level", whole_number("lvs").alias("lvs"),
         "worksheet_no", F.try_to_date(F.col("date"), "yyyy-MM-dd").alias("progress_date"), "center")
 
 
@@ -36,7 +37,7 @@ def _key_join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
 
 def diff_preview(patch: DataFrame, store: DataFrame) -> DataFrame:
     """Counts of (patch row, stored row) pairs whose worksheet number would change; writes nothing."""
-    p = typed_patch(patch).withColumn("__row", F.to_json(F.struct(*PATCH_COLUMNS)))
+    p = typed_patch(patch.withColumn("__row", F.to_json(F.struct(*patch.columns))))
     s = store.select(*PROGRESS_KEY, "worksheet_no")
     j = _key_join(s, p, "inner").where(~F.col("worksheet_no").eqNullSafe(F.col("__p_ws")))
     return j.agg(F.count(F.lit(1)).alias("pairs"),
@@ -74,3 +75,53 @@ def verify_targets(store: DataFrame, targets: DataFrame) -> DataFrame:
     updated = backfill_matches(backfill_dates(store, targets), targets)
     return (updated.select("full_name", "email", "dob_raw", "dob", "enrollment_date_raw", "enrollment_date")
             .orderBy("full_name", "email"))
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used by the tests as an independent check.
+DIFF_PREVIEW_SQL = """
+WITH p AS (SELECT *, try_strptime(date, '%Y-%m-%d')::DATE AS pd FROM worksheet_patch)
+SELECT count(*) AS pairs,
+       count(DISTINCT (s.full_name, s.email, s.subject, s.progress_date, s.center)) AS stored_rows,
+       count(DISTINCT (p.first_name, p.last_name, p.full_name, p.email, p.subject, p.level, p.lvs,
+                       p.worksheet_no, p.date, p.center)) AS patch_rows
+FROM progress_store s JOIN p
+  ON s.full_name IS NOT DISTINCT FROM p.full_name AND s.email IS NOT DISTINCT FROM p.email
+ AND s.subject IS NOT DISTINCT FROM p.subject AND s.progress_date IS NOT DISTINCT FROM p.pd
+ AND s.center IS NOT DISTINCT FROM p.center
+WHERE s.worksheet_no IS DISTINCT FROM p.worksheet_no
+"""
+
+def _parse_sql(raw: str, old: str) -> str:
+    """DuckDB expression for the accepted date formats; unreadable non-blank text gives ``old``."""
+    def mk(y, m, d):
+        return f"try_strptime(printf('%04d-%02d-%02d', {y}, {m}, {d}), '%Y-%m-%d')::DATE"
+    iso = "'^([0-9]{4})-([0-9]{2})-([0-9]{2})(\\s+[0-9]{2}:[0-9]{2}:[0-9]{2})?$'"
+    mdy2 = "'^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$'"
+    mdy4 = "'^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$'"
+
+    def g(pat, i):
+        return f"CAST(regexp_extract({raw}, {pat}, {i}) AS INTEGER)"
+    yy = g(mdy2, 3)
+    return f"""CASE WHEN {raw} IS NULL OR trim({raw}, E' \\t\\n\\r') = '' THEN NULL
+      WHEN regexp_matches({raw}, {iso}) THEN coalesce({mk(g(iso, 1), g(iso, 2), g(iso, 3))}, {old})
+      WHEN regexp_matches({raw}, {mdy2})
+        THEN coalesce({mk(f"CASE WHEN {yy} >= 70 THEN 1900 + {yy} ELSE 2000 + {yy} END", g(mdy2, 1), g(mdy2, 2))}, {old})
+      WHEN regexp_matches({raw}, {mdy4}) THEN coalesce({mk(g(mdy4, 3), g(mdy4, 1), g(mdy4, 2))}, {old})
+      ELSE {old} END"""
+
+
+BACKFILL_DATES_SQL = f"""
+SELECT s.* EXCLUDE (dob, enrollment_date),
+  CASE WHEN t.full_name IS NOT NULL THEN {_parse_sql("s.dob_raw", "s.dob")} ELSE s.dob END AS dob,
+  CASE WHEN t.full_name IS NOT NULL THEN {_parse_sql("s.enrollment_date_raw", "s.enrollment_date")}
+       ELSE s.enrollment_date END AS enrollment_date
+FROM student_store s
+LEFT JOIN (SELECT DISTINCT full_name, email FROM backfill_targets) t
+  ON s.full_name = t.full_name AND s.email = t.email
+"""
+
+PARSE_DATES_SQL = f"""
+SELECT batch_file, row_no, dob AS dob_raw, {_parse_sql("dob", "NULL")} AS dob,
+       doe AS enrollment_date_raw, {_parse_sql("doe", "NULL")} AS enrollment_date
+FROM student_batch
+"""

@@ -112,3 +112,73 @@ def months_per_level(progress: DataFrame) -> DataFrame:
     return adv.groupBy("subject", "lvs").agg(
         F.count(F.lit(1)).alias("series"), F.avg("months").alias("avg_months"),
         F.max("months").alias("max_months"))
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used by the tests as an independent check.
+LEVEL_DROPS_SQL = """
+SELECT full_name, email, subject, center, progress_date, lvs, prev_lvs FROM (
+  SELECT *, lag(lvs) OVER (PARTITION BY full_name, subject, center
+                           ORDER BY progress_date, email NULLS FIRST) AS prev_lvs
+  FROM progress_store) WHERE lvs < prev_lvs
+"""
+
+ACTIVE_LEVEL_DROPS_SQL = f"""
+SELECT d.* FROM ({LEVEL_DROPS_SQL}) d
+WHERE d.full_name IN (SELECT full_name FROM progress_store WHERE progress_date = DATE '2025-12-01')
+"""
+
+LEVEL_DROP_SUMMARY_SQL = f"""
+SELECT center, progress_date, subject, count(*) AS drops, count(DISTINCT full_name) AS students,
+       max(prev_lvs - lvs) AS max_fall, sum(prev_lvs - lvs) AS total_fall
+FROM ({LEVEL_DROPS_SQL}) GROUP BY ALL
+"""
+
+CURRENT_LEVELS_SQL = """
+SELECT full_name, email, subject, center, level, lvs, progress_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY full_name, subject, center
+                               ORDER BY progress_date DESC, email DESC NULLS LAST) AS rn
+  FROM progress_store) WHERE rn = 1
+"""
+
+STALLED_STUDENTS_SQL = """
+SELECT full_name, subject, center, min(lvs) AS lvs, min(progress_date) AS since, max(progress_date) AS last_month
+FROM (SELECT *, row_number() OVER (PARTITION BY full_name, subject, center
+                                   ORDER BY progress_date DESC, email DESC NULLS LAST) AS rn
+      FROM progress_store) WHERE rn <= 6
+GROUP BY full_name, subject, center
+HAVING count(*) = 6 AND count(lvs) = 6 AND min(lvs) = max(lvs)
+"""
+
+CENTER_PROGRESS_RATES_SQL = """
+WITH p AS (
+  SELECT center, subject, lvs - lag(lvs) OVER w AS gain,
+         (year(progress_date) * 12 + month(progress_date))
+           - (year(lag(progress_date) OVER w) * 12 + month(lag(progress_date) OVER w)) AS months,
+         progress_date > lag(progress_date) OVER w AS later
+  FROM progress_store
+  WINDOW w AS (PARTITION BY full_name, subject, center ORDER BY progress_date, email NULLS FIRST))
+SELECT center, subject, count(*) AS pairs, sum(gain) AS total_gain, sum(months) AS total_months,
+       sum(gain) / sum(months) AS rate, count(*) FILTER (WHERE gain < 0) / count(*) AS drop_share
+FROM p WHERE later GROUP BY center, subject
+"""
+
+MONTHS_PER_LEVEL_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY full_name, subject, center
+                               ORDER BY progress_date, email NULLS FIRST) AS pos
+  FROM progress_store),
+s AS (SELECT full_name, subject, center, lvs, min(pos) AS start_pos FROM r WHERE lvs IS NOT NULL
+      GROUP BY ALL),
+a AS (
+  SELECT s.subject, s.lvs,
+         (SELECT year(progress_date) * 12 + month(progress_date) FROM r r2
+          WHERE r2.full_name IS NOT DISTINCT FROM s.full_name AND r2.subject IS NOT DISTINCT FROM s.subject
+            AND r2.center IS NOT DISTINCT FROM s.center AND r2.pos > s.start_pos AND r2.lvs > s.lvs
+          ORDER BY r2.pos LIMIT 1)
+         - (SELECT year(progress_date) * 12 + month(progress_date) FROM r r3
+            WHERE r3.full_name IS NOT DISTINCT FROM s.full_name AND r3.subject IS NOT DISTINCT FROM s.subject
+              AND r3.center IS NOT DISTINCT FROM s.center AND r3.pos = s.start_pos) AS months
+  FROM s)
+SELECT subject, lvs, count(*) AS series, avg(months) AS avg_months, max(months) AS max_months
+FROM a WHERE months IS NOT NULL GROUP BY subject, lvs
+"""
