@@ -24,11 +24,11 @@ def base_name(file_name) -> Column:
 
 
 def month_no(file_name) -> Column:
+    """1-12 for the first month token (in calendar order) found in the upper-cased base name."""
     name = F.upper(base_name(file_name))
-    expr = None
-    for i, token in enumerate(MONTH_TOKENS, start=1):
-        expr = F.when(name.contains(token), F.lit(i)) if expr is None else expr.when(name.contains(token), F.lit(i))
-    return expr.otherwise(F.lit(None).cast("int"))
+    tokens = F.array(*[F.lit(t) for t in MONTH_TOKENS])
+    hit = F.array_position(F.transform(tokens, lambda t: name.contains(t)), True)
+    return F.when(hit > 0, hit.cast("int"))
 
 
 def stamp_year(file_name) -> Column:
@@ -41,15 +41,15 @@ def stamp_parts(file_name) -> tuple[Column, Column, Column]:
     """(month_no, year, report_month); all null when either part cannot be read."""
     m = month_no(file_name)
     y = stamp_year(file_name)
-    ok = m.isNotNull() & y.isNotNull()
-    return (F.when(ok, m), F.when(ok, y), F.when(ok, F.make_date(y, m, F.lit(1))))
+    rm = F.make_date(y, m, F.lit(1))
+    return (F.when(rm.isNotNull(), m), F.when(rm.isNotNull(), y), rm)
 
 
 def rolled_month(file_name, stamp_month, rollover: Column | bool) -> Column:
     """Shift December back one year where ``rollover`` holds (raw sheets), else keep the stamp."""
     roll = F.lit(rollover) if isinstance(rollover, bool) else rollover
     sm = col_(stamp_month)
-    return F.when(roll & (F.month(sm) == 12), F.add_months(sm, -12)).otherwise(sm)
+    return F.add_months(sm, F.when(roll & (F.month(sm) == 12), F.lit(-12)).otherwise(F.lit(0)))
 
 
 def report_month(file_name, rollover_for_xlsx: bool = True) -> Column:

@@ -8,6 +8,7 @@ evaluates partially on the map side, so a key with very many rows never sits in
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.window import Window
 from pyspark.sql import functions as F
 
 from rostermill.functions import names
@@ -145,3 +146,29 @@ def rejects_report(lines: DataFrame, fallback=H.DEFAULT_FALLBACK) -> DataFrame:
     jobs = F.array(F.struct(F.lit("progress").alias("job"), prog_reason.alias("reason")),
                    F.struct(F.lit("students").alias("job"), stud_reason.alias("reason")))
     return lay.select(*FILE_KEY, F.inline(jobs)).where(F.col("reason").isNotNull())
+
+
+def student_profile_history(lines: DataFrame) -> DataFrame:
+    """Validity intervals of each student's address and phone over report months.
+
+    Per student, attribute and month the value is the first non-blank one in source order (a grouped
+    ``min_by``); runs of equal values over the student's known months become intervals
+    (gaps-and-islands over that student's months only).
+    """
+    u = union_rows(lines).where(F.col("report_month").isNotNull())
+    u = u.select(F.lower(strip("email")).alias("email"), strip("first_name").alias("first_name"),
+                 strip("last_name").alias("last_name"), "report_month",
+                 F.struct("folder", "file_name", "row_no").alias("ord"),
+                 F.array(F.struct(F.lit("address").alias("attribute"), blank_to_null("address").alias("value")),
+                         F.struct(F.lit("tel").alias("attribute"), blank_to_null("tel").alias("value"))).alias("a"))
+    u = u.select("email", "first_name", "last_name", "report_month", "ord", F.inline("a"))
+    key = ["email", "first_name", "last_name", "attribute"]
+    monthly = (u.where(F.col("value").isNotNull()).groupBy(*key, "report_month")
+               .agg(F.min_by("value", "ord").alias("value")))
+    w = Window.partitionBy(*key).orderBy("report_month")
+    changed = F.coalesce(F.col("value") != F.lag("value").over(w), F.lit(True)).cast("int")
+    monthly = monthly.withColumn("run", F.sum(changed).over(w))
+    return monthly.groupBy(*key, "run").agg(
+        F.first("value").alias("value"), F.min("report_month").alias("valid_from"),
+        F.max("report_month").alias("valid_to")).select(
+        "email", "first_name", "last_name", "attribute", "value", "valid_from", "valid_to")

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rostermill.operators import activity, corrections, headers, ladder, loading, patches, progress, reports, \
-    students, trends
+from rostermill.operators import activity, arrivals, corrections, headers, households, ladder, loading, patches, \
+    progress, reports, students, trends
 from rostermill.sources.tables import Tables
 
 DEFAULT_ACTIVE_MONTH = "2025-12-01"
@@ -343,3 +343,29 @@ def correction_audit(spark, data_dir) -> DataFrame:
 def rewrite_changed_reports(spark, data_dir) -> DataFrame:
     t = _t(spark, data_dir)
     return corrections.rewrite_changed_reports(t.corrections, t.report_lines)
+
+
+# ---- arrivals, households, history -----------------------------------------------------------
+
+def report_coverage(spark, data_dir) -> DataFrame:
+    return arrivals.report_coverage(_t(spark, data_dir).report_lines)
+
+
+def late_reports(spark, data_dir) -> DataFrame:
+    return arrivals.late_reports(_t(spark, data_dir).report_lines)
+
+
+def resent_reports(spark, data_dir) -> DataFrame:
+    return arrivals.resent_reports(_t(spark, data_dir).report_lines)
+
+
+def household_groups(spark, data_dir) -> DataFrame:
+    return households.household_groups(_t(spark, data_dir).student_store)
+
+
+def name_fix_candidates(spark, data_dir) -> DataFrame:
+    return households.name_fix_candidates(_t(spark, data_dir).progress_store)
+
+
+def student_profile_history(spark, data_dir) -> DataFrame:
+    return students.student_profile_history(_t(spark, data_dir).report_lines)
