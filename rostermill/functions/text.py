@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space at either end (Java's \s under UNICODE_CHARACTER_CLASS is White_Space).
-_STRIP = r"(?U)^\s+|\s+\z"
-_BOM_AND_STRIP = r"(?U)^[\x{FEFF}\s]+|\s+\z"
+# The Unicode White_Space characters, in code-point order: TAB, LF, VT, FF, CR, SPACE, NEL, NO-BREAK
+# SPACE, OGHAM SPACE MARK, EN QUAD through HAIR SPACE, LINE and PARAGRAPH SEPARATOR, NARROW NO-BREAK
+# SPACE, MEDIUM MATHEMATICAL SPACE, IDEOGRAPHIC SPACE. Trimming with this set avoids a regex engine.
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
+BOM = "\ufeff"
 _RUNS = r"(?U)\s+"
 
 # Words that mean "no value" when a cell holds them as text.
@@ -24,12 +27,12 @@ def col_(c) -> Column:
 
 def strip(c) -> Column:
     """Remove Unicode white space at both ends; inner white space and null stay."""
-    return F.regexp_replace(col_(c), _STRIP, "")
+    return F.btrim(col_(c), F.lit(WHITE_SPACE))
 
 
 def strip_bom(c) -> Column:
     """Remove a leading byte-order mark and surrounding Unicode white space."""
-    return F.regexp_replace(col_(c), _BOM_AND_STRIP, "")
+    return F.rtrim(F.ltrim(col_(c), F.lit(WHITE_SPACE + BOM)), F.lit(WHITE_SPACE))
 
 
 def blank_to_null(c) -> Column:

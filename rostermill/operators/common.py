@@ -16,11 +16,21 @@ BROADCAST_MAX_ROWS = 2_000_000
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
 
-    Meant for dimension tables (centres, ladder, name fixes); larger inputs fall back to a
-    shuffle join that adaptive execution may still convert at run time.
+    Meant for dimension tables (centres, ladder, name fixes, per-file layouts); larger inputs are
+    marked for a shuffle join instead, so the planner never broadcasts on a size estimate alone.
     """
     n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if n <= max_rows else df.hint("shuffle_merge")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer partitions than the cluster has cores (one small file).
+
+    Large inputs are already split by the scan and pass through untouched; only an input smaller
+    than one task per core pays a round-robin shuffle so per-row work uses every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str], right_keys: list[str] | None = None) -> Column:

@@ -161,6 +161,61 @@ def layouts(lines: DataFrame, fallback: tuple[int, int] | None = DEFAULT_FALLBAC
     return per_file
 
 
+# Columns whose positions every layout carries, so rows read them without searching the layout.
+NAMED = [("subject_raw", SUBJECT), ("last_name", LAST_NAME), ("first_name", FIRST_NAME), ("dob_raw", DOB),
+         ("address", ADDRESS), ("email", EMAIL), ("enrollment_date_raw", DOE), ("level", LEVEL),
+         ("worksheet_no", NUMBER), ("notes", NOTES)]
+
+_MEMO: dict = {}
+
+
+def file_layouts(lines: DataFrame, fallback: tuple[int, int] | None = DEFAULT_FALLBACK,
+                 drop_unnamed: bool = True) -> DataFrame:
+    """``layouts`` plus per-file facts that rows would otherwise recompute one by one.
+
+    Adds the positions of the known columns (``p_<name>``, ``p_tel``), the missing required columns
+    of each job and the report month of the file name. The result has one row per report file, so
+    it is written once to the checkpoint folder and shared by every branch of a plan.
+    """
+    from rostermill.functions.months import report_month
+    from rostermill.session import ensure_checkpoint_dir
+
+    key = (id(lines), fallback, drop_unnamed)
+    hit = _MEMO.get(key)
+    if hit is not None and hit[0] is lines:
+        return hit[1]
+    lay = layouts(lines, fallback, drop_unnamed)
+    extra = [positions_of(name).alias(f"p_{alias}") for alias, name in NAMED]
+    extra.append(phone_choice()["position"].cast("int").alias("p_tel"))
+    extra.append(missing_columns(PROGRESS_REQUIRED).alias("missing_progress"))
+    extra.append(missing_columns(STUDENT_REQUIRED).alias("missing_students"))
+    extra.append(report_month(F.col("file_name")).alias("report_month"))
+    lay = lay.select("*", *extra)
+    ensure_checkpoint_dir(lines.sparkSession, "/tmp/rostermill-checkpoints")
+    lay = lay.checkpoint(eager=True)
+    widest = lay.select(F.max(F.array_max(F.transform("cols", lambda c: F.size(c["positions"]))))).first()[0]
+    _WIDEST[id(lay)] = max(int(widest or 1), 1)
+    _MEMO[key] = (lines, lay)
+    return lay
+
+
+# Largest number of merged candidate columns in any file, per layout table.
+_WIDEST: dict = {}
+
+
+def first_value(positions: Column, widest: int, cells="cells") -> Column:
+    """First non-null cell among ``positions`` as a plain ``coalesce`` (whole-stage codegen friendly).
+
+    ``widest`` is the largest number of candidates any file has, measured on the layout table.
+    """
+    cells = _c(cells)
+    return F.coalesce(*[F.get(cells, F.get(positions, i)) for i in range(widest)])
+
+
+def widest_merge(layout: DataFrame) -> int:
+    return _WIDEST.get(id(layout), 8)
+
+
 def _apply_fallback(cols: Column, raw_sheet: Column, fallback: tuple[int, int]) -> Column:
     level_at, number_at = fallback
 
@@ -245,7 +300,7 @@ def drop_unnamed_columns(lines: DataFrame) -> DataFrame:
 
 
 def positional_fallback(lines: DataFrame, fallback: tuple[int, int] = DEFAULT_FALLBACK) -> DataFrame:
-    lay = layouts(lines, fallback).where(F.col("is_xlsx"))
+    lay = file_layouts(lines, fallback).where(F.col("is_xlsx"))
     exploded = lay.select(*FILE_KEY, F.explode("cols").alias("c")).where(F.col("c.role").isNotNull())
     return exploded.select(*FILE_KEY, F.col("c.role").alias("role"),
                            F.get(F.col("c.positions"), 0).alias("position"),
@@ -262,7 +317,7 @@ def optional_columns(lines: DataFrame) -> DataFrame:
 
 def skip_incomplete_reports(lines: DataFrame, fallback: tuple[int, int] = DEFAULT_FALLBACK) -> DataFrame:
     """Reports lacking the columns the progress or student build needs, with the missing names."""
-    lay = layouts(lines, fallback).where(~F.col("ambiguous"))
+    lay = file_layouts(lines, fallback).where(~F.col("ambiguous"))
     jobs = F.array(
         F.struct(F.lit("progress").alias("job"), missing_columns(PROGRESS_REQUIRED).alias("missing")),
         F.struct(F.lit("students").alias("job"), missing_columns(STUDENT_REQUIRED).alias("missing")))

@@ -38,7 +38,7 @@ def with_center(rows: DataFrame, centers: DataFrame) -> DataFrame:
 
 def usable_for_progress(rows: DataFrame) -> DataFrame:
     """Rows of files that have every progress column and a readable report month."""
-    ok = F.size(H.missing_columns(H.PROGRESS_REQUIRED)) == 0
+    ok = F.size("missing_progress") == 0
     return rows.where(ok & F.col("report_month").isNotNull())
 
 

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from rostermill.functions import months
 from rostermill.operators import headers as H
+from rostermill.operators.common import bounded_broadcast
 from rostermill.sources.report_lines import COPY_KEY, FILE_KEY, header_line_no, is_xlsx, latest_copies
 
 DEFAULT_NULL_THRESHOLD = 10
+# Layout rows are about a kilobyte; beyond this many files the layout join shuffles instead.
+LAYOUT_BROADCAST_MAX_FILES = 50_000
 
 
 def _data_lines_all_copies(lines: DataFrame) -> DataFrame:
@@ -24,26 +27,49 @@ def _data_lines_all_copies(lines: DataFrame) -> DataFrame:
             .select(*COPY_KEY, (F.col("line_no") - hl).cast("int").alias("row_no"), "cells"))
 
 
+def layouts_with_cutoff(lines: DataFrame, fallback=H.DEFAULT_FALLBACK,
+                        null_threshold: int | None = DEFAULT_NULL_THRESHOLD) -> DataFrame:
+    """Per-file layouts plus ``cutoff``: the first raw-sheet line with too many null values.
+
+    The cutoff is a grouped ``min`` over one pass of the lines (partial aggregation, so a huge file
+    costs one partial row per task) and lands in the small per-file table, which is checkpointed so
+    the main pass needs no second look at the lines and no shuffle of them.
+    """
+    lay = H.file_layouts(lines, fallback)
+    if null_threshold is None:
+        return lay.withColumn("cutoff", F.lit(None).cast("int"))
+    key = ("cutoff", id(lines), fallback, null_threshold)
+    hit = H._MEMO.get(key)
+    if hit is not None and hit[0] is lines:
+        return hit[1]
+    raw = lay.where(F.col("is_xlsx")).select(*COPY_KEY, "cols")
+    rows = _data_lines_all_copies(lines).join(bounded_broadcast(raw, LAYOUT_BROADCAST_MAX_FILES), COPY_KEY)
+    nulls = F.size(F.filter(H.resolved_values(), lambda v: v.isNull()))
+    cut = (rows.where(nulls > F.lit(null_threshold)).groupBy(*COPY_KEY)
+           .agg(F.min("row_no").cast("int").alias("cutoff")))
+    out = lay.join(cut, COPY_KEY, "left").checkpoint(eager=True)
+    H._MEMO[key] = (lines, out)
+    return out
+
+
 def resolved_rows(lines: DataFrame, fallback=H.DEFAULT_FALLBACK, null_threshold: int | None = DEFAULT_NULL_THRESHOLD,
                   keep_ambiguous: bool = False) -> DataFrame:
     """Data rows of latest copies with ``cols`` (layout), ``cells`` and ``values`` (merged, in column order).
 
     Raw sheets are truncated at the first line with more than ``null_threshold`` null values among
     the surviving columns; ``None`` disables truncation. Ambiguous files are left out unless asked.
+    The per-file layout is broadcast after a size check, so the lines are never shuffled here.
     """
-    lay = H.layouts(lines, fallback)
+    lay = layouts_with_cutoff(lines, fallback, null_threshold)
+    widest = H.widest_merge(H.file_layouts(lines, fallback))
     if not keep_ambiguous:
         lay = lay.where(~F.col("ambiguous"))
-    rows = _data_lines_all_copies(lines).join(lay, COPY_KEY, "inner")
+    rows = _data_lines_all_copies(lines).join(bounded_broadcast(lay, LAYOUT_BROADCAST_MAX_FILES), COPY_KEY, "inner")
+    rows = rows.where(F.col("cutoff").isNull() | (F.col("row_no") < F.col("cutoff"))).drop("cutoff")
     rows = rows.withColumn("values", H.resolved_values())
-    if null_threshold is not None:
-        nulls = F.size(F.filter("values", lambda v: v.isNull()))
-        cut_here = F.col("is_xlsx") & (nulls > F.lit(null_threshold))
-        cutoff = (rows.where(cut_here).groupBy(*COPY_KEY).agg(F.min("row_no").alias("cutoff")))
-        rows = (rows.join(cutoff, COPY_KEY, "left")
-                .where(F.col("cutoff").isNull() | (F.col("row_no") < F.col("cutoff")))
-                .drop("cutoff"))
-    return rows
+    for alias, _ in H.NAMED:
+        rows = rows.withColumn(f"v_{alias}", H.first_value(F.col(f"p_{alias}"), widest))
+    return rows.withColumn("v_tel", F.get(F.col("cells"), F.col("p_tel")))
 
 
 def skip_preamble(lines: DataFrame) -> DataFrame:
@@ -92,16 +118,9 @@ UNION_COLUMNS = [
 ]
 
 
-def named_cells(with_layout: bool = False) -> list:
-    """Columns picked by resolved name from a row of ``resolved_rows``; phone per file."""
-    out = []
-    for alias, name in UNION_COLUMNS:
-        if name is None:
-            pos = H.phone_choice()["position"]
-            out.append(F.get(F.col("cells"), pos).alias(alias))
-        else:
-            out.append(H.cell(name).alias(alias))
-    return out
+def named_cells() -> list:
+    """Columns picked by resolved name from a row of ``resolved_rows`` (positions precomputed per file)."""
+    return [F.col(f"v_{alias}").alias(alias) for alias, _ in UNION_COLUMNS]
 
 
 def union_reports(lines: DataFrame, fallback=H.DEFAULT_FALLBACK) -> DataFrame:
@@ -116,8 +135,8 @@ def union_reports(lines: DataFrame, fallback=H.DEFAULT_FALLBACK) -> DataFrame:
 def union_rows(lines: DataFrame, fallback=H.DEFAULT_FALLBACK) -> DataFrame:
     """Like ``union_reports`` but keeps ``cols``, ``is_xlsx`` and ``report_month`` for later steps."""
     rows = resolved_rows(lines, fallback)
-    return rows.select(*FILE_KEY, "landed_at", "row_no", "is_xlsx", "cols", *named_cells(),
-                       months.report_month(F.col("file_name")).alias("report_month"))
+    return rows.select(*FILE_KEY, "landed_at", "row_no", "is_xlsx", "cols", *named_cells(), "report_month",
+                       "missing_progress", "missing_students")
 
 
 def source_lineage(lines: DataFrame, centers: DataFrame) -> DataFrame:
@@ -130,5 +149,5 @@ def source_lineage(lines: DataFrame, centers: DataFrame) -> DataFrame:
 def coalesce_columns(lines: DataFrame) -> DataFrame:
     """Merged level, number and subject value of every data line (no fallback, no truncation)."""
     rows = resolved_rows(lines, fallback=None, null_threshold=None)
-    return rows.select(*FILE_KEY, "row_no", H.cell(H.LEVEL).alias("level"), H.cell(H.NUMBER).alias("worksheet_no"),
-                       H.cell(H.SUBJECT).alias("subject_raw"))
+    return rows.select(*FILE_KEY, "row_no", F.col("v_level").alias("level"),
+                       F.col("v_worksheet_no").alias("worksheet_no"), F.col("v_subject_raw").alias("subject_raw"))

@@ -35,13 +35,10 @@ def student_rows(lines: DataFrame, centers: DataFrame, fallback=H.DEFAULT_FALLBA
     """Report rows usable for the student build (ambiguous raw sheets and incomplete files left out)."""
     rows = resolved_rows(lines, fallback, keep_ambiguous=True)
     rows = rows.where(~(F.col("is_xlsx") & F.col("ambiguous")))
-    rows = rows.where(F.size(H.missing_columns(H.STUDENT_REQUIRED)) == 0)
-    rows = rows.select(*FILE_KEY, "row_no", *[
-        H.cell(H.FIRST_NAME).alias("first_name"), H.cell(H.LAST_NAME).alias("last_name"),
-        H.cell(H.DOB).alias("dob_raw"), H.cell(H.ADDRESS).alias("address"),
-        F.get(F.col("cells"), H.phone_choice()["position"]).alias("tel"),
-        H.cell(H.EMAIL).alias("email"), H.cell(H.DOE).alias("enrollment_date_raw")],
-        months.report_month(F.col("file_name")).alias("report_month"))
+    rows = rows.where(F.size("missing_students") == 0)
+    picked = [F.col(f"v_{c}").alias(c)
+              for c in ["first_name", "last_name", "dob_raw", "address", "email", "enrollment_date_raw", "tel"]]
+    rows = rows.select(*FILE_KEY, "row_no", *picked, "report_month")
     return with_center(rows, centers)
 
 
@@ -136,13 +133,12 @@ def unparsed_dates(lines: DataFrame) -> DataFrame:
 
 def rejects_report(lines: DataFrame, fallback=H.DEFAULT_FALLBACK) -> DataFrame:
     """Every report file the progress or student build skips, with the first reason that holds."""
-    lay = H.layouts(lines, fallback)
-    rm = months.report_month(F.col("file_name"))
+    lay = H.file_layouts(lines, fallback)
     prog_reason = (F.when(F.col("ambiguous"), F.lit("ambiguous_header"))
-                   .when(F.size(H.missing_columns(H.PROGRESS_REQUIRED)) > 0, F.lit("missing_columns"))
-                   .when(rm.isNull(), F.lit("bad_name")))
+                   .when(F.size("missing_progress") > 0, F.lit("missing_columns"))
+                   .when(F.col("report_month").isNull(), F.lit("bad_name")))
     stud_reason = (F.when(F.col("ambiguous") & F.col("is_xlsx"), F.lit("ambiguous_header"))
-                   .when(F.size(H.missing_columns(H.STUDENT_REQUIRED)) > 0, F.lit("missing_columns")))
+                   .when(F.size("missing_students") > 0, F.lit("missing_columns")))
     jobs = F.array(F.struct(F.lit("progress").alias("job"), prog_reason.alias("reason")),
                    F.struct(F.lit("students").alias("job"), stud_reason.alias("reason")))
     return lay.select(*FILE_KEY, F.inline(jobs)).where(F.col("reason").isNotNull())

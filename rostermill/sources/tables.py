@@ -29,4 +29,10 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLES:
             raise AttributeError(name)
-        return read_table(self.spark, self.data_dir, name)
+        df = read_table(self.spark, self.data_dir, name)
+        if name == "report_lines":
+            # Per-line work is heavy (array and text expressions); use every core even when the
+            # lines arrive as a single small file.
+            from rostermill.operators.common import spread
+            df = spread(df)
+        return df
