@@ -51,9 +51,9 @@ def student_id_for(full_name: Column, email: Column) -> Column:
     return F.sha2(F.to_json(F.struct(full_name.alias("full_name"), email.alias("email"))), 256)
 
 
-def students_to_insert(batch: DataFrame, store: DataFrame) -> DataFrame:
+def students_to_insert(batch: DataFrame, store: DataFrame, order=("batch_file", "row_no")) -> DataFrame:
     """Batch rows that a load appends, shaped like the stored table."""
-    kept = new_rows_only(dedup_by_key(batch), store)
+    kept = new_rows_only(dedup_by_key(batch, order=order), store)
     return kept.select(
         student_id_for(F.col("full_name"), F.col("email")).alias("student_id"),
         "first_name", "last_name", "full_name", F.col("dob").alias("dob_raw"), parse_date("dob").alias("dob"),
@@ -61,9 +61,9 @@ def students_to_insert(batch: DataFrame, store: DataFrame) -> DataFrame:
         parse_date("doe").alias("enrollment_date"), "center")
 
 
-def load_students(batch: DataFrame, store: DataFrame) -> DataFrame:
+def load_students(batch: DataFrame, store: DataFrame, order=("batch_file", "row_no")) -> DataFrame:
     """Stored students plus the new ones; stored rows unchanged."""
-    return store.select(*STORE_STUDENT_COLUMNS).unionByName(students_to_insert(batch, store))
+    return store.select(*STORE_STUDENT_COLUMNS).unionByName(students_to_insert(batch, store, order))
 
 
 def classify_students(batch: DataFrame, store: DataFrame) -> DataFrame:
@@ -118,17 +118,24 @@ def link_student_id(progress: DataFrame, students: DataFrame, flag: bool = False
     return have.unionByName(linked)
 
 
-def progress_to_insert(batch: DataFrame, store: DataFrame) -> DataFrame:
-    kept = best_row_per_key(typed_progress_batch(batch))
+def progress_to_insert(typed_batch: DataFrame, store: DataFrame, tie_break=("batch_file", "row_no")) -> DataFrame:
+    """Rows of a typed progress batch that a load appends: best row per key, keys not yet stored."""
+    kept = best_row_per_key(typed_batch, tie_break=tie_break)
     return null_safe_anti(kept, store, PROGRESS_KEY).select(*STORE_PROGRESS_COLUMNS)
 
 
-def load_progress(batch: DataFrame, store: DataFrame, students: DataFrame, flag: bool = False) -> DataFrame:
+def load_typed_progress(typed_batch: DataFrame, store: DataFrame, students: DataFrame, flag: bool = False,
+                        tie_break=("batch_file", "row_no")) -> DataFrame:
     table = add_missing_columns(store, ["notes", "student_id"]).select(*STORE_PROGRESS_COLUMNS)
-    table = table.unionByName(progress_to_insert(batch, table))
+    table = table.unionByName(progress_to_insert(typed_batch, table, tie_break))
     return link_student_id(table, students, flag=flag)
 
 
+def load_progress(batch: DataFrame, store: DataFrame, students: DataFrame, flag: bool = False) -> DataFrame:
+    """Stored progress plus new keys of the batch, then student ids filled over the whole table."""
+    return load_typed_progress(typed_progress_batch(batch), store, students, flag)
+
+
 def classify_progress(batch: DataFrame, store: DataFrame) -> DataFrame:
     typed = typed_progress_batch(batch)
     order = [F.col("lvs").desc_nulls_last(), F.col("worksheet_no").desc_nulls_last(), F.col("batch_file"),

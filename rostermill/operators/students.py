@@ -42,8 +42,15 @@ def student_rows(lines: DataFrame, centers: DataFrame, fallback=H.DEFAULT_FALLBA
     return with_center(rows, centers)
 
 
-def build_students(lines: DataFrame, centers: DataFrame) -> DataFrame:
+def build_students(lines: DataFrame, centers: DataFrame, month: str | None = None,
+                   with_order: bool = False) -> DataFrame:
+    """One profile per (email, first, last); ``month`` limits it to reports of that report month.
+
+    ``with_order`` adds ``ord``, the profile's first position in source order.
+    """
     rows = student_rows(lines, centers)
+    if month is not None:
+        rows = rows.where(F.col("report_month") == F.lit(month).cast("date"))
     rows = rows.select(
         strip("first_name").alias("first_name"), strip("last_name").alias("last_name"),
         F.lower(strip("email")).alias("email"), strip("tel").alias("tel"),
@@ -53,9 +60,10 @@ def build_students(lines: DataFrame, centers: DataFrame) -> DataFrame:
         .alias("ord"))
     prof = rows.groupBy("email", "first_name", "last_name").agg(
         *[first_known(c, F.col("ord")).alias(c) for c in
-          ["dob_raw", "address", "tel", "source", "enrollment_date_raw", "center"]])
+          ["dob_raw", "address", "tel", "source", "enrollment_date_raw", "center"]],
+        F.min("ord").alias("ord"))
     prof = prof.withColumn("full_name", names.full_name("last_name", "first_name"))
-    return prof.select(*STUDENT_COLUMNS)
+    return prof.select(*STUDENT_COLUMNS, *(["ord"] if with_order else []))
 
 
 def first_non_null_profile(batch: DataFrame) -> DataFrame:

@@ -369,3 +369,10 @@ def name_fix_candidates(spark, data_dir) -> DataFrame:
 
 def student_profile_history(spark, data_dir) -> DataFrame:
     return students.student_profile_history(_t(spark, data_dir).report_lines)
+
+
+def monthly_load(spark, data_dir) -> DataFrame:
+    from rostermill.plans.monthly import MonthlyInputs, monthly_load as run
+    t = _t(spark, data_dir)
+    inp = MonthlyInputs(t.report_lines, t.centers, t.level_ladder, t.name_fixes, t.student_store, t.progress_store)
+    return run(inp, DEFAULT_LOAD_MONTH)
