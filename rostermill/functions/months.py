@@ -19,30 +19,31 @@ MONTH_TOKENS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "
 
 
 def base_name(file_name) -> Column:
-    """File name without its final extension."""
-    return F.regexp_replace(col_(file_name), r"\.[^./]*\z", "")
+    """File name without its final extension (no regular expression: cut at the last dot)."""
+    f = col_(file_name)
+    dot = F.locate(".", F.reverse(f))
+    return F.when(dot > 0, f.substr(F.lit(1), F.length(f) - dot)).otherwise(f)
 
 
 def month_no(file_name) -> Column:
     """1-12 for the first month token (in calendar order) found in the upper-cased base name."""
     name = F.upper(base_name(file_name))
-    tokens = F.array(*[F.lit(t) for t in MONTH_TOKENS])
-    hit = F.array_position(F.transform(tokens, lambda t: name.contains(t)), True)
+    hit = F.array_position(F.array(*[F.instr(name, t) > 0 for t in MONTH_TOKENS]), True)
     return F.when(hit > 0, hit.cast("int"))
 
 
 def stamp_year(file_name) -> Column:
-    name = base_name(file_name)
-    yy = F.regexp_extract(name, r"[0-9]{2}([0-9]{2})\z", 1)
-    return F.when(yy != "", yy.cast("int") + 2000)
+    """2000 plus the last two digits, when the base name ends in at least four digits."""
+    tail = F.substring(base_name(file_name), -4, 4)
+    return F.when(tail.rlike("^[0-9]{4}$"), F.substring(tail, 3, 2).cast("int") + 2000)
 
 
 def stamp_parts(file_name) -> tuple[Column, Column, Column]:
     """(month_no, year, report_month); all null when either part cannot be read."""
     m = month_no(file_name)
     y = stamp_year(file_name)
-    rm = F.make_date(y, m, F.lit(1))
-    return (F.when(rm.isNotNull(), m), F.when(rm.isNotNull(), y), rm)
+    ok = m.isNotNull() & y.isNotNull()
+    return (F.when(ok, m), F.when(ok, y), F.make_date(y, m, F.lit(1)))
 
 
 def rolled_month(file_name, stamp_month, rollover: Column | bool) -> Column:
@@ -54,6 +55,7 @@ def rolled_month(file_name, stamp_month, rollover: Column | bool) -> Column:
 
 def report_month(file_name, rollover_for_xlsx: bool = True) -> Column:
     """Report month of a file, with the December rollover applied to ``.xlsx`` names."""
-    _, _, sm = stamp_parts(file_name)
-    is_raw = col_(file_name).endswith(".xlsx")
-    return rolled_month(file_name, sm, is_raw & F.lit(rollover_for_xlsx))
+    m = month_no(file_name)
+    y = stamp_year(file_name)
+    roll = col_(file_name).endswith(".xlsx") & F.lit(rollover_for_xlsx) & (m == 12)
+    return F.make_date(y - F.when(roll, 1).otherwise(0), m, F.lit(1))

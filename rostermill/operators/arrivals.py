@@ -5,20 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostermill.functions import months
-from rostermill.sources.report_lines import COPY_KEY, FILE_KEY
+from rostermill.sources.report_lines import COPY_KEY, FILE_KEY, file_facts
 
 
 def _file_months(lines: DataFrame) -> DataFrame:
-    files = lines.groupBy(*FILE_KEY).agg(F.min("landed_at").alias("first_landed"))
-    return files.withColumn("report_month", months.report_month(F.col("file_name")))
+    return file_facts(lines).select(*FILE_KEY, "first_landed", "report_month")
 
 
 def report_coverage(lines: DataFrame) -> DataFrame:
-    """Every calendar month between a folder's first and last report month, with its file count."""
-    f = _file_months(lines).where(F.col("report_month").isNotNull())
+    """Every calendar month between a folder's first and last report month, with its file count.
+
+    Unreadable months need no filter: they form a null group that no calendar month joins, and
+    ``min``/``max`` skip them. (A filter here would be pushed below the per-file aggregate and
+    evaluated once per line instead of once per file.)
+    """
+    f = _file_months(lines)
     counts = f.groupBy("folder", F.col("report_month").alias("month")).agg(
-        F.count_distinct("file_name").alias("files"))
+        F.count(F.lit(1)).alias("files"))
     span = f.groupBy("folder").agg(F.min("report_month").alias("lo"), F.max("report_month").alias("hi"))
     cal = span.select("folder", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
     return (cal.join(counts, ["folder", "month"], "left")
@@ -27,7 +30,7 @@ def report_coverage(lines: DataFrame) -> DataFrame:
 
 def late_reports(lines: DataFrame, allowed_days: int = 45) -> DataFrame:
     """Files whose first copy landed more than ``allowed_days`` after the end of their report month."""
-    f = _file_months(lines).where(F.col("report_month").isNotNull())
+    f = _file_months(lines)
     month_end = F.add_months("report_month", 1).cast("timestamp")
     days = F.floor((F.col("first_landed").cast("double") - month_end.cast("double")) / 86400).cast("int")
     f = f.withColumn("days_late", days)

@@ -193,14 +193,17 @@ def file_layouts(lines: DataFrame, fallback: tuple[int, int] | None = DEFAULT_FA
     lay = lay.select("*", *extra)
     ensure_checkpoint_dir(lines.sparkSession, "/tmp/rostermill-checkpoints")
     lay = lay.checkpoint(eager=True)
-    widest = lay.select(F.max(F.array_max(F.transform("cols", lambda c: F.size(c["positions"]))))).first()[0]
-    _WIDEST[id(lay)] = max(int(widest or 1), 1)
+    sizes = lay.select(F.max(F.array_max(F.transform("cols", lambda c: F.size(c["positions"])))).alias("w"),
+                       F.max(F.size("cols")).alias("n")).first()
+    _WIDEST[id(lay)] = max(int(sizes["w"] or 1), 1)
+    _COLUMNS[id(lay)] = max(int(sizes["n"] or 0), 0)
     _MEMO[key] = (lines, lay)
     return lay
 
 
-# Largest number of merged candidate columns in any file, per layout table.
+# Largest number of merged candidate columns in any file, and of resolved columns, per layout table.
 _WIDEST: dict = {}
+_COLUMNS: dict = {}
 
 
 def first_value(positions: Column, widest: int, cells="cells") -> Column:
@@ -216,6 +219,17 @@ def widest_merge(layout: DataFrame) -> int:
     return _WIDEST.get(id(layout), 8)
 
 
+def widest_header(layout: DataFrame) -> int | None:
+    return _COLUMNS.get(id(layout))
+
+
+def fixed_values(n_columns: int, widest: int, cols="cols", cells="cells") -> Column:
+    """``resolved_values`` as plain expressions for layouts of at most ``n_columns`` columns."""
+    cols = _c(cols)
+    slots = [first_value(F.get(cols, j)["positions"], widest, cells) for j in range(n_columns)]
+    return F.slice(F.array(*slots), 1, F.size(cols)) if slots else F.array().cast("array<string>")
+
+
 def _apply_fallback(cols: Column, raw_sheet: Column, fallback: tuple[int, int]) -> Column:
     level_at, number_at = fallback
 

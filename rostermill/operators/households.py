@@ -82,7 +82,10 @@ def name_fix_candidates(progress: DataFrame) -> DataFrame:
     rows = progress.where(F.col("email").isNotNull()).select(
         "center", F.lower("email").alias("email"), "full_name")
     counts = rows.groupBy("center", "email", "full_name").agg(F.count(F.lit(1)).alias("rows"))
-    names = counts.withColumn("lname", F.lower("full_name"))
+    # Only a centre and e-mail with two or more names can hold a pair; the rest never expand.
+    shared = (counts.groupBy("center", "email").agg(F.count(F.lit(1)).alias("names"))
+              .where(F.col("names") > 1).select("center", "email"))
+    names = counts.join(shared, ["center", "email"], "left_semi").withColumn("lname", F.lower("full_name"))
     hoods = names.select("center", "email", "full_name", "lname",
                          F.explode(deletion_neighbourhood("lname")).alias("variant"))
     a = hoods.select(*[F.col(c).alias(f"a_{c}") for c in ["center", "email", "full_name", "lname", "variant"]])

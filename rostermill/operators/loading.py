@@ -167,8 +167,7 @@ def load_metrics(student_batch: DataFrame, student_store: DataFrame, progress_ba
     s = metrics_row("students", classify_students(student_batch, student_store)).withColumn(
         "linked", F.lit(None).cast("long"))
     p = metrics_row("progress", classify_progress(progress_batch, progress_store))
-    new_students = load_students(student_batch, student_store)
-    linked = (load_progress(progress_batch, progress_store, new_students, flag=True)
+    linked = (load_progress(progress_batch, progress_store, student_store, flag=True)
               .agg(F.lit("progress").alias("job"), F.count_if("linked").alias("linked")))
     return s.unionByName(p.join(linked, "job"))
 

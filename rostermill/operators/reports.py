@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rostermill.functions import months
 from rostermill.operators import headers as H
 from rostermill.operators.common import bounded_broadcast
-from rostermill.sources.report_lines import COPY_KEY, FILE_KEY, header_line_no, is_xlsx, latest_copies
+from rostermill.sources.report_lines import COPY_KEY, FILE_KEY, file_facts, header_line_no, is_xlsx, latest_copies
 
 DEFAULT_NULL_THRESHOLD = 10
 # Layout rows are about a kilobyte; beyond this many files the layout join shuffles instead.
@@ -44,7 +44,10 @@ def layouts_with_cutoff(lines: DataFrame, fallback=H.DEFAULT_FALLBACK,
         return hit[1]
     raw = lay.where(F.col("is_xlsx")).select(*COPY_KEY, "cols")
     rows = _data_lines_all_copies(lines).join(bounded_broadcast(raw, LAYOUT_BROADCAST_MAX_FILES), COPY_KEY)
-    nulls = F.size(F.filter(H.resolved_values(), lambda v: v.isNull()))
+    n_cols, widest = H.widest_header(lay) or 0, H.widest_merge(lay)
+    slots = [H.first_value(F.get(F.col("cols"), j)["positions"], widest) for j in range(n_cols)]
+    nulls = sum((F.when((F.lit(j) < F.size("cols")) & s.isNull(), 1).otherwise(0) for j, s in enumerate(slots)),
+                F.lit(0))
     cut = (rows.where(nulls > F.lit(null_threshold)).groupBy(*COPY_KEY)
            .agg(F.min("row_no").cast("int").alias("cutoff")))
     out = lay.join(cut, COPY_KEY, "left").checkpoint(eager=True)
@@ -66,7 +69,8 @@ def resolved_rows(lines: DataFrame, fallback=H.DEFAULT_FALLBACK, null_threshold:
         lay = lay.where(~F.col("ambiguous"))
     rows = _data_lines_all_copies(lines).join(bounded_broadcast(lay, LAYOUT_BROADCAST_MAX_FILES), COPY_KEY, "inner")
     rows = rows.where(F.col("cutoff").isNull() | (F.col("row_no") < F.col("cutoff"))).drop("cutoff")
-    rows = rows.withColumn("values", H.resolved_values())
+    layout = H.file_layouts(lines, fallback)
+    rows = rows.withColumn("values", H.fixed_values(H.widest_header(layout) or 0, widest))
     for alias, _ in H.NAMED:
         rows = rows.withColumn(f"v_{alias}", H.first_value(F.col(f"p_{alias}"), widest))
     return rows.withColumn("v_tel", F.get(F.col("cells"), F.col("p_tel")))
@@ -88,17 +92,11 @@ def truncate_at_sparse_row(lines: DataFrame, null_threshold: int = DEFAULT_NULL_
 
 def report_month_table(lines: DataFrame) -> DataFrame:
     """One row per distinct file: month_no, year and report_month of its name (no rollover)."""
-    files = lines.select(*FILE_KEY).distinct()
-    m, y, rm = months.stamp_parts(F.col("file_name"))
-    return files.select(*FILE_KEY, m.cast("int").alias("month_no"), y.cast("int").alias("year"),
-                        rm.alias("report_month"))
+    return file_facts(lines).select(*FILE_KEY, "month_no", "year", F.col("stamp_month").alias("report_month"))
 
 
 def december_rollover(lines: DataFrame) -> DataFrame:
-    files = lines.select(*FILE_KEY).distinct()
-    _, _, sm = months.stamp_parts(F.col("file_name"))
-    return files.select(*FILE_KEY, sm.alias("stamp_month"),
-                        months.rolled_month(F.col("file_name"), sm, is_xlsx()).alias("report_month"))
+    return file_facts(lines).select(*FILE_KEY, "stamp_month", "report_month")
 
 
 def clean_reports(lines: DataFrame, fallback=H.DEFAULT_FALLBACK,
@@ -141,7 +139,7 @@ def union_rows(lines: DataFrame, fallback=H.DEFAULT_FALLBACK) -> DataFrame:
 
 def source_lineage(lines: DataFrame, centers: DataFrame) -> DataFrame:
     """Distinct files tagged with their centre label; an unknown folder gets ``''``."""
-    files = lines.select(*FILE_KEY).distinct()
+    files = file_facts(lines).select(*FILE_KEY)
     return files.join(centers.select("folder", "center"), "folder", "left").select(
         *FILE_KEY, F.coalesce("center", F.lit("")).alias("center"))
 

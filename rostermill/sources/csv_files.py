@@ -44,15 +44,19 @@ def csv_line(cells: Column) -> Column:
 
 
 def write_line_files(lines: DataFrame, out_dir: str, file_cols: list[str], order_col: str,
-                     cells_col: str = "cells", mode: str = "errorifexists") -> None:
+                     cells_col: str = "cells", mode: str = "errorifexists", replace_only_written: bool = False) -> None:
     """Write one CSV file per distinct ``file_cols`` value, records in ``order_col`` order.
 
     Each file's records go to one writer task (a file cannot be written by two), sorted within the
-    task; the directory layout is ``out_dir/<col>=<value>/...``.
+    task; the directory layout is ``out_dir/<col>=<value>/...``. With ``replace_only_written`` the
+    write replaces just the files present in ``lines`` and leaves every other file in place.
     """
     text = (lines.repartition(*file_cols).sortWithinPartitions(*file_cols, order_col)
             .select(*file_cols, csv_line(F.col(cells_col)).alias("value")))
-    text.write.mode(mode).partitionBy(*file_cols).option("encoding", "UTF-8").text(out_dir)
+    w = text.write.mode(mode).partitionBy(*file_cols).option("encoding", "UTF-8")
+    if replace_only_written:
+        w = w.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    w.text(out_dir)
 
 
 def _wide_schema(width: int, file_cols: list[str]) -> StructType:

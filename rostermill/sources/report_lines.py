@@ -63,3 +63,31 @@ def data_lines(lines: DataFrame) -> DataFrame:
     hl = header_line_no()
     return (latest.where(F.col("line_no") > hl)
             .select(*COPY_KEY, (F.col("line_no") - hl).cast("int").alias("row_no"), "cells"))
+
+
+_FACTS: dict = {}
+
+
+def file_facts(lines: DataFrame) -> DataFrame:
+    """One row per (folder, file_name): first and last landing, number of copies, month facts.
+
+    The per-file table is written once to the checkpoint folder before any month is derived, so the
+    month expressions run once per file; otherwise the optimizer may push them below the per-file
+    aggregate and evaluate them once per line.
+    """
+    from rostermill.functions import months
+    from rostermill.session import ensure_checkpoint_dir
+
+    hit = _FACTS.get(id(lines))
+    if hit is not None and hit[0] is lines:
+        return hit[1]
+    ensure_checkpoint_dir(lines.sparkSession, "/tmp/rostermill-checkpoints")
+    files = (lines.groupBy(*FILE_KEY).agg(F.min("landed_at").alias("first_landed"),
+                                         F.max("landed_at").alias("last_landed"),
+                                         F.count_distinct("landed_at").alias("copies"))
+             .checkpoint(eager=True))
+    m, y, stamp = months.stamp_parts(F.col("file_name"))
+    facts = files.select("*", m.cast("int").alias("month_no"), y.cast("int").alias("year"),
+                         stamp.alias("stamp_month"), months.report_month(F.col("file_name")).alias("report_month"))
+    _FACTS[id(lines)] = (lines, facts)
+    return facts
