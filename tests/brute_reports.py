@@ -258,3 +258,60 @@ def build_students(data_dir):
                         dob_raw=g.get("dob_raw"), address=g.get("address"), tel=g.get("tel"), source=g.get("source"),
                         email=email, enrollment_date_raw=g.get("enrollment_date_raw"), center=g.get("center")))
     return out
+
+
+def clean_reports(data_dir):
+    out = []
+    for folder, file_name, raw, cols, amb, row_no, cells, vals in report_rows(data_dir):
+        if not raw:
+            continue
+        month = report_month(file_name, raw)
+        for c, v in zip(cols, vals):
+            out.append(dict(folder=folder, file_name=file_name, row_no=row_no, header=c[0], value=v,
+                            report_month=month))
+    return out
+
+
+def coalesce_columns(data_dir):
+    out = []
+    for folder, file_name, raw, cols, amb, row_no, cells, vals in report_rows(data_dir, fallback=None,
+                                                                                threshold=None):
+        out.append(dict(folder=folder, file_name=file_name, row_no=row_no, level=named(cols, vals, LEVEL),
+                        worksheet_no=named(cols, vals, NUMBER), subject_raw=named(cols, vals, SUBJECT)))
+    return out
+
+
+def rejects_report(data_dir):
+    out = []
+    for (folder, file_name), lines in sorted(load_files(data_dir).items()):
+        raw = file_name.endswith(".xlsx")
+        if not raw and not file_name.endswith(".csv"):
+            continue
+        hl = 4 if raw else 0
+        if hl not in lines:
+            continue
+        cols, amb = resolve(lines[hl], raw)
+        names = {c[0] for c in cols}
+        prog = {"First Name", "Last Name", "Email", LEVEL, NUMBER}
+        stud = {"First Name", "Last Name", "DOB (MM/DD/YY)", "Address", "Email", "DOE (Date of Enrollment MM/DD/YY)"}
+        if amb:
+            out.append(dict(folder=folder, file_name=file_name, job="progress", reason="ambiguous_header"))
+        elif not prog <= names:
+            out.append(dict(folder=folder, file_name=file_name, job="progress", reason="missing_columns"))
+        elif report_month(file_name, raw) is None:
+            out.append(dict(folder=folder, file_name=file_name, job="progress", reason="bad_name"))
+        if amb and raw:
+            out.append(dict(folder=folder, file_name=file_name, job="students", reason="ambiguous_header"))
+        elif not stud <= names:
+            out.append(dict(folder=folder, file_name=file_name, job="students", reason="missing_columns"))
+    return out
+
+
+def skip_preamble(data_dir):
+    out = []
+    for (folder, file_name), lines in load_files(data_dir).items():
+        if file_name.endswith(".xlsx") and 4 in lines:
+            for ln in sorted(k for k in lines if k > 4):
+                out.append(dict(folder=folder, file_name=file_name, row_no=ln - 4, header=tuple(lines[4]),
+                                cells=tuple(lines[ln])))
+    return out
