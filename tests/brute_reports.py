@@ -315,3 +315,83 @@ def skip_preamble(data_dir):
                 out.append(dict(folder=folder, file_name=file_name, row_no=ln - 4, header=tuple(lines[4]),
                                 cells=tuple(lines[ln])))
     return out
+
+
+def header_rows(data_dir):
+    """(folder, file, raw_sheet, header) of every latest copy's header line."""
+    for (folder, name), lines in sorted(load_files(data_dir).items()):
+        raw = name.endswith(".xlsx")
+        if not raw and not name.endswith(".csv"):
+            continue
+        hl = 4 if raw else 0
+        if hl in lines:
+            yield folder, name, raw, list(lines[hl])
+
+
+def header_aliases(data_dir):
+    return [dict(folder=f, file_name=n, position=i, raw=h, name=clean_header(h))
+            for f, n, _, header in header_rows(data_dir) for i, h in enumerate(header)]
+
+
+def header_patterns(data_dir):
+    return [dict(folder=r["folder"], file_name=r["file_name"], position=r["position"], name=r["name"],
+                 is_level=is_level(r["name"]), is_number=is_number(r["name"]))
+            for r in header_aliases(data_dir) if r["name"] is not None]
+
+
+def optional_columns(data_dir):
+    out = []
+    for f, n, _, header in header_rows(data_dir):
+        names = [clean_header(h) for h in header]
+        phone = next((p for p in PHONES if p in names), None)
+        out.append(dict(folder=f, file_name=n, phone_header=phone,
+                        phone_position=names.index(phone) if phone else None, has_notes="Notes" in names))
+    return out
+
+
+def skip_incomplete(data_dir):
+    prog = ["Cur Wks. Level", "Cur Wks. No.", "Email", "First Name", "Last Name"]
+    stud = ["Address", "DOB (MM/DD/YY)", "DOE (Date of Enrollment MM/DD/YY)", "Email", "First Name", "Last Name"]
+    out = []
+    for f, n, raw, header in header_rows(data_dir):
+        cols, amb = resolve(header, raw)
+        if amb:
+            continue
+        names = {c[0] for c in cols}
+        for job, req in (("progress", prog), ("students", stud)):
+            missing = sorted(x for x in req if x not in names)
+            if missing:
+                out.append(dict(folder=f, file_name=n, job=job, missing=tuple(missing)))
+    return out
+
+
+def profile_history(data_dir):
+    per = {}
+    for folder, file_name, raw, cols, amb, row_no, cells, vals in report_rows(data_dir):
+        month = report_month(file_name, raw)
+        if month is None:
+            continue
+        email = ustrip(named(cols, vals, "Email"))
+        key = (email.lower() if email is not None else None, ustrip(named(cols, vals, "First Name")),
+               ustrip(named(cols, vals, "Last Name")))
+        for attr, v in (("address", named(cols, vals, "Address")), ("tel", phone(cols, cells))):
+            v = ustrip(v)
+            if not v:
+                continue
+            k = (key, attr, month)
+            order = (folder, file_name, row_no)
+            if k not in per or order < per[k][0]:
+                per[k] = (order, v)
+    series = defaultdict(list)
+    for (key, attr, month), (_, v) in per.items():
+        series[(key, attr)].append((month, v))
+    out = []
+    for (key, attr), items in series.items():
+        items.sort()
+        start = 0
+        for i in range(1, len(items) + 1):
+            if i == len(items) or items[i][1] != items[start][1]:
+                out.append(dict(email=key[0], first_name=key[1], last_name=key[2], attribute=attr,
+                                value=items[start][1], valid_from=items[start][0], valid_to=items[i - 1][0]))
+                start = i
+    return out
