@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from rostermill.session import ensure_checkpoint_dir
 
@@ -80,3 +81,38 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "ord") -> DataFr
     return (sorted_df.join(F.broadcast(off), "__pid")
             .withColumn(name, (F.col("__off") + local + 1).cast("long"))
             .drop("__pid", "__mid", "__off"))
+
+
+def split_lag(df: DataFrame, keys: list[str], order: list[Column], value: Column, name: str) -> DataFrame:
+    """``lag(value)`` over ``keys`` in ``order``, safe when one key holds a large share of the rows.
+
+    A plain window puts every row of a key in one task. Here the rows are range-partitioned on
+    ``keys + order`` (so a hot key spreads over many partitions), ``lag`` runs inside each
+    (partition, key) chunk, and the first row of a chunk takes the last value of the same key's
+    nearest earlier chunk, found on a small table with one row per (partition, key). The chunks are
+    checkpointed so partition numbers stay fixed between the two uses.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, *[F.col(k) for k in keys], *order)
+              .sortWithinPartitions(*[F.col(k) for k in keys], *order)
+              .withColumn("__pid", F.spark_partition_id())
+              .withColumn("__mid", F.monotonically_increasing_id())
+              .withColumn("__v", value))
+    w = Window.partitionBy("__pid", *keys).orderBy("__mid")
+    chunked = (ranged.withColumn(name, F.lag("__v").over(w))
+               .withColumn("__first", F.row_number().over(w) == 1))
+    # Both uses below must see the same partition numbers, so the chunks are written once.
+    ensure_checkpoint_dir(df.sparkSession, "/tmp/rostermill-checkpoints")
+    chunked = chunked.checkpoint(eager=True)
+    ends = chunked.groupBy("__pid", *keys).agg(F.max_by("__v", "__mid").alias("__last"))
+    a = ends.select(*[F.col(k).alias(f"__a_{k}") for k in keys], F.col("__pid").alias("__a_pid"))
+    b = ends.select(*[F.col(k).alias(f"__b_{k}") for k in keys], F.col("__pid").alias("__b_pid"), "__last")
+    cond = reduce(lambda x, y: x & y, [F.col(f"__a_{k}").eqNullSafe(F.col(f"__b_{k}")) for k in keys]
+                  + [F.col("__b_pid") < F.col("__a_pid")])
+    carried = (a.join(b, cond).groupBy("__a_pid", *[f"__a_{k}" for k in keys])
+               .agg(F.max_by("__last", "__b_pid").alias("__carry")))
+    on = reduce(lambda x, y: x & y, [chunked[k].eqNullSafe(carried[f"__a_{k}"]) for k in keys]
+                + [chunked["__pid"] == carried["__a_pid"]])
+    out = chunked.join(carried, on, "left")
+    out = out.withColumn(name, F.when(F.col("__first"), F.col("__carry")).otherwise(F.col(name)))
+    return out.drop("__pid", "__mid", "__v", "__first", "__carry", "__a_pid", *[f"__a_{k}" for k in keys])

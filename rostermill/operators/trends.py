@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from rostermill.operators.common import split_lag
+
 SERIES = ["full_name", "subject", "center"]
 DROP_COLUMNS = ["full_name", "email", "subject", "center", "progress_date", "lvs", "prev_lvs"]
 
@@ -25,11 +27,18 @@ def month_index(c) -> F.Column:
     return F.year(c) * 12 + F.month(c)
 
 
+def _order():
+    return [F.col("progress_date").asc(), F.col("email").asc_nulls_first()]
+
+
 def level_drops(progress: DataFrame, keys=SERIES) -> DataFrame:
-    """Rows whose rank is below the previous observation of their series, even across gaps."""
-    w = series_window(keys)
+    """Rows whose rank is below the previous observation of their series, even across gaps.
+
+    The previous observation comes from ``split_lag``, so a series holding a large share of all rows
+    is still spread over many tasks.
+    """
     rows = progress.select("full_name", "email", "subject", "center", "progress_date", "lvs")
-    rows = rows.withColumn("prev_lvs", F.lag("lvs").over(w))
+    rows = split_lag(rows, list(keys), _order(), F.col("lvs"), "prev_lvs")
     return rows.where(F.col("lvs") < F.col("prev_lvs")).select(*DROP_COLUMNS)
 
 
@@ -70,10 +79,10 @@ def stalled_students(progress: DataFrame, k: int = 6) -> DataFrame:
 
 
 def consecutive_pairs(progress: DataFrame) -> DataFrame:
-    w = series_window()
     rows = progress.select(*SERIES, "email", "progress_date", "lvs")
-    rows = (rows.withColumn("prev_date", F.lag("progress_date").over(w))
-            .withColumn("prev_lvs", F.lag("lvs").over(w)))
+    rows = split_lag(rows, SERIES, _order(), F.struct("progress_date", "lvs"), "__prev")
+    rows = rows.select("*", F.col("__prev.progress_date").alias("prev_date"),
+                       F.col("__prev.lvs").alias("prev_lvs")).drop("__prev")
     return rows.where(F.col("prev_date").isNotNull() & (F.col("progress_date") > F.col("prev_date")))
 
 

@@ -278,3 +278,28 @@ def test_build_students_first_known_values(spark, centers):
     r = got[0]
     assert (r["email"], r["full_name"], r["address"], r["dob_raw"], r["tel"], r["source"]) == (
         "ann@x.test", "Lee, Ann", "1 St", "1/2/15", "555", "LRN A JAN 021525.xlsx")
+
+
+def test_split_lag_spreads_a_hot_series(spark):
+    from pyspark.sql.window import Window
+
+    from rostermill.operators.common import split_lag
+    # One made-up series holds 6,000 of 6,400 rows; the others are small.
+    hot = spark.range(6000).select(F.lit("Hot, Name").alias("full_name"), F.lit("Math").alias("subject"),
+                                   F.lit("C").alias("center"), F.concat(F.lit("e"), (F.col("id") % 300).cast("string"))
+                                   .alias("email"), F.expr("date_add(DATE'2020-01-01', CAST(id / 300 AS INT) * 31)")
+                                   .alias("progress_date"), (F.col("id") % 17).alias("lvs"))
+    cold = spark.range(400).select(F.concat(F.lit("N"), (F.col("id") % 40).cast("string")).alias("full_name"),
+                                   F.lit("Math").alias("subject"), F.lit("C").alias("center"),
+                                   F.when(F.col("id") % 7 == 0, None).otherwise(F.lit("x@y.test")).alias("email"),
+                                   F.expr("date_add(DATE'2020-01-01', CAST(id AS INT))").alias("progress_date"),
+                                   (F.col("id") % 5).alias("lvs"))
+    df = hot.unionByName(cold)
+    keys = ["full_name", "subject", "center"]
+    order = [F.col("progress_date").asc(), F.col("email").asc_nulls_first()]
+    got = split_lag(df, keys, order, F.col("lvs"), "prev")
+    want = df.withColumn("prev", F.lag("lvs").over(Window.partitionBy(*keys).orderBy(*order)))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    spread = (df.repartitionByRange(8, *[F.col(k) for k in keys], *order)
+              .where(F.col("full_name") == "Hot, Name").select(F.spark_partition_id()).distinct().count())
+    assert spread > 1
