@@ -34,13 +34,6 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str], right_keys: list[str] | None = None) -> Column:
-    """Join condition treating two nulls as equal (``<=>``) on every key."""
-    right_keys = right_keys or keys
-    conds = [left[k].eqNullSafe(right[r]) for k, r in zip(keys, right_keys)]
-    return reduce(lambda a, b: a & b, conds)
-
-
 def null_safe_anti(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``left`` whose key has no null-safe equal in ``right``.
 
@@ -52,12 +45,6 @@ def null_safe_anti(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFr
     return left.join(r, cond, "left_anti")
 
 
-def null_safe_semi(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys]).distinct()
-    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"__r_{k}"]) for k in keys])
-    return left.join(r, cond, "left_semi")
-
-
 def global_rank(df: DataFrame, order: list[Column], name: str = "ord") -> DataFrame:
     """Attach a 1-based position in a total order without moving all rows to one partition.
 

@@ -60,7 +60,6 @@ WK_WORD = rf"(?<!{_W})WKS?(?!{_W})"
 LV_WORD = rf"(?<!{_W})LV(?!{_W})"
 SUBJECT_REPEAT = r"^Subject \(M/E\)\.[0-9]+\z"
 
-_CANON = {"level": LEVEL, "number": NUMBER, "subject": SUBJECT}
 _APPEND_ORDER = {"level": 100000, "number": 100001, "subject": 100002}
 
 
@@ -224,7 +223,10 @@ def widest_header(layout: DataFrame) -> int | None:
 
 
 def fixed_values(n_columns: int, widest: int, cols="cols", cells="cells") -> Column:
-    """``resolved_values`` as plain expressions for layouts of at most ``n_columns`` columns."""
+    """Merged value of every resolved column, in order, for layouts of at most ``n_columns`` columns.
+
+    Plain ``coalesce(get(...))`` slots rather than a lambda per row, so it stays in generated code.
+    """
     cols = _c(cols)
     slots = [first_value(F.get(cols, j)["positions"], widest, cells) for j in range(n_columns)]
     return F.slice(F.array(*slots), 1, F.size(cols)) if slots else F.array().cast("array<string>")
@@ -246,12 +248,6 @@ def _apply_fallback(cols: Column, raw_sheet: Column, fallback: tuple[int, int])
 
 # ---- reading a data line through its layout ---------------------------------------------------
 
-def first_non_null(positions: Column, cells="cells") -> Column:
-    """First non-null cell among ``positions`` (white-space-only text counts as a value)."""
-    cells = _c(cells)
-    return F.get(F.filter(F.transform(positions, lambda p: F.get(cells, p)), lambda v: v.isNotNull()), 0)
-
-
 def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -261,21 +257,6 @@ def positions_of(name: str, cols="cols") -> Column:
     return F.get(F.filter(cols, lambda c: c["name"] == name), 0)["positions"]
 
 
-def cell(name: str, cols="cols", cells="cells") -> Column:
-    """The value under a resolved header name, null when the file lacks that column."""
-    return first_non_null(positions_of(name, cols), cells)
-
-
-def has_column(name: str, cols="cols") -> Column:
-    cols = _c(cols)
-    return F.exists(cols, lambda c: c["name"] == name)
-
-
-def resolved_values(cols="cols", cells="cells") -> Column:
-    cols = _c(cols)
-    return F.transform(cols, lambda c: first_non_null(c["positions"], cells))
-
-
 def _orig_is(header: str):
     return lambda c: c["orig"] == header
 

@@ -18,7 +18,6 @@ from rostermill.operators import headers as H
 from rostermill.operators import ladder as LD
 from rostermill.operators.progress import with_center
 from rostermill.operators.reports import resolved_rows, union_rows
-from rostermill.functions import months
 from rostermill.sources.report_lines import FILE_KEY
 
 STUDENT_COLUMNS = ["first_name", "last_name", "full_name", "dob_raw", "address", "tel", "source", "email",

@@ -57,14 +57,6 @@ def header_lines(lines: DataFrame) -> DataFrame:
             .select(*COPY_KEY, is_xlsx().alias("is_xlsx"), F.col("cells").alias("header")))
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """Lines after the header of each latest copy, with ``row_no`` (1 for the first data line)."""
-    latest = latest_copies(lines)
-    hl = header_line_no()
-    return (latest.where(F.col("line_no") > hl)
-            .select(*COPY_KEY, (F.col("line_no") - hl).cast("int").alias("row_no"), "cells"))
-
-
 _FACTS: dict = {}
 
 
