@@ -102,22 +102,21 @@ def center_progress_rates(progress: DataFrame) -> DataFrame:
 def months_per_level(progress: DataFrame) -> DataFrame:
     """Months from a series' first row at rank r to its first later row above r, per subject and r.
 
-    Starts are one row per (series, rank), so the range join below emits at most
-    ``distinct ranks x rows`` per series: bounded by the ladder, never all pairs of rows.
+    Rows are ordered by ``struct(progress_date, email)`` (nulls first), so no window is needed. Starts
+    are one row per (series, rank), so the range join below emits at most ``distinct ranks x rows``
+    per series: bounded by the ladder, never all pairs of rows.
     """
-    w = series_window()
-    rows = progress.select(*SERIES, "email", "progress_date", "lvs").withColumn("pos", F.row_number().over(w))
-    rows = rows.where(F.col("lvs").isNotNull())
-    starts = rows.groupBy(*SERIES, "lvs").agg(F.min_by("progress_date", "pos").alias("start_date"),
-                                              F.min("pos").alias("start_pos"))
+    rows = (progress.where(F.col("lvs").isNotNull())
+            .select(*SERIES, "lvs", "progress_date", F.struct("progress_date", "email").alias("ord")))
+    starts = rows.groupBy(*SERIES, "lvs").agg(F.min("ord").alias("start"))
     later = rows.select(*[F.col(c).alias(f"l_{c}") for c in SERIES],
-                        F.col("pos").alias("l_pos"), F.col("lvs").alias("l_lvs"),
-                        F.col("progress_date").alias("l_date"))
+                        F.col("ord").alias("l_ord"), F.col("lvs").alias("l_lvs"))
     cond = ([starts[c].eqNullSafe(later[f"l_{c}"]) for c in SERIES]
-            + [later["l_pos"] > starts["start_pos"], later["l_lvs"] > starts["lvs"]])
-    j = starts.join(later, cond, "inner")
-    adv = j.groupBy(*SERIES, "lvs", "start_date").agg(F.min_by("l_date", "l_pos").alias("advance_date"))
-    adv = adv.withColumn("months", (month_index("advance_date") - month_index("start_date")).cast("int"))
+            + [later["l_ord"] > starts["start"], later["l_lvs"] > starts["lvs"]])
+    adv = (starts.join(later, cond, "inner").groupBy(*SERIES, "lvs", "start")
+           .agg(F.min("l_ord").alias("advance")))
+    months = (month_index(F.col("advance.progress_date")) - month_index(F.col("start.progress_date"))).cast("int")
+    adv = adv.withColumn("months", months)
     return adv.groupBy("subject", "lvs").agg(
         F.count(F.lit(1)).alias("series"), F.avg("months").alias("avg_months"),
         F.max("months").alias("max_months"))
