@@ -120,7 +120,8 @@ def level_rank_lookup(lines: DataFrame, ladder: DataFrame) -> DataFrame:
 def unknown_level_codes(lines: DataFrame, ladder: DataFrame) -> DataFrame:
     u = union_rows(lines).select(*FILE_KEY, F.upper(blank_to_null("level")).alias("level"), "report_month")
     u = u.where(F.col("level").isNotNull())
-    known = LD.lookup_table(ladder).select(F.col("code").alias("level"))
+    # Only membership matters here, so a ladder with conflicting ranks does not stop the report.
+    known = LD.normalised(ladder).where(F.col("code").isNotNull()).select(F.col("code").alias("level")).distinct()
     unknown = u.join(known, "level", "left_anti")
     return unknown.groupBy("level").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -395,3 +395,51 @@ def profile_history(data_dir):
                                 value=items[start][1], valid_from=items[start][0], valid_to=items[i - 1][0]))
                 start = i
     return out
+
+
+def unknown_level_codes(data_dir):
+    known = set(ladder(data_dir))
+    stats = {}
+    for folder, file_name, raw, cols, amb, row_no, cells, vals in report_rows(data_dir):
+        level = ustrip(named(cols, vals, LEVEL))
+        if not level:
+            continue
+        level = level.upper()
+        if level in known:
+            continue
+        s = stats.setdefault(level, [0, set(), []])
+        s[0] += 1
+        s[1].add((folder, file_name))
+        m = report_month(file_name, raw)
+        if m is not None:
+            s[2].append(m)
+    return [dict(level=k, rows=v[0], files=len(v[1]), first_month=min(v[2]) if v[2] else None,
+                 last_month=max(v[2]) if v[2] else None) for k, v in stats.items()]
+
+
+def _date_status(text):
+    if text is None or text.strip() == "":
+        return "blank"
+    for pat, order in ((r"([0-9]{4})-([0-9]{2})-([0-9]{2})(\s+[0-9]{2}:[0-9]{2}:[0-9]{2})?", "ymd"),
+                       (r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})", "mdy2"), (r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", "mdy4")):
+        m = re.fullmatch(pat, text, flags=re.ASCII)
+        if m:
+            a, b, c = int(m.group(1)), int(m.group(2)), int(m.group(3))
+            y, mo, d = (a, b, c) if order == "ymd" else (c + (1900 if c >= 70 else 2000) if order == "mdy2" else c, a, b)
+            try:
+                dt.date(y, mo, d)
+                return "parsed"
+            except ValueError:
+                return "impossible"
+    return "unrecognised"
+
+
+def unparsed_dates(data_dir):
+    stats = {}
+    for row in union_reports(data_dir):
+        for field, raw in (("dob", row["dob_raw"]), ("enrollment_date", row["enrollment_date_raw"])):
+            s = stats.setdefault((field, _date_status(raw)), [0, set()])
+            s[0] += 1
+            s[1].add(raw)
+    return [dict(field=f, status=st, rows=v[0], distinct_texts=len({x for x in v[1] if x is not None}))
+            for (f, st), v in stats.items()]

@@ -34,3 +34,13 @@ def test_skip_incomplete_reports(spark, root, folder):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_student_profile_history(spark, root, folder):
     _same(Q.student_profile_history(spark, f"{root}/{folder}"), B.profile_history(f"{root}/{folder}"))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_unknown_level_codes(spark, root, folder):
+    _same(Q.unknown_level_codes(spark, f"{root}/{folder}"), B.unknown_level_codes(f"{root}/{folder}"))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_unparsed_dates(spark, root, folder):
+    _same(Q.unparsed_dates(spark, f"{root}/{folder}"), B.unparsed_dates(f"{root}/{folder}"))
