@@ -57,7 +57,7 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "ord") -> DataFr
     sorted_df = (df.orderBy(*order)
                  .withColumn("__pid", F.spark_partition_id())
                  .withColumn("__mid", F.monotonically_increasing_id()))
-    sorted_df = sorted_df.checkpoint(eager=True)
+    sorted_df = materialize(sorted_df)
     sizes = sorted_df.groupBy("__pid").count().collect()
     offsets, running = [], 0
     for row in sorted(sizes, key=lambda r: r["__pid"]):
@@ -90,7 +90,7 @@ def split_lag(df: DataFrame, keys: list[str], order: list[Column], value: Column
                .withColumn("__first", F.row_number().over(w) == 1))
     # Both uses below must see the same partition numbers, so the chunks are written once.
     ensure_checkpoint_dir(df.sparkSession, "/tmp/rostermill-checkpoints")
-    chunked = chunked.checkpoint(eager=True)
+    chunked = materialize(chunked)
     ends = chunked.groupBy("__pid", *keys).agg(F.max_by("__v", "__mid").alias("__last"))
     a = ends.select(*[F.col(k).alias(f"__a_{k}") for k in keys], F.col("__pid").alias("__a_pid"))
     b = ends.select(*[F.col(k).alias(f"__b_{k}") for k in keys], F.col("__pid").alias("__b_pid"), "__last")
@@ -103,3 +103,19 @@ def split_lag(df: DataFrame, keys: list[str], order: list[Column], value: Column
     out = chunked.join(carried, on, "left")
     out = out.withColumn(name, F.when(F.col("__first"), F.col("__carry")).otherwise(F.col(name)))
     return out.drop("__pid", "__mid", "__v", "__first", "__carry", "__a_pid", *[f"__a_{k}" for k in keys])
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder once and return it read back, lineage cut.
+
+    A reliable checkpoint computes its input twice (one job to run it, one to write it) unless the
+    input is persisted, so it is persisted for the duration of the write.
+    """
+    from pyspark import StorageLevel
+
+    ensure_checkpoint_dir(df.sparkSession, "/tmp/rostermill-checkpoints")
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()

@@ -191,7 +191,8 @@ def file_layouts(lines: DataFrame, fallback: tuple[int, int] | None = DEFAULT_FA
     extra.append(report_month(F.col("file_name")).alias("report_month"))
     lay = lay.select("*", *extra)
     ensure_checkpoint_dir(lines.sparkSession, "/tmp/rostermill-checkpoints")
-    lay = lay.checkpoint(eager=True)
+    from rostermill.operators.common import materialize
+    lay = materialize(lay)
     sizes = lay.select(F.max(F.array_max(F.transform("cols", lambda c: F.size(c["positions"])))).alias("w"),
                        F.max(F.size("cols")).alias("n")).first()
     _WIDEST[id(lay)] = max(int(sizes["w"] or 1), 1)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostermill.functions.text import digits_only, strip
+from rostermill.operators.common import materialize
 from rostermill.session import ensure_checkpoint_dir
 
 MIN_PHONE_DIGITS = 7
@@ -38,7 +39,7 @@ def connected_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100)
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark, "/tmp/rostermill-checkpoints")
     labels = nodes.select("student_id", F.col("student_id").alias("label"))
-    edges = edges.checkpoint(eager=True)
+    edges = materialize(edges)
     for _ in range(max_rounds):
         key_label = (edges.join(labels, "student_id")
                      .groupBy("key").agg(F.min("label").alias("key_label")))
@@ -47,7 +48,7 @@ def connected_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100)
         new = (labels.join(offered, "student_id", "left")
                .select("student_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
                        (F.coalesce("offer", "label") < F.col("label")).alias("moved")))
-        new = new.checkpoint(eager=True)
+        new = materialize(new)
         moved = new.where("moved").limit(1).count()
         labels = new.drop("moved")
         if moved == 0:

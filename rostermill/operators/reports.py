@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rostermill.functions import months
 from rostermill.operators import headers as H
-from rostermill.operators.common import bounded_broadcast
+from rostermill.operators.common import bounded_broadcast, materialize
 from rostermill.sources.report_lines import COPY_KEY, FILE_KEY, file_facts, header_line_no, is_xlsx, latest_copies
 
 DEFAULT_NULL_THRESHOLD = 10
@@ -50,7 +50,7 @@ def layouts_with_cutoff(lines: DataFrame, fallback=H.DEFAULT_FALLBACK,
                 F.lit(0))
     cut = (rows.where(nulls > F.lit(null_threshold)).groupBy(*COPY_KEY)
            .agg(F.min("row_no").cast("int").alias("cutoff")))
-    out = lay.join(cut, COPY_KEY, "left").checkpoint(eager=True)
+    out = materialize(lay.join(cut, COPY_KEY, "left"))
     H._MEMO[key] = (lines, out)
     return out
 

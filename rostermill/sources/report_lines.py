@@ -74,10 +74,10 @@ def file_facts(lines: DataFrame) -> DataFrame:
     if hit is not None and hit[0] is lines:
         return hit[1]
     ensure_checkpoint_dir(lines.sparkSession, "/tmp/rostermill-checkpoints")
-    files = (lines.groupBy(*FILE_KEY).agg(F.min("landed_at").alias("first_landed"),
-                                         F.max("landed_at").alias("last_landed"),
-                                         F.count_distinct("landed_at").alias("copies"))
-             .checkpoint(eager=True))
+    from rostermill.operators.common import materialize
+    files = materialize(lines.groupBy(*FILE_KEY).agg(F.min("landed_at").alias("first_landed"),
+                                                     F.max("landed_at").alias("last_landed"),
+                                                     F.count_distinct("landed_at").alias("copies")))
     m, y, stamp = months.stamp_parts(F.col("file_name"))
     facts = files.select("*", m.cast("int").alias("month_no"), y.cast("int").alias("year"),
                          stamp.alias("stamp_month"), months.report_month(F.col("file_name")).alias("report_month"))
