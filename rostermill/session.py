@@ -46,12 +46,18 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder; set ``fallback`` only where none is configured."""
+    """Use the session's checkpoint folder; set ``fallback`` only where none is configured.
+
+    A local-path fallback is only taken by a ``local[...]`` session: on a cluster, checkpoints must
+    live in the shared folder named by ``spark.checkpoint.dir`` so they outlive lost executors.
+    """
     existing = checkpoint_dir(spark)
     if existing:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(existing)
         return existing
+    if "://" not in fallback and not spark.sparkContext.master.startswith("local"):
+        return require_checkpoint_dir(spark)
     os.makedirs(fallback, exist_ok=True) if "://" not in fallback else None
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
