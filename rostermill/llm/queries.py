@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostermill.llm import best_fit, decontamination, line_dedup, token_store, toxicity
+from rostermill.llm import best_fit, decontamination, jaccard_groups, line_dedup, sentence_spans, token_store, toxicity
 from rostermill.llm.shared import held_out, new_folder
 from rostermill.llm.tokens import vocabulary_file
 from rostermill.sources.tables import read_table
@@ -41,3 +41,13 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.scored(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose sets of five-word shingles overlap by at least 75 %."""
+    return jaccard_groups.grouped(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut passages of several sentences from every document but the first that holds them."""
+    return sentence_spans.without_repeated_passages(read_table(spark, data_dir, "documents"))

@@ -22,15 +22,21 @@ _BYTE_LETTERS = {b: 256 + k for k, b in enumerate(_HIDDEN)}
 _loaded: dict[str, WordwiseTokenizer] = {}
 
 
+def _visible(word: str) -> str:
+    """The word's UTF-8 bytes as a byte-level vocabulary writes them."""
+    return word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+
+
 class WordwiseTokenizer:
     """Encodes texts to bytes of little-endian unsigned 32-bit ids, equal to encoding them whole."""
 
-    def __init__(self, path: str, max_words: int = 300_000):
+    def __init__(self, path: str, max_words: int = 700_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.max_words = max_words
         # Two generations: words used since the last change, and those before. Rare words drop out.
         self.known: dict[str, bytes] = {}
@@ -45,8 +51,10 @@ class WordwiseTokenizer:
         return [struct.pack(f"<{len(ids)}I", *ids) for ids in (x.ids for x in found)]
 
     def _word(self, word: str, mark: str) -> bytes:
-        word = (word.lower() if self.lower else word).encode().decode("latin-1").translate(_BYTE_LETTERS)
-        ids = [x.id for x in self.tokenizer.model.tokenize(word)]
+        if mark and (found := self.known.get(word)) is not None:
+            return found + self.marks[mark]
+        word = word.lower() if self.lower else word
+        ids = [x.id for x in self.model.tokenize(word if word.isascii() and word[0] != " " else _visible(word))]
         return struct.pack(f"<{len(ids)}I", *ids) + self.marks[mark]
 
     def _learn(self, units: list[str]) -> None:
