@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostermill.llm import best_fit, decontamination, jaccard_groups, line_dedup, sentence_spans, token_store, toxicity
+from rostermill.llm import best_fit, decontamination, embedding_tiles, jaccard_groups, line_dedup, pseudo_likelihood, sentence_spans, token_store, toxicity
 from rostermill.llm.shared import held_out, new_folder
 from rostermill.llm.tokens import vocabulary_file
 from rostermill.sources.tables import read_table
@@ -51,3 +51,14 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut passages of several sentences from every document but the first that holds them."""
     return sentence_spans.without_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link embeddings of one label with a cosine of at least 0.93 and keep the first of each group."""
+    return embedding_tiles.near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a masked model trained on all of them."""
+    docs = read_table(spark, data_dir, "documents")
+    return pseudo_likelihood.scored(docs, *pseudo_likelihood.train(docs))
