@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from rostermill.llm.components import components
 from rostermill.llm.hashing import mixed, shingles
 from rostermill.llm.shared import NO_ID, saved
+from rostermill.operators.common import bounded_broadcast
 
 WORDS = 5
 
@@ -89,8 +90,7 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInPandas(compare, "a long, b long")
 
 
-def grouped(docs: DataFrame, words: int = WORDS, percent: int = 75, order_limit: int = 200_000,
-            broadcast_rows: int = 2_000_000) -> DataFrame:
+def grouped(docs: DataFrame, words: int = WORDS, percent: int = 75, order_limit: int = 200_000) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every row.
 
     Documents link when 100 * shared shingles >= ``percent`` * all shingles of the two; the component is the
@@ -114,22 +114,25 @@ def grouped(docs: DataFrame, words: int = WORDS, percent: int = 75, order_limit:
     shared = saved(rows.join(cells.where("low < high"), "shingle").join(reps, F.col("row_id") == F.col("rep"))
                    .select("shingle", "row_id", "n").distinct(), "shared-shingles")
 
-    fits = F.expr(f"100 * least(n, m) >= {percent} * greatest(n, m)")
-    lead = shared.groupBy("shingle").agg(F.min(F.struct("row_id", "n")).alias("lead"))
-    pairs = saved(shared.join(lead, "shingle").select(F.col("row_id").alias("a"), F.col("lead.row_id").alias("b"), "n",
-                                                      F.col("lead.n").alias("m"))
-                  .where("a > b").where(fits).select("a", "b").distinct(), "first-pairs")
-    wanted = shared.select("row_id").distinct()
-    if wanted.limit(broadcast_rows + 1).count() <= broadcast_rows:
-        wanted = F.broadcast(wanted)
+    # c shared shingles of the matrix bound what two sets share: c + what follows the longer one's part of it.
+    after = f"greatest(ceil({percent} * n / 100D), ceil({percent} * m / 100D)) - 1"
+    qualifies = F.expr(f"c + {after} >= ceil({percent} * (n + m) / {100 + percent}D) and 100 * least(n, m) >= {percent} * greatest(n, m)")
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"row_id": batch["row_id"], "shingles": [_bytes(shingles(t, words)) for t in batch["text"]]})
 
-    texts = docs.join(wanted, "row_id", "left_semi")
-    sets = saved(texts.mapInPandas(whole, "row_id long, shingles binary"), "shingle-sets")
-    links = saved(linked_pairs(pairs, sets, percent), "links")
+    def opened(pairs: DataFrame) -> DataFrame:
+        pairs = saved(pairs.where(qualifies).select("a", "b"), "candidate-pairs")
+        wanted = bounded_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("row_id")).distinct())
+        sets = docs.join(wanted, "row_id", "left_semi").mapInPandas(whole, "row_id long, shingles binary")
+        return saved(linked_pairs(pairs, saved(sets.dropDuplicates(["row_id"]), "shingle-sets"), percent), "links")
+
+    lead = shared.groupBy("shingle").agg(F.min(F.struct("row_id", "n")).alias("lead"))
+    first = (shared.join(lead, "shingle").where("row_id > lead.row_id")
+             .groupBy(F.col("row_id").alias("a"), F.col("lead.row_id").alias("b"), "n", F.col("lead.n").alias("m"))
+             .agg(F.count("*").alias("c")))
+    links = opened(first)
     groups = components(links)
 
     # Rows of the matrix that several groups share; documents without a group are groups of their own.
@@ -139,10 +142,9 @@ def grouped(docs: DataFrame, words: int = WORDS, percent: int = 75, order_limit:
     open_rows = saved(member.join(spans.select("shingle"), "shingle"), "open-groups")
     other = open_rows.select("shingle", F.col("row_id").alias("b"), F.col("n").alias("m"), F.col("group").alias("other"))
     rest = (open_rows.withColumnRenamed("row_id", "a").join(other, "shingle")
-            .where((F.col("a") > F.col("b")) & (F.col("group") != F.col("other"))).where(fits)
-            .select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"))
-    links = links.unionByName(linked_pairs(rest, sets, percent))
-    groups = components(links)
+            .where((F.col("a") > F.col("b")) & (F.col("group") != F.col("other")))
+            .groupBy("a", "b", "n", "m").agg(F.count("*").alias("c")))
+    groups = components(links.unionByName(opened(rest)))
 
     final = same.join(groups, F.col("rep") == F.col("node"), "left").select(
         "n", "h1", "h2", F.coalesce("component", "rep").alias("component"))
@@ -152,8 +154,13 @@ def grouped(docs: DataFrame, words: int = WORDS, percent: int = 75, order_limit:
 
 
 def one_of_each_group(docs: DataFrame, words: int = WORDS, percent: int = 75) -> DataFrame:
-    """The documents whose doc_id is the smallest of its group; all columns as they were. Documents without
-    an id stay."""
-    extra = (grouped(docs, words, percent).where("doc_id != component_id or component_id is null and doc_id is not null")
-             .select(F.col("doc_id").alias("extra")).distinct())
-    return docs.join(extra, docs["doc_id"] == extra["extra"], "left_anti").dropDuplicates(["doc_id", "text"])
+    """The documents whose doc_id is the smallest of its group; all columns as they were.
+
+    Of rows that share that doc_id one stays. Documents without an id stay.
+    """
+    found = saved(grouped(docs, words, percent).where("doc_id is not null"), "near-copies")
+    extra = found.where("component_id is null or doc_id != component_id").select(F.col("doc_id").alias("extra")).distinct()
+    kept = docs.join(extra, docs["doc_id"] == extra["extra"], "left_anti")
+    if found.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept
+    return kept.where("doc_id is null").unionByName(kept.where("doc_id is not null").dropDuplicates(["doc_id"]))
