@@ -131,7 +131,11 @@ def train(docs: DataFrame, mask: float = 0.15, rounds: int = 2, batch_words: int
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> np.ndarray:
-        return sum((np.bincount(_buckets(t), minlength=BUCKETS) for b in batches for t in b["text"]), np.zeros(BUCKETS, np.int64))
+        counts = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                counts += np.bincount(np.concatenate([_buckets(t) for t in batch["text"][at:at + 500]]), minlength=BUCKETS)
+        return counts
 
     counts = summed(docs.select("text"), count)
     number = numbers(counts if len(counts) else np.zeros(BUCKETS))
