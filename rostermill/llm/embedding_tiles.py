@@ -78,16 +78,16 @@ def near_duplicates(vectors: DataFrame, least: float = 0.93, tile: int = 1024, s
         for batch in batches:
             out = []
             for vec_id, vector, label in zip(batch["vec_id"].tolist(), batch["embedding"], batch["label"].tolist(), strict=True):
-                v = None if label is None or pd.isna(label) else unit(vector)
+                v = None if label is None else unit(vector)
                 if v is None:
                     out.append((vec_id, None, 0, 0, 0, None))
                     continue
                 v = v @ turn[len(v)] if len(v) in turn else v
                 second = v[1] if len(v) > 1 else 0.0
-                out.append((vec_id, str(label), len(v), math.floor(v[0] / width), math.floor(second / width), v.tobytes()))
+                out.append((vec_id, label, len(v), math.floor(v[0] / width), math.floor(second / width), v.tobytes()))
             yield pd.DataFrame(out, columns=["vec_id", *CELL, "v"])
 
-    rows = saved(vectors.select(F.coalesce("vec_id", F.lit(NO_ID)).alias("vec_id"), "embedding", "label").mapInPandas(
+    rows = saved(vectors.select(F.coalesce("vec_id", F.lit(NO_ID)).alias("vec_id"), "embedding", F.col("label").cast("string").alias("label")).mapInPandas(
         place, "vec_id long, label string, size int, c1 int, c2 int, v binary").withColumn("h", F.xxhash64("label", "v")), "placed-vectors")
     # Equal vectors are one, with a count.
     distinct = rows.where("v is not null").groupBy(*CELL, "h", "v").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"))
@@ -102,15 +102,18 @@ def near_duplicates(vectors: DataFrame, least: float = 0.93, tile: int = 1024, s
              .withColumn("b_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
              .where("a1 < c1 or a2 != c2 or a_tile <= b_tile")
              .withColumn("pair", F.concat_ws("/", "label", "size", "a1", "a2", "a_tile", "c1", "c2", "b_tile")))
+    pairs = pairs.withColumn("itself", F.expr("a1 = c1 and a2 = c2 and a_tile = b_tile"))
     vector = ["rep", "h", "copies", "v"]
-    one = pairs.select("pair", "label", "size", F.col("a1").alias("c1"), F.col("a2").alias("c2"), F.col("a_tile").alias("tile"), F.lit(0).alias("side"))
+    one = pairs.select("pair", "itself", "label", "size", F.col("a1").alias("c1"), F.col("a2").alias("c2"), F.col("a_tile").alias("tile"), F.lit(0).alias("side"))
     # A tile compared with itself comes once.
-    two = pairs.where("a1 < c1 or a2 != c2 or a_tile < b_tile").select("pair", *CELL, F.col("b_tile").alias("tile"), F.lit(1).alias("side"))
-    sides = tiled.join(one.unionByName(two), [*CELL, "tile"]).select("pair", "side", *vector)
+    two = pairs.where("not itself").select("pair", "itself", *CELL, F.col("b_tile").alias("tile"), F.lit(1).alias("side"))
+    sides = tiled.join(one.unionByName(two), [*CELL, "tile"]).select("pair", "itself", "side", *vector)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         left, right = group[group["side"] == 0], group[group["side"] == 1]
-        alone = not len(right)
+        alone = group["itself"].iloc[0]
+        if not len(left) or not alone and not len(right):
+            return pd.DataFrame({"rep": [], "h": [], "n": [], "low": []}, dtype="int64")
         right = left if alone else right
         matrix = lambda part: np.stack([np.frombuffer(v) for v in part["v"]])
         rows, cols, linked = close(matrix(left), matrix(right), least)

@@ -7,19 +7,19 @@ import numpy as np
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BYTES = np.random.default_rng(20240607).integers(0, 2**64, 256, np.uint64) | np.uint64(1)
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 2**64)
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 2**64)
 _CHUNK = 1 << 18
-_powers: dict[int, np.ndarray] = {}
+_known: dict[int, np.ndarray] = {}
 
 
-def _power(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1), modulo 2**64."""
-    known = _powers.get(base)
+    known = _known.get(base)
     if known is None or len(known) < n:
         steps = np.full(max(n, _CHUNK + 1), base, np.uint64)
         steps[0] = 1
-        known = _powers[base] = np.multiply.accumulate(steps)
+        known = _known[base] = np.multiply.accumulate(steps)
     return known[:n]
 
 
@@ -52,8 +52,8 @@ def word_hashes(text: str | None) -> np.ndarray:
         edge = np.diff(np.concatenate(([1], space.view(np.int8), [1])))
         first, end = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
         if len(first):
-            sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTES[part] * _power(_BASE, len(part)))))
-            out.append(mixed((sums[end] - sums[first]) * _power(_INVERSE, len(part))[first]))
+            sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTES[part] * powers(BASE, len(part)))))
+            out.append(mixed((sums[end] - sums[first]) * powers(INVERSE, len(part))[first]))
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostermill.llm.hashing import mixed, word_hashes
+from rostermill.llm.hashing import BASE, INVERSE, mixed, powers, word_hashes
 from rostermill.llm.shared import keyed_documents, saved
 
 # A sentence also starts at a capital after a lower-case word: pasted passages begin in mid-sentence.
@@ -38,13 +38,9 @@ def runs(text: str, min_words: int, min_sentences: int) -> tuple[np.ndarray, np.
     last = np.maximum(np.searchsorted(ends, ends[:-1] + min_words), first + min_sentences)
     first, last = first[last <= len(parts)], last[last <= len(parts)]
     # A hash of a run is a polynomial of its words, from sums over the text.
-    base = 0xD6E8FEB86659FD93
-    power = np.full(len(flat) + 1, base, np.uint64)
-    power[0] = 1
-    power = np.multiply.accumulate(power)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(flat * power[:-1])))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(flat * powers(BASE, len(flat)))))
     a, b = ends[first], ends[last]
-    return first, last, mixed((sums[b] - sums[a]) * power[len(flat) - a]) + (b - a).astype(np.uint64)
+    return first, last, mixed((sums[b] - sums[a]) * powers(INVERSE, len(flat) + 1)[a]) + (b - a).astype(np.uint64)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 16, min_sentences: int = 2) -> DataFrame:

@@ -49,9 +49,10 @@ def pack_blocks(ids: np.ndarray) -> tuple[bytes, np.ndarray]:
     # For every position, the first layout whose next ids all fit.
     pick = np.full((n, BLOCK), len(LAYOUTS) - 1, np.int8)
     at = np.arange(BLOCK + 60, dtype=np.int16)
+    need = np.frexp(grid.astype(float))[1].astype(np.uint8)  # bits of each id
     for k in range(len(LAYOUTS) - 2, -1, -1):
         count, bits = LAYOUTS[k]
-        wide = np.where(grid >> np.uint64(bits) > 0, at, np.int16(BLOCK + 60))
+        wide = np.where(need > bits, at, np.int16(BLOCK + 60))
         following = np.minimum.accumulate(wide[:, ::-1], axis=1)[:, ::-1]
         pick[(following - at)[:, :BLOCK] >= count] = k
     # All blocks step from word to word together.
