@@ -31,8 +31,9 @@ def report_coverage(lines: DataFrame) -> DataFrame:
 def late_reports(lines: DataFrame, allowed_days: int = 45) -> DataFrame:
     """Files whose first copy landed more than ``allowed_days`` after the end of their report month."""
     f = _file_months(lines)
-    month_end = F.add_months("report_month", 1).cast("timestamp")
-    days = F.floor((F.col("first_landed").cast("double") - month_end.cast("double")) / 86400).cast("int")
+    # Midnight UTC, whatever time zone the session shows times in.
+    month_end = F.unix_date(F.add_months("report_month", 1)) * 86400
+    days = F.floor((F.col("first_landed").cast("double") - month_end) / 86400).cast("int")
     f = f.withColumn("days_late", days)
     return f.where(F.col("days_late") > allowed_days).select(*FILE_KEY, "report_month", "first_landed", "days_late")
 

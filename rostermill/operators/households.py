@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from rostermill.functions.text import digits_only, strip
 from rostermill.operators.common import materialize
-from rostermill.session import ensure_checkpoint_dir
 
 MIN_PHONE_DIGITS = 7
 
@@ -34,13 +33,15 @@ def link_keys(students: DataFrame) -> DataFrame:
             .where(F.col("key").isNotNull()).distinct())
 
 
-def connected_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(student_id, label): the smallest student_id reachable through shared keys."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark, "/tmp/rostermill-checkpoints")
+def connected_labels(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(student_id, label): the smallest student_id reachable through shared keys.
+
+    After each round a label also moves on to its own label, so the rounds grow with the logarithm of the
+    longest chain. The search ends when no label moves.
+    """
     labels = nodes.select("student_id", F.col("student_id").alias("label"))
     edges = materialize(edges)
-    for _ in range(max_rounds):
+    while True:
         key_label = (edges.join(labels, "student_id")
                      .groupBy("key").agg(F.min("label").alias("key_label")))
         offered = (edges.join(key_label, "key")
@@ -49,11 +50,10 @@ def connected_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100)
                .select("student_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
                        (F.coalesce("offer", "label") < F.col("label")).alias("moved")))
         new = materialize(new)
-        moved = new.where("moved").limit(1).count()
-        labels = new.drop("moved")
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"household labels did not settle within {max_rounds} rounds")
+        if new.where("moved").isEmpty():
+            return new.drop("moved")
+        further = new.select(F.col("student_id").alias("label"), F.col("label").alias("further"))
+        labels = new.join(further, "label", "left").select("student_id", F.least("label", "further").alias("label"))
 
 
 def household_groups(students: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def _deletions(v: F.Column) -> F.Column:
     """Every string obtained from ``v`` by deleting one character (the empty string maps to itself)."""
     n = F.greatest(F.length(v), F.lit(1))
     return F.transform(F.sequence(F.lit(1), n),
-                       lambda i: F.concat(v.substr(F.lit(1), i - 1), v.substr(i + 1, F.lit(1 << 20))))
+                       lambda i: F.concat(v.substr(F.lit(1), i - 1), F.substr(v, i + 1)))
 
 
 def deletion_neighbourhood(col: str) -> F.Column:

@@ -81,7 +81,11 @@ def classify_students(batch: DataFrame, store: DataFrame) -> DataFrame:
 # ---- progress ------------------------------------------------------------------------------
 
 def typed_progress_batch(batch: DataFrame) -> DataFrame:
-    """The progress batch with ``lvs`` as a whole number and ``date`` as ``progress_date``."""
+    """The progress batch with ``lvs`` as a whole number and ``date`` as ``progress_date``.
+
+    Load files may lack the notes and the student id; both are null then.
+    """
+    batch = batch.withColumns({c: F.lit(None).cast("string") for c in ("notes", "student_id") if c not in batch.columns})
     return batch.select(
         "batch_file", "row_no", "first_name", "last_name", "full_name", "email", "subject", "level",
         whole_number("lvs").alias("lvs"), "worksheet_no", "notes",

@@ -46,7 +46,8 @@ def active_level_drops(progress: DataFrame, month: str = "2025-12-01", keys=SERI
     """Level drops, over their whole history, of full names present in ``month``."""
     active = (progress.where(F.col("progress_date") == F.lit(month).cast("date"))
               .select("full_name").distinct())
-    return level_drops(progress, keys).join(active, "full_name", "left_semi")
+    # A series belongs to one name, so other names can go before the series are compared.
+    return level_drops(progress.join(active, "full_name", "left_semi"), keys)
 
 
 def level_drop_summary(progress: DataFrame) -> DataFrame:

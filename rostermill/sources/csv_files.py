@@ -28,10 +28,6 @@ WRITE_OPTIONS = {"escape": '"', "quote": '"', "ignoreLeadingWhiteSpace": "false"
                  "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
 
 
-class MalformedFile(ValueError):
-    """A file does not fit the expected layout."""
-
-
 def csv_field(c: Column) -> Column:
     """One CSV field: null as nothing, quoted when it holds a comma, quote, line break or is empty."""
     needs_quotes = c.rlike('[",\r\n]') | (c == "")
@@ -81,16 +77,22 @@ def numbered_records(spark: SparkSession, root: str, file_cols: list[str], width
                       (F.col("__width") >= width - 1).alias("__full"))
 
 
+def whole_records(spark: SparkSession, root: str, file_cols: list[str], width: int = DEFAULT_WIDTH) -> DataFrame:
+    """``numbered_records`` read with as many columns as the widest file needs, at least ``width``."""
+    while True:
+        rec = numbered_records(spark, root, file_cols, width)
+        if rec.where("__full").isEmpty():
+            return rec
+        width *= 2
+
+
 def scan_reports(spark: SparkSession, root: str, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Long form of every CSV report under ``root/folder=<f>/file_name=<n>/``.
 
     One row per data record and column: folder, file_name, row_no (1-based after the header),
     position, header (BOM and white space removed, null if empty) and value (null if empty).
     """
-    rec = numbered_records(spark, root, ["folder", "file_name"], width)
-    full = rec.where("__full").limit(1).collect()
-    if full:
-        raise MalformedFile(f"a report is wider than {width} columns: {full[0]['file_name']}")
+    rec = whole_records(spark, root, ["folder", "file_name"], width)
     header = rec.where(F.col("rec_no") == 0).select("folder", "file_name", F.col("cells").alias("header"))
     data = rec.where(F.col("rec_no") > 0).join(header, ["folder", "file_name"])
     width_of = F.greatest(F.size("cells"), F.size("header"))
@@ -152,5 +154,5 @@ def read_typed_csv(spark: SparkSession, path: str, columns: list[tuple[str, str]
 
 def header_records(spark: SparkSession, root: str, file_cols: list[str], width: int = DEFAULT_WIDTH) -> DataFrame:
     """The first record of each file: ``(file_cols..., header array<string>)``."""
-    rec = numbered_records(spark, root, file_cols, width)
+    rec = whole_records(spark, root, file_cols, width)
     return rec.where(F.col("rec_no") == 0).select(*file_cols, F.col("cells").alias("header"))

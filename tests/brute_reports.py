@@ -33,14 +33,23 @@ def clean_header(raw):
     return s or None
 
 
-def is_level(n):
-    u = (n or "").upper()
-    return bool(re.search(r"(?<!\w)WKS?(?!\w)", u)) and ("LEVEL" in u or bool(re.search(r"(?<!\w)LV(?!\w)", u)))
+def header_words(name):
+    """The words of a header in capitals, and the number sign if it has one."""
+    return set(re.findall(r"\w+|#", (name or "").upper()))
 
 
-def is_number(n):
-    u = (n or "").upper()
-    return bool(re.search(r"(?<!\w)WKS?(?!\w)", u)) and ("NO" in u or "#" in u)
+def names_worksheet(words):
+    return not words.isdisjoint({"WK", "WKS"})
+
+
+def is_level(name):
+    words = header_words(name)
+    return names_worksheet(words) and ("LV" in words or any("LEVEL" in w for w in words))
+
+
+def is_number(name):
+    words = header_words(name)
+    return names_worksheet(words) and ("#" in words or any("NO" in w for w in words))
 
 
 def is_subject(n):
