@@ -14,7 +14,8 @@ from rostermill.llm.hashing import BASE, INVERSE, mixed, powers, word_hashes
 from rostermill.llm.shared import keyed_documents, saved
 
 # A sentence also starts at a capital after a lower-case word: pasted passages begin in mid-sentence.
-_BREAK = re.compile(r"(?<=[.!?])\s+|\s*\n\s*|(?<=[^\W\d_A-Z])\s+(?=[^\W\d_a-zß-öø-ÿ])")
+# Only the start of a run of white space is tried, so long runs take linear time.
+_BREAK = re.compile(r"\s(?<!\s\s)(?:(?<=[.!?]\s)\s*|(?<=\n)\s*|\s*\n\s*|(?<=[^\W\d_A-Z]\s)\s*(?=[^\W\d_a-zß-öø-ÿ]))")
 
 
 def sentences(text: str) -> list[tuple[int, int]]:
@@ -29,11 +30,11 @@ def sentences(text: str) -> list[tuple[int, int]]:
 
 def runs(text: str, min_words: int, min_sentences: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First sentence, end and hash of the shortest run from each sentence on that is long enough."""
-    parts = sentences(text)
-    words = [word_hashes(text[a:b]) for a, b in parts]
-    sizes = np.array([len(w) for w in words], np.int64)
+    parts = [text[a:b] for a, b in sentences(text)]
+    flat = word_hashes("\n".join(parts))
+    # Bytes split at ASCII white space alone, as the hashes do.
+    sizes = np.array([len(part.encode("utf-8", "surrogatepass").split()) for part in parts], np.int64)
     ends = np.concatenate(([0], np.cumsum(sizes)))
-    flat = np.concatenate(words or [np.zeros(0, np.uint64)])
     first = np.arange(len(parts))
     last = np.maximum(np.searchsorted(ends, ends[:-1] + min_words), first + min_sentences)
     first, last = first[last <= len(parts)], last[last <= len(parts)]
