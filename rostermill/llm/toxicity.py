@@ -35,24 +35,23 @@ def segments(weights: list[tuple[int, float]], n: int) -> list[tuple[int, int, f
 
     ``weights`` has the place and weight of the words that have one; each other word costs ``MARGIN``.
     """
-    found: list[tuple[int, int, float, float]] = []  # first, end, sum before, sum after
+    # First word, end, sum before, sum after, and the nearest earlier segment with a smaller sum before.
+    found: list[tuple[int, int, float, float, int]] = []
     total, done = 0.0, 0
     for place, weight in weights:
         total -= MARGIN * (place - done)
         before, total, done = total, total + weight, place + 1
         if weight <= 0:
             continue
-        first, low, high = place, before, total
-        while found:
-            k = len(found) - 1
-            while k >= 0 and found[k][2] >= low:
-                k -= 1
-            if k < 0 or found[k][3] >= high:
-                break
-            first, low = found[k][0], found[k][2]
+        first, low, k = place, before, len(found) - 1
+        while k >= 0 and found[k][2] >= low:
+            k = found[k][4]
+        while k >= 0 and found[k][3] < total:
+            first, _, low, _, earlier = found[k]
             del found[k:]
-        found.append((first, done, low, high))
-    return [(a, b, high - low) for a, b, low, high in found]
+            k = earlier
+        found.append((first, done, low, total, k))
+    return [(a, b, high - low) for a, b, low, high, _ in found]
 
 
 @dataclass
