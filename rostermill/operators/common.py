@@ -92,15 +92,14 @@ def split_lag(df: DataFrame, keys: list[str], order: list[Column], value: Column
     ensure_checkpoint_dir(df.sparkSession, "/tmp/rostermill-checkpoints")
     chunked = materialize(chunked)
     ends = chunked.groupBy("__pid", *keys).agg(F.max_by("__v", "__mid").alias("__last"))
-    a = ends.select(*[F.col(k).alias(f"__a_{k}") for k in keys], F.col("__pid").alias("__a_pid"))
-    b = ends.select(*[F.col(k).alias(f"__b_{k}") for k in keys], F.col("__pid").alias("__b_pid"), "__last")
-    cond = reduce(lambda x, y: x & y, [F.col(f"__a_{k}").eqNullSafe(F.col(f"__b_{k}")) for k in keys]
-                  + [F.col("__b_pid") < F.col("__a_pid")])
-    carried = (a.join(b, cond).groupBy("__a_pid", *[f"__a_{k}" for k in keys])
-               .agg(F.max_by("__last", "__b_pid").alias("__carry")))
+    earlier = Window.partitionBy(*keys).orderBy("__pid")
+    carried = (ends.withColumn("__carry", F.lag("__last").over(earlier)).withColumn("__turn", F.row_number().over(earlier))
+               .where(F.col("__turn") > 1)
+               .select(F.col("__pid").alias("__a_pid"), "__carry", *[F.col(k).alias(f"__a_{k}") for k in keys]))
+    # In sorted ranges only the first key of a partition can continue an earlier chunk: at most ``n`` rows.
     on = reduce(lambda x, y: x & y, [chunked[k].eqNullSafe(carried[f"__a_{k}"]) for k in keys]
                 + [chunked["__pid"] == carried["__a_pid"]])
-    out = chunked.join(carried, on, "left")
+    out = chunked.join(F.broadcast(carried), on, "left")
     out = out.withColumn(name, F.when(F.col("__first"), F.col("__carry")).otherwise(F.col(name)))
     return out.drop("__pid", "__mid", "__v", "__first", "__carry", "__a_pid", *[f"__a_{k}" for k in keys])
 

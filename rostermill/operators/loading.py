@@ -8,6 +8,8 @@ so repeated keys never pile up in one task. A rerun of the same batch inserts no
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -53,8 +55,12 @@ def student_id_for(full_name: Column, email: Column) -> Column:
 
 def students_to_insert(batch: DataFrame, store: DataFrame, order=("batch_file", "row_no")) -> DataFrame:
     """Batch rows that a load appends, shaped like the stored table."""
-    kept = new_rows_only(dedup_by_key(batch, order=order), store)
-    return kept.select(
+    return student_rows(new_rows_only(dedup_by_key(batch, order=order), store))
+
+
+def student_rows(batch: DataFrame) -> DataFrame:
+    """Rows of a student batch shaped like the stored table, with their new ids."""
+    return batch.select(
         student_id_for(F.col("full_name"), F.col("email")).alias("student_id"),
         "first_name", "last_name", "full_name", F.col("dob").alias("dob_raw"), parse_date("dob").alias("dob"),
         "address", "tel", "source", "email", F.col("doe").alias("enrollment_date_raw"),
@@ -66,16 +72,12 @@ def load_students(batch: DataFrame, store: DataFrame, order=("batch_file", "row_
     return store.select(*STORE_STUDENT_COLUMNS).unionByName(students_to_insert(batch, store, order))
 
 
-def classify_students(batch: DataFrame, store: DataFrame) -> DataFrame:
-    """Each batch row with status ``duplicate``, ``inserted`` or ``skipped``."""
-    w = Window.partitionBy(*STUDENT_KEY).orderBy("batch_file", "row_no")
-    b = batch.withColumn("__rn", F.row_number().over(w))
-    stored = store.select(*[F.col(k).alias(f"__s_{k}") for k in STUDENT_KEY]).distinct().withColumn("__hit", F.lit(1))
-    cond = b["full_name"].eqNullSafe(stored["__s_full_name"]) & b["email"].eqNullSafe(stored["__s_email"])
-    j = b.join(stored, cond, "left")
-    status = (F.when(F.col("__rn") > 1, F.lit("duplicate"))
-              .when(F.col("__hit").isNull(), F.lit("inserted")).otherwise(F.lit("skipped")))
-    return j.withColumn("status", status).drop("__rn", "__hit", "__s_full_name", "__s_email")
+def marked_new(rows: DataFrame, store: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with ``is_new``: whether no stored row has the same key, nulls equal."""
+    stored = store.select(*[F.col(k).alias(f"__s_{k}") for k in keys]).distinct().withColumn("__hit", F.lit(True))
+    same = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(stored[f"__s_{k}"]) for k in keys])
+    return (rows.join(stored, same, "left").withColumn("is_new", F.col("__hit").isNull())
+            .drop("__hit", *[f"__s_{k}" for k in keys]))
 
 
 # ---- progress ------------------------------------------------------------------------------
@@ -140,37 +142,21 @@ def load_progress(batch: DataFrame, store: DataFrame, students: DataFrame, flag:
     return load_typed_progress(typed_progress_batch(batch), store, students, flag)
 
 
-def classify_progress(batch: DataFrame, store: DataFrame) -> DataFrame:
-    typed = typed_progress_batch(batch)
-    order = [F.col("lvs").desc_nulls_last(), F.col("worksheet_no").desc_nulls_last(), F.col("batch_file"),
-             F.col("row_no")]
-    b = typed.withColumn("__rn", F.row_number().over(Window.partitionBy(*PROGRESS_KEY).orderBy(*order)))
-    stored = (store.select(*[F.col(k).alias(f"__s_{k}") for k in PROGRESS_KEY]).distinct()
-              .withColumn("__hit", F.lit(1)))
-    cond = None
-    for k in PROGRESS_KEY:
-        c = b[k].eqNullSafe(stored[f"__s_{k}"])
-        cond = c if cond is None else cond & c
-    j = b.join(stored, cond, "left")
-    status = (F.when(F.col("__rn") > 1, F.lit("duplicate"))
-              .when(F.col("__hit").isNull(), F.lit("inserted")).otherwise(F.lit("skipped")))
-    return j.withColumn("status", status).drop("__rn", "__hit", *[f"__s_{k}" for k in PROGRESS_KEY])
-
-
-def metrics_row(job: str, classified: DataFrame, linked: Column | None = None) -> DataFrame:
-    agg = [F.lit(job).alias("job"), F.count(F.lit(1)).alias("read"),
-           F.count_if(F.col("status") != "duplicate").alias("after_dedup"),
-           F.count_if(F.col("status") == "inserted").alias("inserted"),
-           F.count_if(F.col("status") == "skipped").alias("skipped")]
-    return classified.agg(*agg)
+def load_counts(job: str, batch: DataFrame, kept: DataFrame) -> DataFrame:
+    """Rows read from a batch, left after dedup, inserted and skipped; ``kept`` comes from ``marked_new``."""
+    is_new = kept.select("is_new").unionByName(batch.select(F.lit(None).cast("boolean").alias("is_new")))
+    return is_new.agg(F.lit(job).alias("job"), F.count_if(F.col("is_new").isNull()).alias("read"),
+                      F.count("is_new").alias("after_dedup"), F.count_if("is_new").alias("inserted"),
+                      F.count_if(~F.col("is_new")).alias("skipped"))
 
 
 def load_metrics(student_batch: DataFrame, student_store: DataFrame, progress_batch: DataFrame,
                  progress_store: DataFrame) -> DataFrame:
     """Counts of both loads, computed from the batches as classified before writing."""
-    s = metrics_row("students", classify_students(student_batch, student_store)).withColumn(
-        "linked", F.lit(None).cast("long"))
-    p = metrics_row("progress", classify_progress(progress_batch, progress_store))
+    kept = marked_new(dedup_by_key(student_batch), student_store, STUDENT_KEY)
+    s = load_counts("students", student_batch, kept).withColumn("linked", F.lit(None).cast("long"))
+    kept = marked_new(best_row_per_key(typed_progress_batch(progress_batch)), progress_store, PROGRESS_KEY)
+    p = load_counts("progress", progress_batch, kept)
     linked = (load_progress(progress_batch, progress_store, student_store, flag=True)
               .agg(F.lit("progress").alias("job"), F.count_if("linked").alias("linked")))
     return s.unionByName(p.join(linked, "job"))

@@ -45,13 +45,16 @@ def diff_preview(patch: DataFrame, store: DataFrame) -> DataFrame:
                  F.count_distinct("__row").alias("patch_rows"))
 
 
-def patch_column(patch: DataFrame, store: DataFrame) -> DataFrame:
-    """Stored rows with worksheet_no taken from the patch where a key matches and the value differs."""
+def patch_column(patch: DataFrame, store: DataFrame, flag: bool = False) -> DataFrame:
+    """Stored rows with worksheet_no taken from the patch where a key matches and the value differs.
+
+    ``flag`` adds ``changed``.
+    """
     p = best_row_per_key(typed_patch(patch), tie_break=("first_name", "last_name", "level"))
     j = _key_join(store.select(*STORE_PROGRESS_COLUMNS), p.withColumn("__hit", F.lit(True)), "left")
     changed = F.coalesce(F.col("__hit"), F.lit(False)) & ~F.col("worksheet_no").eqNullSafe(F.col("__p_ws"))
-    out = j.withColumn("worksheet_no", F.when(changed, F.col("__p_ws")).otherwise(F.col("worksheet_no")))
-    return out.select(*STORE_PROGRESS_COLUMNS)
+    out = j.withColumns({"changed": changed, "worksheet_no": F.when(changed, F.col("__p_ws")).otherwise(F.col("worksheet_no"))})
+    return out.select(*STORE_PROGRESS_COLUMNS, *(["changed"] if flag else []))
 
 
 def backfill_dates(store: DataFrame, targets: DataFrame) -> DataFrame:

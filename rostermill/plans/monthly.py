@@ -8,13 +8,17 @@ running the same month again changes nothing.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rostermill.functions import months
 from rostermill.operators import loading, progress, students
+from rostermill.operators.common import materialize
+from rostermill.plans import jobs
 from rostermill.sources.snapshots import snapshot_tables
+from rostermill.sources.tables import read_stored
 
 SOURCE_ORDER = ("folder", "file_name", "row_no")
 
@@ -25,8 +29,8 @@ class MonthlyInputs:
     centers: DataFrame
     ladder: DataFrame
     name_fixes: DataFrame
-    student_store: DataFrame
-    progress_store: DataFrame
+    student_store: DataFrame | None = None
+    progress_store: DataFrame | None = None
 
 
 def progress_batch(inp: MonthlyInputs, month: str) -> DataFrame:
@@ -48,44 +52,43 @@ def loaded_students(inp: MonthlyInputs, month: str) -> DataFrame:
     return loading.load_students(student_batch(inp, month), inp.student_store, order=("ord",))
 
 
+def in_month(inp: MonthlyInputs, month: str) -> MonthlyInputs:
+    """The same inputs with the reports of one month only; the month stands in the file name."""
+    return replace(inp, lines=inp.lines.where(months.report_month("file_name") == F.lit(month).cast("date")))
+
+
 def monthly_load(inp: MonthlyInputs, month: str) -> DataFrame:
     """The progress table after loading ``month``: stored rows plus inserted ones, ids linked."""
+    inp = in_month(inp, month)
     new_students = loaded_students(inp, month)
     return loading.load_typed_progress(progress_batch(inp, month), inp.progress_store, new_students,
                                        tie_break=SOURCE_ORDER)
 
 
-def review(inp: MonthlyInputs, month: str) -> DataFrame:
+def review(progress_rows: DataFrame, student_rows: DataFrame, month: str) -> DataFrame:
     """Row counts and sorted distinct months of both batches, for a look before loading."""
-    p = progress_batch(inp, month).agg(
+    p = progress_rows.agg(
         F.lit("progress").alias("kind"), F.count(F.lit(1)).alias("rows"),
         F.sort_array(F.collect_set(F.col("progress_date").cast("string"))).alias("months"))
-    s = student_batch(inp, month).agg(
+    s = student_rows.agg(
         F.lit("students").alias("kind"), F.count(F.lit(1)).alias("rows"),
         F.lit(F.array(F.lit(month))).alias("months"))
     return p.unionByName(s)
 
 
-def run_monthly_load(spark: SparkSession, inp: MonthlyInputs, month: str, out_root: str, stamp: str) -> dict:
-    """Review, snapshot, then write the loaded student and progress tables under ``out_root``.
+def run_monthly_load(spark: SparkSession, inp: MonthlyInputs, month: str, student_table: str, progress_table: str,
+                     snapshots: str, stamp: str) -> dict:
+    """Review, snapshot, then append to the stored student table and the progress table.
 
-    Students are written before progress, and progress links against the students just written.
-    Returns the review rows, snapshot counts and load metrics.
+    Students come before progress, which links against them. The stored tables are those at the two
+    paths. Returns the review rows, snapshot counts and the counts of both loads.
     """
-    reviewed = [r.asDict() for r in review(inp, month).collect()]
-    snaps = [r.asDict() for r in snapshot_tables(
-        spark, {"student_store": inp.student_store, "progress_store": inp.progress_store},
-        f"{out_root}/snapshots", stamp).collect()]
-    students_path, progress_path = f"{out_root}/student_store", f"{out_root}/progress_store"
-    loaded_students(inp, month).write.mode("errorifexists").parquet(students_path)
-    stored_students = spark.read.parquet(students_path)
-    table = loading.load_typed_progress(progress_batch(inp, month), inp.progress_store, stored_students,
-                                        flag=True, tie_break=SOURCE_ORDER)
-    table.write.mode("errorifexists").parquet(progress_path)
-    written = spark.read.parquet(progress_path)
-    metrics = {
-        "students_inserted": stored_students.count() - inp.student_store.count(),
-        "progress_inserted": written.count() - inp.progress_store.count(),
-        "progress_linked": written.where("linked").count(),
-    }
+    inp = in_month(inp, month)
+    new_progress, new_students = materialize(progress_batch(inp, month)), materialize(student_batch(inp, month))
+    reviewed = [r.asDict() for r in review(new_progress, new_students, month).collect()]
+    stored = {"student_store": read_stored(spark, student_table),
+              "progress_store": jobs.read_progress_table(spark, progress_table)}
+    snaps = [r.asDict() for r in snapshot_tables(spark, stored, snapshots, stamp).collect()]
+    metrics = [jobs.append_students(spark, new_students, student_table, order=("ord",)),
+               jobs.append_progress(spark, new_progress, read_stored(spark, student_table), progress_table, SOURCE_ORDER)]
     return {"review": reviewed, "snapshots": snaps, "metrics": metrics}

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rostermill.operators import activity, arrivals, corrections, headers, households, ladder, loading, patches, \
     progress, reports, students, trends
+from rostermill.plans import monthly
+from rostermill.plans.monthly import MonthlyInputs, in_month
 from rostermill.sources.tables import Tables
 
 DEFAULT_ACTIVE_MONTH = "2025-12-01"
@@ -105,7 +107,9 @@ def project_output(spark, data_dir) -> DataFrame:
 
 
 def target_month(spark, data_dir) -> DataFrame:
-    return progress.target_month(build_progress(spark, data_dir), DEFAULT_LOAD_MONTH)
+    t = _t(spark, data_dir)
+    inp = in_month(MonthlyInputs(t.report_lines, t.centers, t.level_ladder, t.name_fixes), DEFAULT_LOAD_MONTH)
+    return progress.target_month(progress.build_progress(inp.lines, inp.centers, inp.ladder), DEFAULT_LOAD_MONTH)
 
 
 def sorted_outputs(spark, data_dir) -> DataFrame:
@@ -372,7 +376,6 @@ def student_profile_history(spark, data_dir) -> DataFrame:
 
 
 def monthly_load(spark, data_dir) -> DataFrame:
-    from rostermill.plans.monthly import MonthlyInputs, monthly_load as run
     t = _t(spark, data_dir)
     inp = MonthlyInputs(t.report_lines, t.centers, t.level_ladder, t.name_fixes, t.student_store, t.progress_store)
-    return run(inp, DEFAULT_LOAD_MONTH)
+    return monthly.monthly_load(inp, DEFAULT_LOAD_MONTH)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermill.functions.text import strip
-from rostermill.sources.csv_files import header_records
+from rostermill.operators.common import bounded_broadcast
+from rostermill.sources.csv_files import header_records, whole_records
 
 # Student load file: display header and stored column, in file order.
 STUDENT_HEADERS = [("First Name", "first_name"), ("Last Name", "last_name"), ("Full Name", "full_name"),
@@ -63,3 +64,24 @@ def require_valid(checked: DataFrame) -> None:
     if bad:
         raise InvalidLoadFile("; ".join(f"{r['batch_file']}: missing {r['missing']}, unknown {r['unknown']}"
                                         for r in bad))
+
+
+def read_load_files(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """Rows of every load file under ``root/batch_file=<name>/``, with ``row_no`` and stored column names.
+
+    Each file's own header tells where its columns are; absent optional ones are null. One file with a
+    missing or an unknown header stops the load.
+    """
+    records = whole_records(spark, root, ["batch_file"])
+    heads = records.where(F.col("rec_no") == 0).select(
+        "batch_file", F.transform("cells", lambda h: strip(h)).alias("header"))
+    require_valid(check_headers(heads, kind))
+    rows = records.where(F.col("rec_no") > 0).join(bounded_broadcast(heads), "batch_file")
+
+    def value(header: str, column: str):
+        names = [header, *(STUDENT_PHONE_ALIASES if column == "tel" else [])]
+        places = [F.nullif(F.array_position("header", F.lit(n)), F.lit(0)) for n in names]
+        return F.get("cells", (F.coalesce(*places) - 1).cast("int")).alias(column)
+
+    columns = STUDENT_HEADERS if kind == "students" else PROGRESS_HEADERS
+    return rows.select("batch_file", F.col("rec_no").alias("row_no"), *[value(h, c) for h, c in columns])

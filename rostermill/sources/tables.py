@@ -19,6 +19,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """A table that loads append to; columns added later are null in older files."""
+    return spark.read.option("mergeSchema", "true").parquet(path)
+
+
 class Tables:
     """Lazy accessor for the tables of one data folder: ``Tables(spark, path).report_lines``."""
 
