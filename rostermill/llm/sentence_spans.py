@@ -1,4 +1,4 @@
-"""Removal of passages that repeat across a corpus, found as equal runs of consecutive sentences."""
+"""Removal of passages that repeat across a corpus, found as equal runs of sentences and parts of them."""
 
 from __future__ import annotations
 
@@ -18,26 +18,54 @@ from rostermill.llm.shared import keyed_documents, saved
 _BREAK = re.compile(r"\s(?<!\s\s)(?:(?<=[.!?]\s)\s*|(?<=\n)\s*|\s*\n\s*|(?<=[^\W\d_A-Z]\s)\s*(?=[^\W\d_a-zß-öø-ÿ]))")
 
 
-def sentences(text: str) -> list[tuple[int, int]]:
-    """First and last place of each sentence; white space between them belongs to none."""
-    out, at = [], 0
-    for gap in _BREAK.finditer(text):
-        if gap.start() > at:
-            out.append((at, gap.start()))
-        at = gap.end()
-    return out + ([(at, len(text))] if text[at:].strip() else [])
+_REACH = 8  # of so many words in a row at least one starts a piece; a power of two
+_NEVER = np.uint64(2**64 - 1)
+
+
+def pieces(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each piece of a text starts, the number of its first word, and the hashes of all words.
+
+    Pieces are sentences, and long sentences are split further: of each ``_REACH`` words in a row the best place
+    for a cut starts a piece. That is a sentence start, else a word after a comma, else the word with the
+    smallest hash. So cuts depend on nearby words alone, and a passage of 50 words holds several whole pieces
+    that are the same wherever it stands, also in mid-sentence. One word said over and over isn't cut apart.
+    """
+    flat = word_hashes(text)
+    n = len(flat)
+    if not n:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), flat
+    letters = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    space = (letters == 32) | ((letters >= 9) & (letters <= 13))  # as the hashes split words
+    places = np.flatnonzero(~space & np.concatenate(([True], space[:-1])))
+    opens = np.zeros(len(letters) + 1, bool)
+    opens[[gap.end() for gap in _BREAK.finditer(text)]] = True
+    opens = opens[places]
+    before = letters[places[1:] - 2]
+    order = (flat >> np.uint64(2)) | np.uint64(2 << 62)
+    order[1:][(before == 44) | (before == 59) | (before == 58)] -= np.uint64(1 << 62)
+    order[1:][flat[1:] == flat[:-1]] = _NEVER
+    order[opens] = 0
+    if n >= _REACH:
+        # A word is the smallest of some window if the largest minimum of the windows around it is its own.
+        low, step = order, 1
+        while step < _REACH:
+            low, step = np.minimum(low[:-step], low[step:]), 2 * step
+        high, step = np.concatenate((np.zeros(_REACH - 1, np.uint64), low, np.zeros(_REACH - 1, np.uint64))), 1
+        while step < _REACH:
+            high, step = np.maximum(high[:-step], high[step:]), 2 * step
+        opens |= (high == order) & (order < _NEVER)
+    opens[0] = True
+    first = np.flatnonzero(opens)
+    return places[first], first, flat
 
 
 def runs(text: str, min_words: int, min_sentences: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First sentence, end and hash of the shortest run from each sentence on that is long enough."""
-    parts = [text[a:b] for a, b in sentences(text)]
-    flat = word_hashes("\n".join(parts))
-    # Bytes split at ASCII white space alone, as the hashes do.
-    sizes = np.array([len(part.encode("utf-8", "surrogatepass").split()) for part in parts], np.int64)
-    ends = np.concatenate(([0], np.cumsum(sizes)))
-    first = np.arange(len(parts))
-    last = np.maximum(np.searchsorted(ends, ends[:-1] + min_words), first + min_sentences)
-    first, last = first[last <= len(parts)], last[last <= len(parts)]
+    """First piece, end and hash of the shortest run from each piece on that is long enough."""
+    _, starts, flat = pieces(text)
+    n, ends = len(starts), np.append(starts, len(flat))
+    at = np.arange(n + 1)
+    last = np.maximum(np.searchsorted(ends, ends + min_words), at + min_sentences)
+    first, last = at[last <= n], last[last <= n]
     # A hash of a run is a polynomial of its words, from sums over the text.
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(flat * powers(BASE, len(flat)))))
     a, b = ends[first], ends[last]
@@ -45,11 +73,11 @@ def runs(text: str, min_words: int, min_sentences: int) -> tuple[np.ndarray, np.
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 16, min_sentences: int = 2) -> DataFrame:
-    """The runs to remove: ``id, text_key, first, last, origin`` (first sentence, end, id of the first holder).
+    """The runs to remove: ``id, text_key, first, last, origin`` (first piece, end, id of the first holder).
 
-    A run is hashed from every sentence on: at least ``min_sentences`` consecutive sentences of ``min_words``
-    words together. Of equal runs the one in the smallest doc_id, and there the earliest, stays. Case of A-Z
-    and white space don't matter. Equal rows count as one document.
+    Runs are hashed from every piece on: at least ``min_sentences`` consecutive pieces
+    (see ``pieces``) of ``min_words`` words together. Of equal runs the one in the smallest doc_id, and there
+    the earliest, stays. Case of A-Z and white space don't matter. Equal rows count as one document.
     """
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -74,7 +102,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 16, min_sentences: int =
 def without_repeated_passages(docs: DataFrame, min_words: int = 16, min_sentences: int = 2) -> DataFrame:
     """The documents that lose sentences: ``doc_id, n_sentences, n_removed, first_doc_ids, text``.
 
-    ``first_doc_ids`` lists the documents that keep the passages; ``text`` is what stays here. Documents
+    ``first_doc_ids`` lists the documents that keep the passages; ``text`` is what stays here. Each
+    piece of a long sentence counts as a sentence. Documents
     that aren't returned stay as they are. Null and empty texts have no sentence.
     """
     removed = repeated_passages(docs, min_words, min_sentences).groupBy("id", "text_key").agg(
@@ -84,14 +113,14 @@ def without_repeated_passages(docs: DataFrame, min_words: int = 16, min_sentence
         for batch in batches:
             rows = []
             for text, spans in zip(batch["text"], batch["runs"], strict=True):
-                parts = sentences(text)
-                gone = np.zeros(len(parts) + 1, np.int64)
+                places, _, _ = pieces(text)
+                gone = np.zeros(len(places) + 1, np.int64)
                 for span in spans:
                     gone[span["first"]] += 1
                     gone[span["last"]] -= 1
                 gone = np.cumsum(gone)[:-1] > 0
-                starts = [0, *(a for a, _ in parts[1:]), len(text)]
-                rows.append((len(parts), int(gone.sum()),
+                starts = [0, *places[1:].tolist(), len(text)]
+                rows.append((len(places), int(gone.sum()),
                              "".join(text[starts[k]:starts[k + 1]] for k in np.flatnonzero(~gone)).strip()))
             n, k, kept = zip(*rows, strict=True) if rows else ((), (), ())
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_sentences": n, "n_removed": k,
