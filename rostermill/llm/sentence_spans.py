@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rostermill.llm.hashing import BASE, INVERSE, mixed, powers, word_hashes
 from rostermill.llm.shared import keyed_documents, saved
+from rostermill.operators.common import bounded_broadcast
 
 # A sentence also starts at a capital after a lower-case word: pasted passages begin in mid-sentence.
 # Only the start of a run of white space is tried, so long runs take linear time.
@@ -60,12 +61,14 @@ def pieces(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def runs(text: str, min_words: int, min_sentences: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First piece, end and hash of the shortest run from each piece on that is long enough."""
+    """First piece, end and hash of the shortest runs that are long enough, from each piece on and up to each."""
     _, starts, flat = pieces(text)
     n, ends = len(starts), np.append(starts, len(flat))
     at = np.arange(n + 1)
     last = np.maximum(np.searchsorted(ends, ends + min_words), at + min_sentences)
-    first, last = at[last <= n], last[last <= n]
+    first = np.minimum(np.searchsorted(ends, ends - min_words, "right") - 1, at - min_sentences)
+    more = (first >= 0) & (last[np.maximum(first, 0)] != at)
+    first, last = np.concatenate((at[last <= n], first[more])), np.concatenate((last[last <= n], at[more]))
     # A hash of a run is a polynomial of its words, from sums over the text.
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(flat * powers(BASE, len(flat)))))
     a, b = ends[first], ends[last]
@@ -75,7 +78,7 @@ def runs(text: str, min_words: int, min_sentences: int) -> tuple[np.ndarray, np.
 def repeated_passages(docs: DataFrame, min_words: int = 16, min_sentences: int = 2) -> DataFrame:
     """The runs to remove: ``id, text_key, first, last, origin`` (first piece, end, id of the first holder).
 
-    Runs are hashed from every piece on: at least ``min_sentences`` consecutive pieces
+    Runs are hashed from every piece on and up to every piece: at least ``min_sentences`` consecutive pieces
     (see ``pieces``) of ``min_words`` words together. Of equal runs the one in the smallest doc_id, and there
     the earliest, stays. Case of A-Z and white space don't matter. Equal rows count as one document.
     """
@@ -94,7 +97,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 16, min_sentences: int =
     spans = saved(keyed_documents(docs).select("id", "text_key", "text").mapInPandas(
         hashed, "id long, text_key long, first int, last int, run long"), "sentence-runs")
     place = F.struct("id", "text_key", "first")
-    repeated = spans.groupBy("run").agg(F.min(place).alias("keep"), F.max(place).alias("end")).where("keep < end")
+    repeated = spans.groupBy("run").agg(F.min(place).alias("keep"), F.count("*").alias("n")).where("n > 1")
     return (spans.join(repeated.select("run", "keep"), "run").where(place > F.col("keep"))
             .select("id", "text_key", "first", "last", F.col("keep.id").alias("origin")))
 
@@ -106,8 +109,10 @@ def without_repeated_passages(docs: DataFrame, min_words: int = 16, min_sentence
     piece of a long sentence counts as a sentence. Documents
     that aren't returned stay as they are. Null and empty texts have no sentence.
     """
-    removed = repeated_passages(docs, min_words, min_sentences).groupBy("id", "text_key").agg(
-        F.collect_set(F.struct("first", "last")).alias("runs"), F.array_sort(F.collect_set("origin")).alias("origins"))
+    removed = saved(repeated_passages(docs, min_words, min_sentences).groupBy("id", "text_key").agg(
+        F.collect_set(F.struct("first", "last")).alias("runs"), F.array_sort(F.collect_set("origin")).alias("origins")), "removed-runs")
+    # Only texts that lose something travel to the runs.
+    changed = keyed_documents(docs).join(bounded_broadcast(removed.select("id", "text_key")), ["id", "text_key"], "left_semi")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -126,5 +131,5 @@ def without_repeated_passages(docs: DataFrame, min_words: int = 16, min_sentence
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_sentences": n, "n_removed": k,
                                 "first_doc_ids": batch["origins"], "text": kept})
 
-    return keyed_documents(docs).join(removed, ["id", "text_key"]).select("doc_id", "text", "runs", "origins").mapInPandas(
+    return changed.join(removed, ["id", "text_key"]).select("doc_id", "text", "runs", "origins").mapInPandas(
         cut, "doc_id long, n_sentences int, n_removed int, first_doc_ids array<long>, text string")
