@@ -2,7 +2,7 @@
 
 A set of n shingles and a partner at threshold t share a shingle among the first n - ceil(t n) + 1 of each, in
 any order common to all; rare shingles come first in it. These shingles make up the matrix. First each
-document is compared with the smallest id under its shingles, which joins nearly all families of copies
+document is compared with the smallest key under its shingles, which joins nearly all families of copies
 into groups. Then a row of the matrix lists only the groups that share a shingle, and only documents of
 different groups whose shared shingles and sizes allow the threshold are opened and compared.
 """
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostermill.llm.components import components
@@ -28,22 +28,28 @@ def _bytes(x: np.ndarray) -> bytes:
     return x.astype("<u8").tobytes()
 
 
+def _row_id() -> Column:
+    """The key of a document: ids may repeat with different texts or be null, so it is made of both."""
+    return F.xxhash64(F.coalesce("doc_id", F.lit(NO_ID)), "text")
+
+
 def profiles(docs: DataFrame, words: int, often: int = 32) -> DataFrame:
-    """Size and a 128-bit digest of every document's set; and, as rows without a row number, shingles that
+    """Key, id, size and a 128-bit digest of every document's set; and, as rows without a row number, shingles that
     ``often`` documents of one batch hold, with their count."""
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingles(text, words) for text in batch["text"]]
-            yield pd.DataFrame({"row_id": batch["row_id"].astype("Int64"), "n": [len(s) for s in sets],
+            yield pd.DataFrame({"row_id": batch["row_id"].astype("Int64"), "id": batch["id"].astype("Int64"), "n": [len(s) for s in sets],
                                 "h1": [int(s.sum().astype(np.int64)) for s in sets],
                                 "h2": [int(mixed(s ^ np.uint64(77)).sum().astype(np.int64)) for s in sets]})
             found, counts = np.unique(np.concatenate(sets or [np.zeros(0, np.uint64)]), return_counts=True)
             top = counts >= often
-            yield pd.DataFrame({"row_id": pd.array([None] * int(top.sum()), "Int64"), "n": counts[top],
+            none = pd.array([None] * int(top.sum()), "Int64")
+            yield pd.DataFrame({"row_id": none, "id": none, "n": counts[top],
                                 "h1": found[top].view(np.int64), "h2": 0})
 
-    return docs.mapInPandas(measure, "row_id long, n long, h1 long, h2 long")
+    return docs.mapInPandas(measure, "row_id long, id long, n long, h1 long, h2 long")
 
 
 def matrix_rows(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
@@ -90,22 +96,17 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInPandas(compare, "a long, b long")
 
 
-def grouped(docs: DataFrame, words: int = WORDS, percent: int = 75, order_limit: int = 200_000) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` of every row.
-
-    Documents link when 100 * shared shingles >= ``percent`` * all shingles of the two; the component is the
-    smallest doc_id that links reach. Texts of fewer words are one shingle. Null and empty texts have none
-    and link with nothing. Equal rows link like other copies; a null doc_id counts as the smallest, and its
-    component is null. ``order_limit`` bounds how many frequent shingles have a place of their own in the
-    common order, which decides the speed alone.
-    """
-    docs = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("row_id"), "text")
+def members(docs: DataFrame, words: int, percent: int, order_limit: int) -> DataFrame:
+    """``row_id, id, n, first`` of every row: its key, its id, the size of its set, and ``id, row_id`` of the
+    document that comes first in its group, null for an empty set."""
+    docs = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text", _row_id().alias("row_id"))
     made = saved(profiles(docs, words), "set-profiles")
     sizes = made.where("row_id is not null")
     frequent = np.array([r["h1"] for r in made.where("row_id is null").groupBy("h1").agg(F.sum("n").alias("n"))
                         .orderBy("n", "h1").select("h1", "n").orderBy(F.desc("n"), "h1").limit(order_limit).collect()][::-1], np.int64).view(np.uint64)
-    # Equal sets are one: its smallest id stands for all.
-    same = sizes.where("n > 0").groupBy("n", "h1", "h2").agg(F.min("row_id").alias("rep"))
+    # Equal sets are one: its smallest key stands for all.
+    same = sizes.where("n > 0").groupBy("n", "h1", "h2").agg(
+        F.min("row_id").alias("rep"), F.min(F.struct("id", "row_id")).alias("first"))
     reps = saved(same.groupBy("rep").agg(F.max("n").alias("n")), "distinct-sets")
 
     # Shingles of one document only can't link anything.
@@ -146,21 +147,40 @@ def grouped(docs: DataFrame, words: int = WORDS, percent: int = 75, order_limit:
             .groupBy("a", "b", "n", "m").agg(F.count("*").alias("c")))
     groups = components(links.unionByName(opened(rest)))
 
-    final = same.join(groups, F.col("rep") == F.col("node"), "left").select(
-        "n", "h1", "h2", F.coalesce("component", "rep").alias("component"))
-    return (sizes.join(final, ["n", "h1", "h2"], "left")
-            .select(F.nullif("row_id", F.lit(NO_ID)).alias("doc_id"), F.col("n").alias("n_shingles"),
-                    F.nullif(F.coalesce("component", "row_id"), F.lit(NO_ID)).alias("component_id")))
+    sets = saved(same.join(groups, F.col("rep") == F.col("node"), "left").select(
+        "n", "h1", "h2", F.coalesce("component", "rep").alias("group"), F.col("first").alias("own")), "set-groups")
+    leads = saved(sets.groupBy("group").agg(F.min("own").alias("first"), F.count("*").alias("size")).where("size > 1"), "group-leads")
+    final = sets.join(bounded_broadcast(leads), "group", "left").select("n", "h1", "h2", F.coalesce("first", "own").alias("first"))
+    return sizes.join(final, ["n", "h1", "h2"], "left").select("row_id", "id", "n", "first")
+
+
+def grouped(docs: DataFrame, words: int = WORDS, percent: int = 75, order_limit: int = 200_000) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` of every row.
+
+    Documents link when 100 * shared shingles >= ``percent`` * all shingles of the two; the component is the
+    smallest doc_id that links reach. Texts of fewer words are one shingle. Null and empty texts have none
+    and link with nothing. Rows are told apart by id and text; a null doc_id counts as the smallest, and its
+    component is null. ``order_limit`` bounds how many frequent shingles have a place of their own in the
+    common order, which decides the speed alone.
+    """
+    return members(docs, words, percent, order_limit).select(
+        F.nullif("id", F.lit(NO_ID)).alias("doc_id"), F.col("n").alias("n_shingles"),
+        F.nullif(F.coalesce("first.id", "id"), F.lit(NO_ID)).alias("component_id"))
 
 
-def one_of_each_group(docs: DataFrame, words: int = WORDS, percent: int = 75) -> DataFrame:
-    """The documents whose doc_id is the smallest of its group; all columns as they were.
+def one_of_each_group(docs: DataFrame, words: int = WORDS, percent: int = 75, order_limit: int = 200_000) -> DataFrame:
+    """One document of each group, with all columns as they were: that with the smallest doc_id.
 
-    Of rows that share that doc_id one stays. Documents without an id stay.
+    A null doc_id counts as the smallest. Different texts under one id are different documents; of equal
+    rows one stays. Null and empty texts link with nothing, so all of them stay.
     """
-    found = saved(grouped(docs, words, percent).where("doc_id is not null"), "near-copies")
-    extra = found.where("component_id is null or doc_id != component_id").select(F.col("doc_id").alias("extra")).distinct()
-    kept = docs.join(extra, docs["doc_id"] == extra["extra"], "left_anti")
-    if found.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return kept
-    return kept.where("doc_id is null").unionByName(kept.where("doc_id is not null").dropDuplicates(["doc_id"]))
+    found = saved(members(docs, words, percent, order_limit).where("n > 0"), "near-copies")
+    keyed = docs.withColumn("document_key", _row_id())
+    extra = found.where("row_id != first.row_id").select(F.col("row_id").alias("document_key")).distinct()
+    kept = keyed.join(extra, "document_key", "left_anti")
+    twice = saved(found.where("row_id = first.row_id").groupBy(F.col("row_id").alias("document_key")).count()
+                  .where("count > 1").select("document_key"), "equal-rows")
+    if not twice.isEmpty():
+        equal = kept.join(twice, "document_key", "left_semi").dropDuplicates(["document_key"])
+        kept = kept.join(twice, "document_key", "left_anti").unionByName(equal)
+    return kept.select(docs.columns)
