@@ -1,15 +1,18 @@
 """Scores of documents by a masked language model: how well both sides of each word predict it.
 
 A small network sees the two words before and the two after a masked one. Its output is a softmax in two
-steps, over 64 classes and over the 64 words of a class, so log-probabilities are exact at little cost.
-Word counts and training cover every document: tasks train on their own part, masking a share of all
+steps, over classes and over the words of a class, so log-probabilities are exact at little cost. The
+vocabulary and the network grow with the corpus: frequent words have a number of their own in the network,
+rarer ones share numbers and have their own part of the probability by their counts. Word counts and training cover every document: tasks train on their own part, masking a share of all
 words, and weighted means of their parameters start the next round.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -17,15 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostermill.llm.hashing import word_hashes
+from rostermill.llm.shared import saved
 
-BUCKETS = 1 << 18
-CLASSES = INNER = 64
-WORDS = CLASSES * INNER  # the most frequent hash buckets have a number of their own, the others share RARE
-RARE = 512
+MIN_DOCS = 3  # words of fewer documents count as unknown
+OFTEN = 500  # words of so many documents have a number of their own
+LEAST_SIDE = 64  # classes, and words in each, of the smallest network
 OFFSETS = (-2, -1, 1, 2)
 DEPTH, HIDDEN = 16, 32
-SHAPES = {"words": (WORDS + 1, DEPTH), "mix": (len(OFFSETS) * DEPTH, HIDDEN), "shift": (HIDDEN,), "classes": (CLASSES, HIDDEN),
-          "class_base": (CLASSES,), "inner": (WORDS, HIDDEN), "inner_base": (WORDS,)}
 PART = 1 << 14  # values in a row that travels between tasks
 
 
@@ -52,47 +53,95 @@ def summed(docs: DataFrame, measure: Callable[[Iterator[pd.DataFrame]], np.ndarr
     return np.concatenate([np.frombuffer(r["data"]) for r in sorted(rows, key=lambda r: r["part"])] or [np.zeros(0)])
 
 
-def numbers(counts: np.ndarray) -> np.ndarray:
-    """The word number of each hash bucket, most frequent first; rare buckets share the last numbers."""
-    out = (WORDS - RARE + np.arange(BUCKETS) % RARE).astype(np.int32)
-    top = np.argsort(-counts, kind="stable")[:WORDS - RARE]
-    out[top] = np.arange(len(top))
-    return out
+class Vocabulary(NamedTuple):
+    """Hashes of all known words in order, then one place for all unknown words.
+
+    ``ids`` are numbers in the network, which has ``side`` classes of ``side`` words; ``share`` is the
+    log-probability of a word among those of its number.
+    """
+
+    words: np.ndarray
+    ids: np.ndarray
+    share: np.ndarray
+    side: int
+
+    def places(self, text: str | None) -> np.ndarray:
+        h = word_hashes(text)
+        at = np.searchsorted(self.words, h)
+        known = at < len(self.words)
+        known[known] = self.words[at[known]] == h[known]
+        return np.where(known, at, len(self.words))
 
 
-def _buckets(text: str | None) -> np.ndarray:
-    return (word_hashes(text) >> np.uint64(64 - 18)).astype(np.int64)
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``word, docs, n`` of every distinct word: its hash, how many documents hold it, and how often it occurs."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 4000):
+                texts = [word_hashes(t) for t in batch["text"][at:at + 4000]]
+                words, n = np.unique(np.concatenate(texts), return_counts=True)
+                held = np.unique(np.concatenate([np.unique(t) for t in texts]), return_counts=True)[1]
+                yield pd.DataFrame({"word": words.view(np.int64), "docs": held, "n": n})
+
+    return docs.select("text").mapInPandas(count, "word long, docs long, n long").groupBy("word").agg(
+        F.sum("docs").alias("docs"), F.sum("n").alias("n"))
+
+
+def vocabulary(docs: DataFrame) -> Vocabulary:
+    """Every word that at least ``MIN_DOCS`` documents hold, the most frequent with numbers of their own."""
+    counts = saved(word_counts(docs), "word-counts")
+    known = counts.where(F.col("docs") >= MIN_DOCS).toArrow()
+    words, held, n = (known.column(k).to_numpy() for k in ("word", "docs", "n"))
+    words = words.view(np.uint64)
+    # An eighth of the numbers is shared, the last one by unknown words.
+    side = max(LEAST_SIDE, math.ceil(math.sqrt((held >= OFTEN).sum() * 8 / 7)))
+    shared = side * side // 8
+    own = side * side - shared
+    order = np.lexsort((words, -n))
+    ids = np.zeros(len(words) + 1, np.int32)
+    rank = np.arange(len(words))
+    ids[order] = np.where(rank < own, rank, own + (rank - own) * (shared - 1) // max(1, len(words) - own))
+    ids[-1] = side * side - 1
+    share = np.zeros(len(ids), np.float32)
+    share[:-1] = np.log(n / np.bincount(ids[:-1], n, side * side)[ids[:-1]])
+    share[-1] = -math.log(max(1, counts.where(F.col("docs") < MIN_DOCS).count()))
+    by_hash = np.argsort(words)
+    return Vocabulary(words[by_hash], np.append(ids[by_hash], ids[-1]), np.append(share[by_hash], share[-1]), side)
 
 
 class Network:
     """The window network; parameters lie in one flat array so that they can be averaged."""
 
-    def __init__(self, flat: np.ndarray | None = None):
-        sizes = np.cumsum([0] + [int(np.prod(s)) for s in SHAPES.values()])
+    def __init__(self, side: int, flat: np.ndarray | None = None):
+        self.side = side
+        shapes = {"words": (side * side + 1, DEPTH), "mix": (len(OFFSETS) * DEPTH, HIDDEN), "shift": (HIDDEN,), "classes": (side, HIDDEN),
+                  "class_base": (side,), "inner": (side * side, HIDDEN), "inner_base": (side * side,)}
+        sizes = np.cumsum([0] + [int(np.prod(s)) for s in shapes.values()])
         if flat is None:
             flat = np.random.default_rng(11).normal(0, 0.1, sizes[-1])
             flat[sizes[3]:] = 0
         self.flat = flat.astype(np.float32)
-        self.p = {name: self.flat[a:b].reshape(shape) for (name, shape), a, b in zip(SHAPES.items(), sizes[:-1], sizes[1:], strict=True)}
+        self.p = {name: self.flat[a:b].reshape(shape) for (name, shape), a, b in zip(shapes.items(), sizes[:-1], sizes[1:], strict=True)}
 
     def forward(self, ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list, np.ndarray]:
         """Context numbers, inputs, hidden values, output errors by class, and the log-probability of each word."""
-        p, n = self.p, len(ids)
+        p, n, side = self.p, len(ids), self.side
         near = at[:, None] + np.array(OFFSETS)
-        around = np.where((near >= 0) & (near < n), ids[np.clip(near, 0, n - 1)], WORDS)
+        around = np.where((near >= 0) & (near < n), ids[np.clip(near, 0, n - 1)], side * side)
         x = p["words"][around].reshape(len(at), -1)
         h = np.tanh(x @ p["mix"] + p["shift"])
         goal = ids[at]
         order = np.argsort(goal, kind="stable")
         around, x, h, goal = around[order], x[order], h[order], goal[order]
-        kind, rows = goal // INNER, np.arange(len(goal))
+        kind, rows = goal // side, np.arange(len(goal))
         outer = _log_softmax(h @ p["classes"].T + p["class_base"])
         logp, inner = outer[rows, kind], []
-        edges = np.searchsorted(kind, np.arange(CLASSES + 1))
+        edges = np.searchsorted(kind, np.arange(side + 1))
         for c in np.flatnonzero(np.diff(edges)):
-            a, b, span = edges[c], edges[c + 1], slice(c * INNER, (c + 1) * INNER)
+            a, b, span = edges[c], edges[c + 1], slice(c * side, (c + 1) * side)
             log = _log_softmax(h[a:b] @ p["inner"][span].T + p["inner_base"][span])
-            logp[a:b] += log[np.arange(b - a), goal[a:b] % INNER]
+            logp[a:b] += log[np.arange(b - a), goal[a:b] % side]
             inner.append((a, b, span, log))
         return around, x, h, [outer, kind, goal, inner], logp
 
@@ -106,7 +155,7 @@ class Network:
         g = {"classes": error.T @ h, "class_base": error.sum(0), "inner": np.zeros_like(p["inner"]), "inner_base": np.zeros_like(p["inner_base"])}
         for a, b, span, log in inner:
             e = np.exp(log)
-            e[np.arange(b - a), goal[a:b] % INNER] -= 1
+            e[np.arange(b - a), goal[a:b] % self.side] -= 1
             back[a:b] += e @ p["inner"][span]
             g["inner"][span], g["inner_base"][span] = e.T @ h[a:b], e.sum(0)
         back *= 1 - h * h
@@ -123,27 +172,20 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
 
 
-def train(docs: DataFrame, mask: float = 0.15, rounds: int = 2, batch_words: int = 2048) -> tuple[np.ndarray, np.ndarray]:
-    """Word numbers and network parameters learnt from every document.
+def train(docs: DataFrame, mask: float = 0.15, rounds: int = 2, batch_words: int = 2048) -> tuple[Vocabulary, np.ndarray]:
+    """The vocabulary and network parameters learnt from every document.
 
     ``mask`` is the share of all words that each round predicts. Documents decide by their text which words
     those are, so a repeated task repeats its result. Without any word the network stays as it began.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> np.ndarray:
-        counts = np.zeros(BUCKETS, np.int64)
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                counts += np.bincount(np.concatenate([_buckets(t) for t in batch["text"][at:at + 500]]), minlength=BUCKETS)
-        return counts
-
-    counts = summed(docs.select("text"), count)
-    number = numbers(counts if len(counts) else np.zeros(BUCKETS))
-    start = Network().flat
+    known = vocabulary(docs)
+    side = known.side
+    start = Network(side).flat
 
     for turn in range(rounds):
         def learn(batches: Iterator[pd.DataFrame], start: np.ndarray = start, turn: int = turn) -> np.ndarray:
-            net, memory, seen = Network(start.copy()), Network(np.zeros_like(start)), 0
+            net, memory, seen = Network(side, start.copy()), Network(side, np.zeros_like(start)), 0
             waiting, places, size = [], [], 0
 
             def step() -> None:
@@ -154,10 +196,10 @@ def train(docs: DataFrame, mask: float = 0.15, rounds: int = 2, batch_words: int
                 seen, waiting, places, size = seen + len(at), [], [], 0
 
             base = 0
-            gap = np.full(max(OFFSETS), WORDS, np.int32)  # between documents
+            gap = np.full(max(OFFSETS), side * side, np.int32)  # between documents
             for batch in batches:
                 for text in batch["text"]:
-                    ids = number[_buckets(text)]
+                    ids = known.ids[known.places(text)]
                     rng = np.random.default_rng([turn, zlib.crc32((text or "").encode("utf-8", "surrogatepass"))])
                     chosen = np.flatnonzero(rng.random(len(ids)) < mask)
                     waiting += [ids, gap]
@@ -174,10 +216,10 @@ def train(docs: DataFrame, mask: float = 0.15, rounds: int = 2, batch_words: int
         total = summed(docs.select("text"), learn)
         if len(total) and total[-1]:
             start = (total[:-1] / total[-1]).astype(np.float32)
-    return number, start
+    return known, start
 
 
-def scored(docs: DataFrame, number: np.ndarray, parameters: np.ndarray, span: int = 8192) -> DataFrame:
+def scored(docs: DataFrame, known: Vocabulary, parameters: np.ndarray, span: int = 8192) -> DataFrame:
     """``doc_id, n_words, log_likelihood, per_word`` of every row, over each word of its whole text.
 
     ``log_likelihood`` is the sum of the words' log-probabilities given both sides. Null and empty texts have
@@ -185,22 +227,24 @@ def scored(docs: DataFrame, number: np.ndarray, parameters: np.ndarray, span: in
     """
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        net = Network(parameters)
-        gap = np.full(max(OFFSETS), WORDS, np.int32)
+        net = Network(known.side, parameters)
+        nothing = known.side * known.side
+        gap = np.full(max(OFFSETS), nothing, np.int32)
         for batch in batches:
-            texts = [number[_buckets(t)] for t in batch["text"]]
-            sizes, sums, at = np.array([len(t) for t in texts]), np.zeros(len(texts)), 0
+            places = [known.places(t) for t in batch["text"]]
+            texts, at = [known.ids[p] for p in places], 0
+            sizes, sums = np.array([len(t) for t in texts]), np.array([known.share[p].sum(dtype=float) for p in places])
             while at < len(texts):  # short texts go through the network together
                 end = at + 1
                 while end < len(texts) and sizes[at:end + 1].sum() <= span:
                     end += 1
                 ids = np.concatenate([x for t in texts[at:end] for x in (t, gap)])
                 owner = np.repeat(np.arange(at, end), sizes[at:end] + len(gap))
-                real = np.flatnonzero(ids < WORDS)
+                real = np.flatnonzero(ids < nothing)
                 for k in range(0, len(real), span):
-                    places = real[k:k + span]
-                    order = np.argsort(ids[places], kind="stable")
-                    sums += np.bincount(owner[places][order], net.forward(ids, places)[-1], len(texts))
+                    part = real[k:k + span]
+                    order = np.argsort(ids[part], kind="stable")
+                    sums += np.bincount(owner[part][order], net.forward(ids, part)[-1], len(texts))
                 at = end
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_words": sizes, "log_likelihood": sums,
                                 "per_word": [s / n if n else None for s, n in zip(sums, sizes, strict=True)]})
