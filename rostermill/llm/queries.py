@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostermill.llm import best_fit, decontamination, embedding_tiles, jaccard_groups, line_dedup, pseudo_likelihood, sentence_spans, token_store, toxicity
+from rostermill.llm import best_fit, decontamination, embedding_tiles, exact_copies, filter_audit, jaccard_groups, line_dedup, pseudo_likelihood, sentence_spans, token_store, toxicity
 from rostermill.llm.shared import held_out, new_folder
 from rostermill.llm.tokens import vocabulary_file
 from rostermill.sources.tables import read_table
@@ -62,3 +62,15 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by a masked model trained on all of them."""
     docs = read_table(spark, data_dir, "documents")
     return pseudo_likelihood.scored(docs, *pseudo_likelihood.train(docs))
+
+
+def identical_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents with identical texts and keep the one with the largest doc_id."""
+    return exact_copies.exact_copies(read_table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order of application."""
+    counts = filter_audit.audit(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return counts.select("part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails",
+                         F.col("lost_good").alias("good_lost"), F.col("lost_toxic").alias("toxic_lost"), "shapley")

@@ -46,3 +46,15 @@ def int_setting(spark: SparkSession, key: str, least: int = 1) -> int:
 def held_out(doc_id: Column, folds: int = 5) -> Column:
     """Whether a document belongs to the fold that no model may learn from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == 0, F.lit(False))
+
+
+def with_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Left join of ``rows`` to the group that ``key`` names; a group may hold any share of all rows.
+
+    ``size`` counts a group's rows. Fewer than 1000 groups can hold over a thousandth of all rows each:
+    those are broadcast, so their rows stay where they are, and only the others' rows are shuffled.
+    """
+    limit = rows.count() / 1000
+    large = F.broadcast(groups.where(F.col(size) > limit))
+    others = rows.join(large, key, "left_anti").join(groups.where(F.col(size) <= limit), key, "left")
+    return rows.join(large, key).unionByName(others)
