@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df.hint("shuffle_merge")
 
 
+def kept_with(df: DataFrame, key, build: Callable[[], DataFrame]) -> DataFrame:
+    """``build()``, or what it gave before for this ``df`` and ``key``. The result is kept with ``df`` and goes with it."""
+    kept = df.__dict__.setdefault("_kept_results", {})
+    if key not in kept:
+        kept[key] = build()
+    return kept[key]
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread an input read as fewer partitions than the cluster has cores (one small file).
 

@@ -27,7 +27,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rostermill.functions.months import report_month
 from rostermill.functions.text import strip, strip_bom
+from rostermill.operators.common import kept_with, materialize
 from rostermill.sources.report_lines import COPY_KEY, FILE_KEY, header_lines
 
 LEVEL = "Cur Wks. Level"
@@ -165,45 +167,29 @@ NAMED = [("subject_raw", SUBJECT), ("last_name", LAST_NAME), ("first_name", FIRS
          ("address", ADDRESS), ("email", EMAIL), ("enrollment_date_raw", DOE), ("level", LEVEL),
          ("worksheet_no", NUMBER), ("notes", NOTES)]
 
-_MEMO: dict = {}
-
-
 def file_layouts(lines: DataFrame, fallback: tuple[int, int] | None = DEFAULT_FALLBACK,
                  drop_unnamed: bool = True) -> DataFrame:
     """``layouts`` plus per-file facts that rows would otherwise recompute one by one.
 
     Adds the positions of the known columns (``p_<name>``, ``p_tel``), the missing required columns
     of each job and the report month of the file name. The result has one row per report file, so
-    it is written once to the checkpoint folder and shared by every branch of a plan.
+    it is written once to the checkpoint folder and shared by every branch of a plan. Its attribute
+    ``widths`` holds the largest numbers of merged candidate columns and of resolved columns in any file.
     """
-    from rostermill.functions.months import report_month
-    from rostermill.session import ensure_checkpoint_dir
-
-    key = (id(lines), fallback, drop_unnamed)
-    hit = _MEMO.get(key)
-    if hit is not None and hit[0] is lines:
-        return hit[1]
-    lay = layouts(lines, fallback, drop_unnamed)
-    extra = [positions_of(name).alias(f"p_{alias}") for alias, name in NAMED]
-    extra.append(phone_choice()["position"].cast("int").alias("p_tel"))
-    extra.append(missing_columns(PROGRESS_REQUIRED).alias("missing_progress"))
-    extra.append(missing_columns(STUDENT_REQUIRED).alias("missing_students"))
-    extra.append(report_month(F.col("file_name")).alias("report_month"))
-    lay = lay.select("*", *extra)
-    ensure_checkpoint_dir(lines.sparkSession, "/tmp/rostermill-checkpoints")
-    from rostermill.operators.common import materialize
-    lay = materialize(lay)
-    sizes = lay.select(F.max(F.array_max(F.transform("cols", lambda c: F.size(c["positions"])))).alias("w"),
-                       F.max(F.size("cols")).alias("n")).first()
-    _WIDEST[id(lay)] = max(int(sizes["w"] or 1), 1)
-    _COLUMNS[id(lay)] = max(int(sizes["n"] or 0), 0)
-    _MEMO[key] = (lines, lay)
-    return lay
-
-
-# Largest number of merged candidate columns in any file, and of resolved columns, per layout table.
-_WIDEST: dict = {}
-_COLUMNS: dict = {}
+    def build() -> DataFrame:
+        lay = layouts(lines, fallback, drop_unnamed)
+        extra = [positions_of(name).alias(f"p_{alias}") for alias, name in NAMED]
+        extra.append(phone_choice()["position"].cast("int").alias("p_tel"))
+        extra.append(missing_columns(PROGRESS_REQUIRED).alias("missing_progress"))
+        extra.append(missing_columns(STUDENT_REQUIRED).alias("missing_students"))
+        extra.append(report_month(F.col("file_name")).alias("report_month"))
+        lay = materialize(lay.select("*", *extra))
+        sizes = lay.select(F.max(F.array_max(F.transform("cols", lambda c: F.size(c["positions"])))).alias("w"),
+                           F.max(F.size("cols")).alias("n")).first()
+        lay.widths = max(int(sizes["w"] or 1), 1), max(int(sizes["n"] or 0), 0)
+        return lay
+
+    return kept_with(lines, ("layouts", fallback, drop_unnamed), build)
 
 
 def first_value(positions: Column, widest: int, cells="cells") -> Column:
@@ -215,14 +201,6 @@ def first_value(positions: Column, widest: int, cells="cells") -> Column:
     return F.coalesce(*[F.get(cells, F.get(positions, i)) for i in range(widest)])
 
 
-def widest_merge(layout: DataFrame) -> int:
-    return _WIDEST.get(id(layout), 8)
-
-
-def widest_header(layout: DataFrame) -> int | None:
-    return _COLUMNS.get(id(layout))
-
-
 def fixed_values(n_columns: int, widest: int, cols="cols", cells="cells") -> Column:
     """Merged value of every resolved column, in order, for layouts of at most ``n_columns`` columns.
 

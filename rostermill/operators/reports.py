@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rostermill.functions import months
 from rostermill.operators import headers as H
-from rostermill.operators.common import bounded_broadcast, materialize
+from rostermill.operators.common import bounded_broadcast, kept_with, materialize
 from rostermill.sources.report_lines import COPY_KEY, FILE_KEY, file_facts, header_line_no, is_xlsx, latest_copies
 
 DEFAULT_NULL_THRESHOLD = 10
@@ -38,21 +38,19 @@ def layouts_with_cutoff(lines: DataFrame, fallback=H.DEFAULT_FALLBACK,
     lay = H.file_layouts(lines, fallback)
     if null_threshold is None:
         return lay.withColumn("cutoff", F.lit(None).cast("int"))
-    key = ("cutoff", id(lines), fallback, null_threshold)
-    hit = H._MEMO.get(key)
-    if hit is not None and hit[0] is lines:
-        return hit[1]
-    raw = lay.where(F.col("is_xlsx")).select(*COPY_KEY, "cols")
-    rows = _data_lines_all_copies(lines).join(bounded_broadcast(raw, LAYOUT_BROADCAST_MAX_FILES), COPY_KEY)
-    n_cols, widest = H.widest_header(lay) or 0, H.widest_merge(lay)
-    slots = [H.first_value(F.get(F.col("cols"), j)["positions"], widest) for j in range(n_cols)]
-    nulls = sum((F.when((F.lit(j) < F.size("cols")) & s.isNull(), 1).otherwise(0) for j, s in enumerate(slots)),
-                F.lit(0))
-    cut = (rows.where(nulls > F.lit(null_threshold)).groupBy(*COPY_KEY)
-           .agg(F.min("row_no").cast("int").alias("cutoff")))
-    out = materialize(lay.join(cut, COPY_KEY, "left"))
-    H._MEMO[key] = (lines, out)
-    return out
+
+    def build() -> DataFrame:
+        raw = lay.where(F.col("is_xlsx")).select(*COPY_KEY, "cols")
+        rows = _data_lines_all_copies(lines).join(bounded_broadcast(raw, LAYOUT_BROADCAST_MAX_FILES), COPY_KEY)
+        widest, n_cols = lay.widths
+        slots = [H.first_value(F.get(F.col("cols"), j)["positions"], widest) for j in range(n_cols)]
+        nulls = sum((F.when((F.lit(j) < F.size("cols")) & s.isNull(), 1).otherwise(0) for j, s in enumerate(slots)),
+                    F.lit(0))
+        cut = (rows.where(nulls > F.lit(null_threshold)).groupBy(*COPY_KEY)
+               .agg(F.min("row_no").cast("int").alias("cutoff")))
+        return materialize(lay.join(cut, COPY_KEY, "left"))
+
+    return kept_with(lines, ("cutoff", fallback, null_threshold), build)
 
 
 def resolved_rows(lines: DataFrame, fallback=H.DEFAULT_FALLBACK, null_threshold: int | None = DEFAULT_NULL_THRESHOLD,
@@ -64,13 +62,12 @@ def resolved_rows(lines: DataFrame, fallback=H.DEFAULT_FALLBACK, null_threshold:
     The per-file layout is broadcast after a size check, so the lines are never shuffled here.
     """
     lay = layouts_with_cutoff(lines, fallback, null_threshold)
-    widest = H.widest_merge(H.file_layouts(lines, fallback))
+    widest, n_cols = H.file_layouts(lines, fallback).widths
     if not keep_ambiguous:
         lay = lay.where(~F.col("ambiguous"))
     rows = _data_lines_all_copies(lines).join(bounded_broadcast(lay, LAYOUT_BROADCAST_MAX_FILES), COPY_KEY, "inner")
     rows = rows.where(F.col("cutoff").isNull() | (F.col("row_no") < F.col("cutoff"))).drop("cutoff")
-    layout = H.file_layouts(lines, fallback)
-    rows = rows.withColumn("values", H.fixed_values(H.widest_header(layout) or 0, widest))
+    rows = rows.withColumn("values", H.fixed_values(n_cols, widest))
     for alias, _ in H.NAMED:
         rows = rows.withColumn(f"v_{alias}", H.first_value(F.col(f"p_{alias}"), widest))
     return rows.withColumn("v_tel", F.get(F.col("cells"), F.col("p_tel")))
@@ -109,6 +106,27 @@ def clean_reports(lines: DataFrame, fallback=H.DEFAULT_FALLBACK,
         *FILE_KEY, "row_no", "header", "value", "report_month")
 
 
+def report_content(lines: DataFrame) -> DataFrame:
+    """Every kept line of every report as ``(folder, file_name, row_no, cells, level_index)``.
+
+    Raw sheets appear as cleaned (resolved header as row 0, merged values, truncated); CSV reports as
+    received. ``level_index`` is the level column found on the header (see ``headers.find_columns``).
+    """
+    lay = layouts_with_cutoff(lines)
+    lay = lay.where(~(F.col("is_xlsx") & F.col("ambiguous")))
+    header = F.when(F.col("is_xlsx"), F.transform("cols", lambda c: c["name"])).otherwise(F.col("header"))
+    lay = lay.select("*", header.alias("out_header"), *H.find_columns_expr(header))
+    small = bounded_broadcast(lay.select(*COPY_KEY, "is_xlsx", "cols", "cutoff", "level_position"), LAYOUT_BROADCAST_MAX_FILES)
+    rows = _data_lines_all_copies(lines).join(small, COPY_KEY)
+    rows = rows.where(F.col("cutoff").isNull() | (F.col("row_no") < F.col("cutoff")))
+    widest, n_cols = H.file_layouts(lines).widths
+    values = F.when(F.col("is_xlsx"), H.fixed_values(n_cols, widest)).otherwise(F.col("cells"))
+    body = rows.select(*FILE_KEY, "row_no", values.alias("cells"), F.col("level_position").alias("level_index"))
+    heads = lay.select(*FILE_KEY, F.lit(0).alias("row_no"), F.col("out_header").alias("cells"),
+                       F.lit(None).cast("int").alias("level_index"))
+    return heads.unionByName(body)
+
+
 UNION_COLUMNS = [
     ("subject_raw", H.SUBJECT), ("last_name", H.LAST_NAME), ("first_name", H.FIRST_NAME),
     ("dob_raw", H.DOB), ("address", H.ADDRESS), ("tel", None), ("email", H.EMAIL),

@@ -13,10 +13,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostermill.functions import months
 from rostermill.operators import loading, progress, students
 from rostermill.operators.common import materialize
 from rostermill.plans import jobs
+from rostermill.sources.report_lines import file_facts, lines_of
 from rostermill.sources.snapshots import snapshot_tables
 from rostermill.sources.tables import read_stored
 
@@ -53,8 +53,9 @@ def loaded_students(inp: MonthlyInputs, month: str) -> DataFrame:
 
 
 def in_month(inp: MonthlyInputs, month: str) -> MonthlyInputs:
-    """The same inputs with the reports of one month only; the month stands in the file name."""
-    return replace(inp, lines=inp.lines.where(months.report_month("file_name") == F.lit(month).cast("date")))
+    """The same inputs with the lines of one month's reports only, found through the index of files."""
+    files = file_facts(inp.lines).where(F.col("report_month") == F.lit(month).cast("date"))
+    return replace(inp, lines=lines_of(inp.lines, files))
 
 
 def monthly_load(inp: MonthlyInputs, month: str) -> DataFrame:

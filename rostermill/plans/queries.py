@@ -349,6 +349,11 @@ def rewrite_changed_reports(spark, data_dir) -> DataFrame:
     return corrections.rewrite_changed_reports(t.corrections, t.report_lines)
 
 
+def correction_rewrite_preview(spark, data_dir) -> DataFrame:
+    t = _t(spark, data_dir)
+    return corrections.rewritten_reports(t.corrections, t.report_lines)
+
+
 # ---- arrivals, households, history -----------------------------------------------------------
 
 def report_coverage(spark, data_dir) -> DataFrame:

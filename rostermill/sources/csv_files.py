@@ -4,7 +4,7 @@ Reports have a different header in each file, so a multi-file read with ``header
 one file's names to the others. Instead every file is read without a header into a wide string
 schema; each record is numbered within its file (``multiLine`` files are never split, so
 ``monotonically_increasing_id`` is consecutive inside a file and a grouped ``min`` gives the offset),
-and the file's own first record becomes its header. Files that fill the whole width are rejected.
+and the file's own first record becomes its header. Files with more columns are read again with more.
 
 Writers keep white space, double embedded quotes and quote fields holding commas, quotes or line
 breaks, so values round-trip exactly; null is an unquoted empty field, empty text is ``""``.
@@ -55,32 +55,47 @@ def write_line_files(lines: DataFrame, out_dir: str, file_cols: list[str], order
     w.text(out_dir)
 
 
+# A record whose number of fields differs from the schema's is also given whole, in this column.
+RECORD = "__record"
+
+
 def _wide_schema(width: int, file_cols: list[str]) -> StructType:
-    return StructType([StructField(f"c{i}", StringType()) for i in range(width)]
+    return StructType([StructField(f"c{i}", StringType()) for i in range(width)] + [StructField(RECORD, StringType())]
                       + [StructField(c, StringType()) for c in file_cols])
 
 
-def numbered_records(spark: SparkSession, root: str, file_cols: list[str], width: int = DEFAULT_WIDTH) -> DataFrame:
+def field_count(record: Column) -> Column:
+    """Fields in the text of a record: one more than its commas outside quotes."""
+    bare = F.regexp_replace(record, '"[^"]*+"', "")
+    return F.char_length(bare) - F.char_length(F.replace(bare, F.lit(","), F.lit(""))) + 1
+
+
+def numbered_records(spark: SparkSession, root: str | list[str], file_cols: list[str], width: int = DEFAULT_WIDTH,
+                     base: str | None = None) -> DataFrame:
     """Every record of every file under ``root`` as ``(file_cols..., rec_no, cells)``, 0-based per file.
 
-    ``file_cols`` are partition directories (``col=value``) and are read as text, never inferred.
+    ``file_cols`` are partition directories (``col=value``) and are read as text, never inferred; ``base`` is the
+    folder they start in when ``root`` lists some of them. ``cells`` has as many entries as the file's longest record
+    has fields, empty ones included; ``__full`` marks files with more than ``width``.
     """
-    raw = (spark.read.schema(_wide_schema(width, file_cols)).options(**READ_OPTIONS).csv(root)
-           .withColumn("__mid", F.monotonically_increasing_id()))
+    reader = spark.read.schema(_wide_schema(width, file_cols)).options(**READ_OPTIONS).option("columnNameOfCorruptRecord", RECORD)
+    raw = (reader.option("basePath", base) if base else reader).csv(root).withColumn("__mid", F.monotonically_increasing_id())
     cells = F.array(*[F.col(f"c{i}") for i in range(width)])
     last = F.array_max(F.transform(cells, lambda v, i: F.when(v.isNotNull(), i)))
-    rec = raw.select(*file_cols, "__mid", cells.alias("cells"), last.alias("__last"))
-    per_file = rec.groupBy(*file_cols).agg(F.min("__mid").alias("__first"), F.max("__last").alias("__width"))
+    # A stray quote can hide commas, but no field with a value.
+    fields = F.greatest(F.coalesce(field_count(F.col(RECORD)), F.lit(width)), last + 1)
+    rec = raw.select(*file_cols, "__mid", cells.alias("cells"), fields.alias("__fields"))
+    per_file = rec.groupBy(*file_cols).agg(F.min("__mid").alias("__first"), F.max("__fields").alias("__width"))
     rec = rec.join(per_file, file_cols)
     return rec.select(*file_cols, (F.col("__mid") - F.col("__first")).cast("int").alias("rec_no"),
-                      F.slice("cells", 1, F.coalesce(F.col("__width") + 1, F.lit(0))).alias("cells"),
-                      (F.col("__width") >= width - 1).alias("__full"))
+                      F.slice("cells", F.lit(1), F.col("__width")).alias("cells"), (F.col("__width") > width).alias("__full"))
 
 
-def whole_records(spark: SparkSession, root: str, file_cols: list[str], width: int = DEFAULT_WIDTH) -> DataFrame:
+def whole_records(spark: SparkSession, root: str | list[str], file_cols: list[str], width: int = DEFAULT_WIDTH,
+                  base: str | None = None) -> DataFrame:
     """``numbered_records`` read with as many columns as the widest file needs, at least ``width``."""
     while True:
-        rec = numbered_records(spark, root, file_cols, width)
+        rec = numbered_records(spark, root, file_cols, width, base)
         if rec.where("__full").isEmpty():
             return rec
         width *= 2

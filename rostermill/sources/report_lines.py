@@ -15,11 +15,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rostermill.functions import months
+from rostermill.operators.common import bounded_broadcast, kept_with, materialize
+
 FILE_KEY = ["folder", "file_name"]
 COPY_KEY = ["folder", "file_name", "landed_at"]
 
 XLSX_HEADER_LINE = 4
 CSV_HEADER_LINE = 0
+# File names that a filter on the scan lists, at most.
+PUSHED_NAMES = 1000
 
 
 def is_xlsx(file_name="file_name") -> Column:
@@ -57,29 +62,32 @@ def header_lines(lines: DataFrame) -> DataFrame:
             .select(*COPY_KEY, is_xlsx().alias("is_xlsx"), F.col("cells").alias("header")))
 
 
-_FACTS: dict = {}
-
-
 def file_facts(lines: DataFrame) -> DataFrame:
-    """One row per (folder, file_name): first and last landing, number of copies, month facts.
+    """The index of report files: one row per (folder, file_name) with its first and last landing, number of
+    copies and month facts.
 
     The per-file table is written once to the checkpoint folder before any month is derived, so the
     month expressions run once per file; otherwise the optimizer may push them below the per-file
     aggregate and evaluate them once per line.
     """
-    from rostermill.functions import months
-    from rostermill.session import ensure_checkpoint_dir
-
-    hit = _FACTS.get(id(lines))
-    if hit is not None and hit[0] is lines:
-        return hit[1]
-    ensure_checkpoint_dir(lines.sparkSession, "/tmp/rostermill-checkpoints")
-    from rostermill.operators.common import materialize
-    files = materialize(lines.groupBy(*FILE_KEY).agg(F.min("landed_at").alias("first_landed"),
-                                                     F.max("landed_at").alias("last_landed"),
-                                                     F.count_distinct("landed_at").alias("copies")))
-    m, y, stamp = months.stamp_parts(F.col("file_name"))
-    facts = files.select("*", m.cast("int").alias("month_no"), y.cast("int").alias("year"),
-                         stamp.alias("stamp_month"), months.report_month(F.col("file_name")).alias("report_month"))
-    _FACTS[id(lines)] = (lines, facts)
-    return facts
+    def build() -> DataFrame:
+        files = materialize(lines.groupBy(*FILE_KEY).agg(F.min("landed_at").alias("first_landed"),
+                                                         F.max("landed_at").alias("last_landed"),
+                                                         F.count_distinct("landed_at").alias("copies")))
+        m, y, stamp = months.stamp_parts(F.col("file_name"))
+        return files.select("*", m.cast("int").alias("month_no"), y.cast("int").alias("year"),
+                            stamp.alias("stamp_month"), months.report_month(F.col("file_name")).alias("report_month"))
+
+    return kept_with(lines, "file_facts", build)
+
+
+def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """All lines of the given ``files`` (folder, file_name), written once, so that later steps read no other file.
+
+    The names of up to ``PUSHED_NAMES`` files also go to the scan, which then skips what holds none of them.
+    """
+    wanted = materialize(files.select(*FILE_KEY).distinct())
+    names = [r[0] for r in wanted.select("file_name").distinct().limit(PUSHED_NAMES + 1).collect()]
+    if len(names) <= PUSHED_NAMES:
+        lines = lines.where(F.col("file_name").isin(names))
+    return materialize(lines.join(bounded_broadcast(wanted), FILE_KEY, "left_semi"))

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from rostermill.operators.arrivals import late_reports
 from rostermill.operators.households import household_groups
 from rostermill.operators.loading import typed_progress_batch
-from rostermill.sources.csv_files import header_records
+from rostermill.sources.csv_files import header_records, scan_reports
 
 
 def test_a_long_chain_is_one_household(spark):
@@ -22,6 +23,17 @@ def test_wide_headers_are_read_whole(spark, scratch_dir):
     assert header_records(spark, f"{scratch_dir}/wide", ["batch_file"]).first()["header"] == names
 
 
+def test_columns_without_any_value_are_read(spark, scratch_dir):
+    folder = f"{scratch_dir}/csv/folder=A/file_name=r.csv"
+    os.makedirs(folder)
+    with open(f"{folder}/f.csv", "w", encoding="utf-8") as f:
+        f.write('h1,"h, 2",\n"a ""b"", c\nd",,\n,,\n1,2,3,4\n')
+    out = scan_reports(spark, f"{scratch_dir}/csv").orderBy("row_no", "position").collect()
+    assert [(r.row_no, r.position, r.header, r.value) for r in out] == [
+        (n, k, [*["h1", "h, 2"], None, None][k], value) for n, row in enumerate([['a "b", c\nd', None, None, None], [None] * 4, list("1234")], 1)
+        for k, value in enumerate(row)]
+
+
 def test_lateness_counts_from_midnight_utc(spark):
     landed = dt.datetime(2025, 9, 1, 2, tzinfo=dt.timezone.utc)
     rows = [("A", "R A JUNE 070125.xlsx", 0, ["x"], landed)]
