@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rostermill.operators.common import split_lag
+from rostermill.operators.common import bounded_broadcast, materialize, split_lag
 
 SERIES = ["full_name", "subject", "center"]
 DROP_COLUMNS = ["full_name", "email", "subject", "center", "progress_date", "lvs", "prev_lvs"]
@@ -67,6 +67,46 @@ def current_levels(progress: DataFrame) -> DataFrame:
                     F.col("r.progress_date").alias("progress_date"))
 
 
+def expected_gains(steps: DataFrame, months: float = 24.0) -> DataFrame:
+    """``subject, prev_lvs, rate, usual``: ranks gained a month from each rank, learnt from ``steps`` between observations.
+
+    A rank seen over few months is drawn towards the ``usual`` rate of all steps, as if it had ``months`` more at that rate.
+    """
+    gain, time = F.col("lvs") - F.col("prev_lvs"), F.col("gap")
+    steps = steps.where("lvs is not null and prev_lvs is not null")
+    usual = steps.agg(F.coalesce(F.try_divide(F.sum(gain), F.sum(time)), F.lit(0.0)).alias("usual"))
+    sums = steps.groupBy("subject", "prev_lvs").agg(F.sum(gain).alias("gain"), F.sum(time).alias("time"))
+    # One row even without any step, so that forecasts always have the usual rate.
+    return usual.join(sums, F.lit(True), "left").select(
+        "subject", "prev_lvs", "usual", ((F.col("gain") + months * F.col("usual")) / (F.col("time") + months)).alias("rate"))
+
+
+def next_level_forecast(progress: DataFrame, cutoff: str = "2025-01-01") -> DataFrame:
+    """Expected rank of each current series in the month after the table's last, and the same for past rows as a backtest.
+
+    The model learns from rows dated before ``cutoff`` only. Rows from then on that have an earlier one in their series
+    are forecast from that earlier row alone; rows of the coming month have no ``lvs`` yet. A series whose last rank is
+    unknown is expected at rank 0 plus the usual gain.
+    """
+    cutoff = F.lit(cutoff).cast("date")
+    rows = progress.select("full_name", "email", "subject", "center", "progress_date", "lvs")
+    seen = split_lag(rows, SERIES, _order(), F.struct("lvs", "progress_date"), "prev").where("prev is not null")
+    last = F.max_by(F.struct("email", "lvs", "progress_date"), F.struct("progress_date", "email")).alias("r")
+    latest = rows.agg(F.max("progress_date").alias("latest"))
+    coming = rows.groupBy(*SERIES).agg(last).join(F.broadcast(latest), F.col("r.progress_date") == F.col("latest")).select(
+        "full_name", "r.email", "subject", "center", F.add_months("latest", 1).alias("progress_date"), F.lit(None).cast("long").alias("lvs"),
+        F.struct("r.lvs", "r.progress_date").alias("prev"))
+    steps = [df.select("full_name", "email", "subject", "center", "progress_date", F.col("prev.lvs").alias("prev_lvs"), "lvs",
+                       (month_index("progress_date") - month_index("prev.progress_date")).alias("gap")) for df in (seen, coming)]
+    rates = materialize(expected_gains(steps[0].where(F.col("progress_date") < cutoff)))
+    usual = rates.first()["usual"]
+    asked = steps[0].where(F.col("progress_date") >= cutoff).unionByName(steps[1])
+    known = bounded_broadcast(rates.where("prev_lvs is not null").select(F.col("subject").alias("s"), F.col("prev_lvs").alias("l"), "rate"))
+    asked = asked.join(known, F.col("subject").eqNullSafe(F.col("s")) & (F.col("prev_lvs") == F.col("l")), "left")
+    forecast = F.coalesce("prev_lvs", F.lit(0)) + F.coalesce("rate", F.lit(usual)) * F.col("gap")
+    return asked.select("full_name", "email", "subject", "center", "progress_date", "prev_lvs", "lvs", forecast.cast("double").alias("forecast"))
+
+
 def stalled_students(progress: DataFrame, k: int = 6) -> DataFrame:
     """Series of at least ``k`` rows whose last ``k`` rows share one rank."""
     w = Window.partitionBy(*SERIES).orderBy(F.col("progress_date").desc(), F.col("email").desc_nulls_last())

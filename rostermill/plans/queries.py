@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rostermill.operators import activity, arrivals, corrections, headers, households, ladder, loading, patches, \
-    progress, reports, students, trends
+    progress, reports, stored_progress, students, trends
 from rostermill.plans import monthly
 from rostermill.plans.monthly import MonthlyInputs, in_month
 from rostermill.sources.tables import Tables
@@ -186,6 +186,10 @@ def center_progress_rates(spark, data_dir) -> DataFrame:
     return trends.center_progress_rates(_t(spark, data_dir).progress_store)
 
 
+def next_level_forecast(spark, data_dir) -> DataFrame:
+    return trends.next_level_forecast(_t(spark, data_dir).progress_store)
+
+
 def months_per_level(spark, data_dir) -> DataFrame:
     return trends.months_per_level(_t(spark, data_dir).progress_store)
 
@@ -214,6 +218,10 @@ def dropped_students(spark, data_dir) -> DataFrame:
     return activity.dropped_students(_t(spark, data_dir).progress_store)
 
 
+def retention_curve(spark, data_dir) -> DataFrame:
+    return activity.retention_curve(_t(spark, data_dir).progress_store)
+
+
 def new_students_by_month(spark, data_dir) -> DataFrame:
     return activity.new_students_by_month(_t(spark, data_dir).progress_store)
 
@@ -354,6 +362,16 @@ def correction_rewrite_preview(spark, data_dir) -> DataFrame:
     return corrections.rewritten_reports(t.corrections, t.report_lines)
 
 
+def publish_corrections(spark, data_dir) -> DataFrame:
+    t = _t(spark, data_dir)
+    return stored_progress.publish_corrections(t.corrections, t.report_lines, t.centers, t.level_ladder, t.name_fixes, t.progress_store)
+
+
+def reconcile_progress(spark, data_dir) -> DataFrame:
+    t = _t(spark, data_dir)
+    return stored_progress.reconcile_progress(t.report_lines, t.centers, t.level_ladder, t.name_fixes, t.progress_store)
+
+
 # ---- arrivals, households, history -----------------------------------------------------------
 
 def report_coverage(spark, data_dir) -> DataFrame:

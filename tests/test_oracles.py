@@ -21,6 +21,7 @@ CASES = [
     ("enrollment_spells", Q.enrollment_spells, activity.ENROLLMENT_SPELLS_SQL),
     ("dropped_students", Q.dropped_students, activity.DROPPED_STUDENTS_SQL),
     ("new_students_by_month", Q.new_students_by_month, activity.NEW_STUDENTS_BY_MONTH_SQL),
+    ("retention_curve", Q.retention_curve, activity.RETENTION_CURVE_SQL),
     ("email_case_conflicts", Q.email_case_conflicts, activity.EMAIL_CASE_CONFLICTS_SQL),
     ("orphan_progress_rows", Q.orphan_progress_rows, activity.ORPHAN_PROGRESS_ROWS_SQL),
     ("dedup_by_key", Q.dedup_by_key, loading.DEDUP_BY_KEY_SQL),
