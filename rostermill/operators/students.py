@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from rostermill.functions import names
 from rostermill.functions.dates import date_status
+from rostermill.functions.months import report_month
 from rostermill.functions.text import blank_to_null, strip
 from rostermill.operators import headers as H
 from rostermill.operators import ladder as LD
 from rostermill.operators.progress import with_center
 from rostermill.operators.reports import resolved_rows, union_rows
-from rostermill.sources.report_lines import FILE_KEY
+from rostermill.sources.report_lines import COPY_KEY, FILE_KEY
 
 STUDENT_COLUMNS = ["first_name", "last_name", "full_name", "dob_raw", "address", "tel", "source", "email",
                    "enrollment_date_raw", "center"]
@@ -139,15 +140,35 @@ def unparsed_dates(lines: DataFrame) -> DataFrame:
                                             F.count_distinct("raw").alias("distinct_texts"))
 
 
+def progress_reason() -> Column:
+    """Why the progress build skips a file, from its layout; null if it doesn't."""
+    return (F.when(F.col("ambiguous"), F.lit("ambiguous_header"))
+            .when(F.size("missing_progress") > 0, F.lit("missing_columns"))
+            .when(F.col("report_month").isNull(), F.lit("bad_name")))
+
+
+def rejected_landings(lines: DataFrame) -> DataFrame:
+    """``folder, file_name, landed_at, reason`` of each landing that the progress build would skip as the file's only copy.
+
+    A landing without a header line lacks every column.
+    """
+    # With the time in its folder's name each landing is a file of its own, which no later copy replaces.
+    alone = F.concat_ws("\n", "folder", F.unix_micros("landed_at"))
+    lay = H.layouts(lines.withColumn("folder", alone)).select(
+        F.col("folder").alias("alone"), "file_name", "ambiguous", H.missing_columns(H.PROGRESS_REQUIRED).alias("missing_progress"),
+        report_month("file_name").alias("report_month"), F.lit(True).alias("has_header"))
+    landings = lines.select(*COPY_KEY).distinct().withColumn("alone", alone)
+    reason = F.when(F.col("has_header").isNull(), F.lit("missing_columns")).otherwise(progress_reason())
+    return (landings.join(lay, ["alone", "file_name"], "left").withColumn("reason", reason)
+            .where("reason is not null").select(*COPY_KEY, "reason"))
+
+
 def rejects_report(lines: DataFrame, fallback=H.DEFAULT_FALLBACK) -> DataFrame:
     """Every report file the progress or student build skips, with the first reason that holds."""
     lay = H.file_layouts(lines, fallback)
-    prog_reason = (F.when(F.col("ambiguous"), F.lit("ambiguous_header"))
-                   .when(F.size("missing_progress") > 0, F.lit("missing_columns"))
-                   .when(F.col("report_month").isNull(), F.lit("bad_name")))
     stud_reason = (F.when(F.col("ambiguous") & F.col("is_xlsx"), F.lit("ambiguous_header"))
                    .when(F.size("missing_students") > 0, F.lit("missing_columns")))
-    jobs = F.array(F.struct(F.lit("progress").alias("job"), prog_reason.alias("reason")),
+    jobs = F.array(F.struct(F.lit("progress").alias("job"), progress_reason().alias("reason")),
                    F.struct(F.lit("students").alias("job"), stud_reason.alias("reason")))
     return lay.select(*FILE_KEY, F.inline(jobs)).where(F.col("reason").isNotNull())
 
