@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostermill.llm.shared import saved
+from rostermill.llm.shared import NO_ID, saved
 from rostermill.llm.tokens import piece_bytes, tokenizer
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -31,13 +31,14 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int = 0)
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder, end = tokenizer(vocabulary), end_id.to_bytes(4, "little")
         for batch in batches:
-            rows = [(None if pd.isna(doc_id) else int(doc_id), k, start, len(ids) // 4, zlib.crc32(ids))
+            rows = [(doc_id, k, start, len(ids) // 4, zlib.crc32(ids))
                     for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"], strict=True)
                     for k, (start, ids) in enumerate(piece_bytes(coder.encode(text) + end, capacity))]
-            frame = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            yield frame.astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECES)
+    # Beside a null, pandas would round large ids.
+    pieces = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text").mapInPandas(cut, PIECES)
+    return pieces.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def plan_rounds(counts: dict[int, int], capacity: int) -> np.ndarray:
@@ -114,4 +115,5 @@ def pack(pieces: DataFrame, capacity: int, order: list[str]) -> DataFrame:
 
 def packed_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048) -> DataFrame:
     """Pieces of whole documents with the sequence and the offset that hold each."""
-    return pack(cut_pieces(docs, vocabulary, capacity), capacity, ["doc_id", "piece", "ids_crc32"])
+    # Sorting looks at its input twice; the texts are encoded once.
+    return pack(saved(cut_pieces(docs, vocabulary, capacity), "token-pieces"), capacity, ["doc_id", "piece", "ids_crc32"])
