@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rostermill.llm.shared import NO_ID
 from rostermill.llm.tokens import tokenizer
 
 MAGIC = b"IDS8b001"
@@ -35,6 +36,15 @@ MANIFEST = "file string, documents long, tokens long"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
+def runs(fits: np.ndarray, count: int) -> np.ndarray:
+    """Where ``count`` true values in a row begin, for each row, by doubling the length looked at."""
+    seen = 1
+    while seen < count:
+        step = min(seen, count - seen)
+        fits, seen = fits[:, :-step] & fits[:, step:], seen + step
+    return fits
+
+
 def pack_blocks(ids: np.ndarray) -> tuple[bytes, np.ndarray]:
     """Encode ids, in blocks of 1024, and return the bytes and a row (ids, words, escapes) a block."""
     ids = ids.astype(np.uint64)
@@ -48,13 +58,10 @@ def pack_blocks(ids: np.ndarray) -> tuple[bytes, np.ndarray]:
     grid[large] = 0
     # For every position, the first layout whose next ids all fit.
     pick = np.full((n, BLOCK), len(LAYOUTS) - 1, np.int8)
-    at = np.arange(BLOCK + 60, dtype=np.int16)
     need = np.frexp(grid.astype(float))[1].astype(np.uint8)  # bits of each id
     for k in range(len(LAYOUTS) - 2, -1, -1):
         count, bits = LAYOUTS[k]
-        wide = np.where(need > bits, at, np.int16(BLOCK + 60))
-        following = np.minimum.accumulate(wide[:, ::-1], axis=1)[:, ::-1]
-        pick[(following - at)[:, :BLOCK] >= count] = k
+        np.copyto(pick, k, where=runs(need <= bits, count)[:, :BLOCK])
     # All blocks step from word to word together.
     counts = np.array([c for c, _ in LAYOUTS])
     rows, place, word_row, word_at = np.arange(n), np.zeros(n, np.int64), [], []
@@ -112,7 +119,7 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
-def write_file(path: str, documents: Iterator[tuple[int | None, np.ndarray]]) -> tuple[int, int]:
+def write_file(path: str, documents: Iterator[tuple[int, np.ndarray]]) -> tuple[int, int]:
     """Write one file, under another name until it is whole. Returns its documents and ids."""
     system, final = _open(path)
     context = TaskContext.get()
@@ -130,7 +137,7 @@ def write_file(path: str, documents: Iterator[tuple[int | None, np.ndarray]]) ->
             waiting, size = [ids[whole:]], len(ids) - whole
 
         for doc_id, ids in documents:
-            table.append((doc_id or 0, len(ids), doc_id is None))
+            table.append((doc_id, len(ids), doc_id == NO_ID))
             waiting.append(ids)
             size += len(ids)
             if size >= GROUP * BLOCK:
@@ -145,8 +152,8 @@ def write_file(path: str, documents: Iterator[tuple[int | None, np.ndarray]]) ->
     return len(table), sum(row[1] for row in table)
 
 
-def read_file(path: str) -> Iterator[tuple[int | None, np.ndarray]]:
-    """The documents of one file in order, decoding some blocks at a time."""
+def read_file(path: str) -> Iterator[tuple[int, np.ndarray]]:
+    """Id (``NO_ID`` for a null one) and token ids of the documents of one file in order, decoding some blocks at a time."""
     system, name = _open(path)
     with system.open_input_file(name) as file:
         end = file.size()
@@ -167,7 +174,7 @@ def read_file(path: str) -> Iterator[tuple[int | None, np.ndarray]]:
                 have.append(unpack_blocks(file.read_at(length, offset), rows))
                 total, block, offset = total + len(have[-1]), block + GROUP, offset + length
             ids = have[0] if len(have) == 1 else np.concatenate(have or [np.zeros(0, np.uint64)])
-            yield None if missing else doc_id, ids[:size]
+            yield NO_ID if missing else doc_id, ids[:size]
             have, total = [ids[size:]], total - size
 
 
@@ -179,7 +186,8 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end_id: int
     tokens) for each file, in order.
     """
     spark = docs.sparkSession
-    ordered = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("tie", F.xxhash64("text"))
+    # Beside a null, pandas would round large ids.
+    ordered = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("tie", F.xxhash64("text"))
     ordered = ordered.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").select("doc_id", "text")
     fs_base = folder if "://" in folder else f"file://{folder}"
     system, name = _open(fs_base)
@@ -188,7 +196,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end_id: int
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder, end = tokenizer(vocabulary), struct.pack("<I", end_id)
         path = f"{fs_base}/part-{TaskContext.get().partitionId():08d}.ids"
-        documents = ((None if pd.isna(i) else int(i), np.frombuffer(coder.encode(text) + end, "<u4"))
+        documents = ((i, np.frombuffer(coder.encode(text) + end, "<u4"))
                      for batch in batches for i, text in zip(batch["doc_id"].tolist(), batch["text"], strict=True))
         n_docs, n_tokens = write_file(path, documents)
         yield pd.DataFrame({"file": [path], "documents": [n_docs], "tokens": [n_tokens]})
@@ -215,16 +223,13 @@ def read_token_files(files: DataFrame) -> DataFrame:
                     out.append((doc_id, start, len(ids), zlib.crc32(ids.astype("<u4").tobytes())))
                     start += len(ids)
                     if len(out) == 10_000:
-                        yield _frame(out)
+                        yield pd.DataFrame(out, columns=columns)
                         out = []
-                yield _frame(out)
-
-    return placed.repartitionByRange(max(1, len(rows)), "file").mapInPandas(read, DOCUMENTS)
-
+                yield pd.DataFrame(out, columns=columns)
 
-def _frame(rows: list[tuple]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=["doc_id", "start", "n_tokens", "ids_crc32"])
-    return frame.astype({"doc_id": "Int64"})
+    columns = ["doc_id", "start", "n_tokens", "ids_crc32"]
+    documents = placed.repartitionByRange(max(1, len(rows)), "file").mapInPandas(read, DOCUMENTS)
+    return documents.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def encoded_documents(docs: DataFrame, vocabulary: str, folder: str) -> DataFrame:
