@@ -94,11 +94,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 16, min_sentences: int =
                 yield pd.DataFrame({"id": part["id"].to_numpy()[size], "text_key": part["text_key"].to_numpy()[size],
                                     "first": first, "last": last, "run": h.view(np.int64)})
 
-    spans = saved(keyed_documents(docs).select("id", "text_key", "text").mapInPandas(
-        hashed, "id long, text_key long, first int, last int, run long"), "sentence-runs")
-    place = F.struct("id", "text_key", "first")
-    repeated = spans.groupBy("run").agg(F.min(place).alias("keep"), F.count("*").alias("n")).where("n > 1")
-    return (spans.join(repeated.select("run", "keep"), "run").where(place > F.col("keep"))
+    every = keyed_documents(docs).select("id", "text_key", "text").mapInPandas(hashed, "id long, text_key long, first int, last int, run long")
+    # Most runs occur once. Their hashes alone show that, so the texts are hashed twice and only repeated runs are kept.
+    again = saved(every.groupBy("run").count().where("count > 1").select("run"), "repeated-runs")
+    spans, place = saved(every.join(again, "run"), "sentence-runs"), F.struct("id", "text_key", "first")
+    return (spans.join(spans.groupBy("run").agg(F.min(place).alias("keep")), "run").where(place > F.col("keep"))
             .select("id", "text_key", "first", "last", F.col("keep.id").alias("origin")))
 
 
