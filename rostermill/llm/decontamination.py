@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rostermill.llm.shared import NO_ID
+
 Q = 10
 MATCHES = "doc_id long, item_id long, start long, length long, edits int"
 _BASE = 0x9E3779B97F4A7C15
@@ -46,6 +48,8 @@ class Items:
         self.ids, self.texts = [r[0] for r in rows], [normal(r[1]) for r in rows]
         sizes = np.array([len(t) for t in self.texts], np.int64)
         self.edits = np.minimum((sizes * edit_rate).astype(np.int64), np.maximum(0, (sizes - Q) // Q))
+        # Added to diagonals, so that bands count from 1 up.
+        self.longest = int(sizes.max(initial=0) + self.edits.max(initial=0)) + 1
         self.least = np.maximum(1, sizes + 1 - Q - self.edits * Q)
         grams = [gram_hashes(t) for t in self.texts]
         hashes = np.concatenate(grams or [np.zeros(0, np.uint64)])
@@ -57,34 +61,39 @@ class Items:
         self.seen = np.zeros(1 << 20, bool)
         self.seen[(self.hashes >> np.uint64(44)).astype(np.int64)] = True
 
-    def hits(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Shared q-grams: place in the text, item, place in the item."""
-        found = []
+    def hits(self, text: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Shared q-grams, some at a time: place in the text, item, place in the item."""
         for at in range(0, len(text), _CHUNK):
             h = gram_hashes(text[at:at + _CHUNK + Q - 1])
             near = np.flatnonzero(self.seen[(h >> np.uint64(44)).astype(np.int64)])
             k = np.minimum(np.searchsorted(self.hashes, h[near]), len(self.hashes) - 1)
             same = self.hashes[k] == h[near]
-            found.append(np.stack([near[same] + at, k[same]]))
-        where, k = np.concatenate(found, axis=1)
-        times = self.count[k]
-        each = np.repeat(self.first[k], times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-        return np.repeat(where, times), self.item[each], self.place[each]
+            where, k = near[same] + at, k[same]
+            # In repetitive texts one q-gram can have very many places in the items.
+            total = np.cumsum(self.count[k])
+            cuts = np.searchsorted(total, np.arange(_CHUNK, total[-1] if len(total) else 0, _CHUNK))
+            for w, g in zip(np.split(where, cuts), np.split(k, cuts), strict=True):
+                times = self.count[g]
+                each = np.repeat(self.first[g], times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                yield np.repeat(w, times), self.item[each], self.place[each]
 
     def regions(self, text: str) -> list[tuple[int, int, int]]:
         """Item, and first and last diagonal, of every band that may hold a match."""
         if not len(self.hashes) or len(text) < Q:
             return []
-        where, item, place = self.hits(text)
-        step = self.edits[item] + 1
-        band = (where - place + len(max(self.texts, key=len))) // step
-        keys = np.concatenate([item << 40 | band, item << 40 | (band - 1)])
-        keys, counts = np.unique(keys, return_counts=True)
+        keys, counts, longest = np.zeros(0, np.int64), np.zeros(0, np.int64), self.longest
+        for where, item, place in self.hits(text):
+            band = (where - place + longest) // (self.edits[item] + 1)
+            new, times = np.unique(np.concatenate([item << 40 | band, item << 40 | (band - 1)]), return_counts=True)
+            if len(keys):
+                new, at = np.unique(np.concatenate([keys, new]), return_inverse=True)
+                times = np.bincount(at, np.concatenate([counts, times]), len(new)).astype(np.int64)
+            keys, counts = new, times
         keys = keys[counts >= self.least[keys >> 40]]
         out = []
         for key in keys.tolist():
             i, width = key >> 40, int(self.edits[key >> 40]) + 1
-            low = (key & (1 << 40) - 1) * width - len(max(self.texts, key=len))
+            low = (key & (1 << 40) - 1) * width - longest
             if out and out[-1][0] == i and low <= out[-1][2] + 1:
                 out[-1] = (i, out[-1][1], low + 2 * width - 1)
             else:
@@ -105,8 +114,9 @@ def aligned(item: str, text: str, low: int, high: int, edits: int) -> tuple[int,
     goal = np.frombuffer(item.encode("utf-32-le", "surrogatepass"), np.uint32)
     n, slot = high - low + 1, np.arange(high - low + 1)
     # Cell d of row i: item[:i] against text that ends at low + i + d; begun holds where it starts.
-    cost, begun = np.zeros(n, np.int64), slot + low
-    far = np.int64(1 << 30)
+    far, begun = np.int64(1 << 30), slot + low
+    # No match begins before the text or ends behind it.
+    cost = np.where(begun < 0, far, 0)
     for i, c in enumerate(goal):
         skip = np.append(cost[1:] + 1, far)
         new = cost + (chars[i:i + n] != c)
@@ -117,9 +127,10 @@ def aligned(item: str, text: str, low: int, high: int, edits: int) -> tuple[int,
         slope = (new - slot) * n + slot
         best = np.minimum.accumulate(slope) % n
         cost, begun = new[best] + slot - best, start[best]
+    cost = np.where(slot + low + len(goal) > len(text), far, cost)
     d = int(np.argmin(cost))
     begin, end = int(begun[d]), low + len(goal) + d
-    if cost[d] > edits or begin < 0 or end > len(text):
+    if cost[d] > edits:
         return None
     return begin, end - begin, int(cost[d])
 
@@ -146,16 +157,17 @@ def matches(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.08, bloc
             items = Items(rows, edit_rate)
             for batch in batches:
                 out = []
-                for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"], strict=True):
+                for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                     text, own = normal(text), set()
                     for i, low, high in items.regions(text):
                         if match := aligned(items.texts[i], text, low, high, int(items.edits[i])):
-                            own.add((None if pd.isna(doc_id) else int(doc_id), items.ids[i], *match))
+                            own.add((doc_id, items.ids[i], *match))
                     out += sorted(own, key=str)
-                yield pd.DataFrame(out, columns=["doc_id", "item_id", "start", "length", "edits"]).astype(
-                    {"doc_id": "Int64", "item_id": "Int64"})
+                yield pd.DataFrame(out, columns=["doc_id", "item_id", "start", "length", "edits"]).astype({"item_id": "Int64"})
 
-        return docs.select("doc_id", "text").mapInPandas(find, MATCHES)
+        # Beside a null, pandas would round large ids.
+        rows = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text").mapInPandas(find, MATCHES)
+        return rows.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
     found = search(blocks[0])
     for rows in blocks[1:]:
