@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,8 @@ from rostermill.llm.shared import NO_ID, saved
 from rostermill.operators.common import bounded_broadcast
 
 WORDS = 5
+# Texts whose shingles are held at a time.
+TEXTS = 500
 
 
 def _bytes(x: np.ndarray) -> bytes:
@@ -35,15 +38,21 @@ def _row_id() -> Column:
 
 def profiles(docs: DataFrame, words: int, often: int = 32) -> DataFrame:
     """Key, id, size and a 128-bit digest of every document's set; and, as rows without a row number, shingles that
-    ``often`` documents of one batch hold, with their count."""
+    about ``often`` documents of one batch hold, with their count."""
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingles(text, words) for text in batch["text"]]
-            yield pd.DataFrame({"row_id": batch["row_id"].astype("Int64"), "id": batch["id"].astype("Int64"), "n": [len(s) for s in sets],
-                                "h1": [int(s.sum().astype(np.int64)) for s in sets],
-                                "h2": [int(mixed(s ^ np.uint64(77)).sum().astype(np.int64)) for s in sets]})
-            found, counts = np.unique(np.concatenate(sets or [np.zeros(0, np.uint64)]), return_counts=True)
+            found, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+            for at in range(0, len(batch), TEXTS):
+                part = batch.iloc[at:at + TEXTS]
+                sets = [shingles(text, words) for text in part["text"]]
+                yield pd.DataFrame({"row_id": part["row_id"].astype("Int64"), "id": part["id"].astype("Int64"), "n": [len(s) for s in sets],
+                                    "h1": [int(s.sum().astype(np.int64)) for s in sets],
+                                    "h2": [int(mixed(s ^ np.uint64(77)).sum().astype(np.int64)) for s in sets]})
+                # Of these texts, only shingles that two of them hold are counted on.
+                new, times = np.unique(np.concatenate(sets), return_counts=True)
+                found, place = np.unique(np.concatenate([found, new[times > 1]]), return_inverse=True)
+                counts = np.bincount(place, np.concatenate([counts, times[times > 1]]), len(found)).astype(np.int64)
             top = counts >= often
             none = pd.array([None] * int(top.sum()), "Int64")
             yield pd.DataFrame({"row_id": none, "id": none, "n": counts[top],
@@ -59,8 +68,8 @@ def matrix_rows(docs: DataFrame, words: int, percent: int, frequent: np.ndarray)
         place = np.argsort(frequent, kind="stable")
         known = frequent[place]
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part, ids, out = batch.iloc[at:at + 500], [], []
+            for at in range(0, len(batch), TEXTS):
+                part, ids, out = batch.iloc[at:at + TEXTS], [], []
                 for row_id, text in zip(part["row_id"].tolist(), part["text"], strict=True):
                     s = shingles(text, words)
                     if not len(s):
@@ -80,20 +89,21 @@ def matrix_rows(docs: DataFrame, words: int, percent: int, frequent: np.ndarray)
 def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sets reach the threshold, compared in full."""
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch["x"], batch["y"], strict=True):
-                x, y = np.frombuffer(x, "<u8"), np.frombuffer(y, "<u8")
+                # Views of the batch, not copies.
+                x, y = np.frombuffer(x.as_buffer(), "<u8"), np.frombuffer(y.as_buffer(), "<u8")
                 both = np.concatenate([x, y])
                 both.sort(kind="stable")
                 shared = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield batch.loc[keep, ["a", "b"]]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     first = sets.select(F.col("row_id").alias("a"), F.col("shingles").alias("x"))
     second = sets.select(F.col("row_id").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInPandas(compare, "a long, b long")
+    return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
 def members(docs: DataFrame, words: int, percent: int, order_limit: int) -> DataFrame:
@@ -121,7 +131,9 @@ def members(docs: DataFrame, words: int, percent: int, order_limit: int) -> Data
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"row_id": batch["row_id"], "shingles": [_bytes(shingles(t, words)) for t in batch["text"]]})
+            for at in range(0, len(batch), TEXTS):
+                part = batch.iloc[at:at + TEXTS]
+                yield pd.DataFrame({"row_id": part["row_id"], "shingles": [_bytes(shingles(t, words)) for t in part["text"]]})
 
     def opened(pairs: DataFrame) -> DataFrame:
         pairs = saved(pairs.where(qualifies).select("a", "b"), "candidate-pairs")
