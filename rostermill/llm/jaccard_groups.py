@@ -187,12 +187,15 @@ def one_of_each_group(docs: DataFrame, words: int = WORDS, percent: int = 75, or
     rows one stays. Null and empty texts link with nothing, so all of them stay.
     """
     found = saved(members(docs, words, percent, order_limit).where("n > 0"), "near-copies")
-    keyed = docs.withColumn("document_key", _row_id())
-    extra = found.where("row_id != first.row_id").select(F.col("row_id").alias("document_key")).distinct()
-    kept = keyed.join(extra, "document_key", "left_anti")
-    twice = saved(found.where("row_id = first.row_id").groupBy(F.col("row_id").alias("document_key")).count()
-                  .where("count > 1").select("document_key"), "equal-rows")
+    key = "document_key"
+    while key in {c.lower() for c in docs.columns}:
+        key += "_"
+    keyed = docs.withColumn(key, _row_id())
+    extra = found.where("row_id != first.row_id").select(F.col("row_id").alias(key)).distinct()
+    kept = keyed.join(extra, key, "left_anti")
+    twice = saved(found.where("row_id = first.row_id").groupBy(F.col("row_id").alias(key)).count()
+                  .where("count > 1").select(key), "equal-rows")
     if not twice.isEmpty():
-        equal = kept.join(twice, "document_key", "left_semi").dropDuplicates(["document_key"])
-        kept = kept.join(twice, "document_key", "left_anti").unionByName(equal)
+        equal = kept.join(twice, key, "left_semi").dropDuplicates([key])
+        kept = kept.join(twice, key, "left_anti").unionByName(equal)
     return kept.select(docs.columns)
