@@ -12,14 +12,17 @@ from rostermill.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text a model of the labelled ones doesn't find toxic."""
+    """Documents whose text a model of the labelled ones doesn't find toxic; null texts count as empty, and equal rows fare alike."""
     return toxicity.not_toxic(docs, toxicity.fit(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that many of them share; documents left empty by that go."""
-    out = line_dedup.without_repeated_lines(docs)
+    # The counts that line removal adds must not replace the table's own columns of these names.
+    own = {c: f"{c} of the table" for c in docs.columns if c in ("n_lines", "n_dropped")}
+    out = line_dedup.without_repeated_lines(docs.withColumnsRenamed(own))
     out = out.where((F.col("n_dropped") == 0) | (F.trim("text") != "")).drop("n_lines", "n_dropped")
+    out = out.withColumnsRenamed({new: c for c, new in own.items()})
     return out.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else out
 
 
@@ -29,12 +32,12 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item; null texts hold none, and all rows of a doc_id go when one does."""
     return decontamination.clean_documents(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces of the documents with their places in sequences of 2048."""
+    """Token pieces of the documents with their places in sequences of 2048; null texts are empty, equal rows are each packed."""
     return best_fit.packed_documents(docs, vocabulary_file("word_bpe_49k.json"))
 
 
