@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from rostermill.operators import corrections
+from rostermill.operators.ladder import ladder_validation
+from rostermill.operators.loading import add_missing_columns
 from rostermill.plans import queries as Q
 from tests import brute_reports as brute
 from tests.test_cases import CORR_SCHEMA, HEADER, LINE_SCHEMA, report
@@ -56,3 +58,26 @@ def test_corrections_find_their_report(spark):
     assert (keys.name_key, keys.subject_code, keys.flag_key) == ("jan doe", "E", "active")
     names = {(r.kind, r.name): r.file_key for r in corrections.file_key(log, lines).collect()}
     assert names["report", "report b.csv"] == names["correction", "Report B"] == "report b"
+
+
+def test_known_names_are_fixed_once(spark, data):
+    fixes = {r["wrong_name"]: r["right_name"] for r in pq.read_table(f"{data}/name_fixes.parquet").to_pylist()}
+    rows, out = brute.build_progress(data), Q.known_name_fixes(spark, data)
+    wanted = Counter(tuple(fixes.get(r[c], r[c]) if c == "full_name" else r[c] for c in out.columns) for r in rows)
+    assert Counter(map(tuple, out.collect())) == wanted
+    plain = Q.project_output(spark, data)
+    assert Counter(map(tuple, plain.collect())) == Counter(tuple(r[c] for c in plain.columns) for r in rows)
+
+
+def test_ladder_problems(spark):
+    rows = [("EA1", "1"), (" ea1 ", "1"), ("EB1", "x"), ("EC1", "3"), ("ED1", "3.0"), ("MC1", "3"), ("MD1", None)]
+    out = ladder_validation(spark.createDataFrame(rows, "level string, lvs_value string")).collect()
+    assert {r.level: r.problem for r in out} == {"EA1": "duplicate_code", " ea1 ": "duplicate_code", "EB1": "bad_rank", "EC1": "shared_rank",
+                                                 "ED1": "shared_rank", "MC1": None, "MD1": "bad_rank"}
+
+
+def test_absent_columns_are_added_empty(spark):
+    table = spark.createDataFrame([(1, "x"), (2, None)], "a int, notes string")
+    out = add_missing_columns(table, ["notes", "student_id"])
+    assert dict(out.dtypes) == {"a": "int", "notes": "string", "student_id": "string"}
+    assert sorted(map(tuple, out.collect())) == [(1, "x", None), (2, None, None)]
