@@ -103,3 +103,36 @@ def name_fix_candidates(progress: DataFrame) -> DataFrame:
     cb = counts.select("center", "email", F.col("full_name").alias("name_b"), F.col("rows").alias("rows_b"))
     return (pairs.join(ca, ["center", "email", "name_a"]).join(cb, ["center", "email", "name_b"])
             .select("center", "email", "name_a", "name_b", "distance", "rows_a", "rows_b"))
+
+
+# ---- one row per child --------------------------------------------------------------------------
+
+def merge_students(profiles: DataFrame) -> DataFrame:
+    """One row per child, from student profiles that reports spell differently.
+
+    ``profiles`` come from ``build_students(..., with_order=True)``. Two profiles are one child if they share an e-mail and
+    either a full name in any letter case, or a raw date of birth and names at most two edits apart; this holds
+    through others too. The profile with the most report lines gives the names, and each attribute is the first known one
+    in that order. A profile without e-mail or full name stays alone. ``spellings`` lists the names that were joined.
+    """
+    rows = materialize(profiles.withColumn("name", F.lower("full_name")).withColumn(
+        "person", F.when(F.col("email").isNotNull() & F.col("name").isNotNull(), F.to_json(F.struct("email", "name")))))
+    # Names of one e-mail and date of birth meet in what two deletions leave of both.
+    born = rows.where("person is not null and dob_raw is not null").select("email", "dob_raw", "name", "person").distinct()
+    several = born.groupBy("email", "dob_raw").agg(F.count("*").alias("names")).where("names > 1").drop("names")
+    spelt = born.join(several, ["email", "dob_raw"], "left_semi").withColumn("variant", F.explode(deletion_neighbourhood("name")))
+    other = spelt.select("email", "dob_raw", "variant", F.col("name").alias("other_name"), F.col("person").alias("other"))
+    alike = (spelt.join(other, ["email", "dob_raw", "variant"]).where("name < other_name").select("name", "other_name", "person", "other").distinct()
+             .where(F.levenshtein("name", "other_name") <= 2))
+    edges = alike.select(F.inline(F.array(F.struct(F.col("person").alias("student_id"), F.col("person").alias("key")),
+                                          F.struct(F.col("other").alias("student_id"), F.col("person").alias("key"))))).distinct()
+    edges = materialize(edges)
+    labels = connected_labels(edges, edges.select("student_id").distinct()).withColumnRenamed("student_id", "person")
+    alone = F.to_json(F.struct("email", "first_name", "last_name"))
+    rows = rows.join(labels, "person", "left").withColumn("child", F.coalesce("label", "person", alone))
+    order = F.struct(-F.col("lines"), "last_name", "first_name")
+    known = [F.min_by(c, F.when(F.col(c).isNotNull(), order)).alias(c) for c in ["dob_raw", "address", "tel", "source", "enrollment_date_raw", "center"]]
+    merged = rows.groupBy("child", F.col("person").isNull()).agg(
+        F.min_by(F.struct("email", "first_name", "last_name", "full_name"), order).alias("first"), *known,
+        F.sort_array(F.collect_set("full_name")).alias("spellings"), F.sum("lines").alias("lines"))
+    return merged.select("first.*", "dob_raw", "address", "tel", "source", "enrollment_date_raw", "center", "spellings", "lines")

@@ -58,13 +58,13 @@ def students_to_insert(batch: DataFrame, store: DataFrame, order=("batch_file",
     return student_rows(new_rows_only(dedup_by_key(batch, order=order), store))
 
 
-def student_rows(batch: DataFrame) -> DataFrame:
-    """Rows of a student batch shaped like the stored table, with their new ids."""
+def student_rows(batch: DataFrame, *extra: str) -> DataFrame:
+    """Rows of a student batch shaped like the stored table, with their new ids, and ``extra`` columns of the batch."""
     return batch.select(
         student_id_for(F.col("full_name"), F.col("email")).alias("student_id"),
         "first_name", "last_name", "full_name", F.col("dob").alias("dob_raw"), parse_date("dob").alias("dob"),
         "address", "tel", "source", "email", F.col("doe").alias("enrollment_date_raw"),
-        parse_date("doe").alias("enrollment_date"), "center")
+        parse_date("doe").alias("enrollment_date"), "center", *extra)
 
 
 def load_students(batch: DataFrame, store: DataFrame, order=("batch_file", "row_no")) -> DataFrame:

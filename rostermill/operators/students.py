@@ -43,10 +43,11 @@ def student_rows(lines: DataFrame, centers: DataFrame, fallback=H.DEFAULT_FALLBA
 
 
 def build_students(lines: DataFrame, centers: DataFrame, month: str | None = None,
-                   with_order: bool = False) -> DataFrame:
+                   with_order: bool = False, by_month: bool = False) -> DataFrame:
     """One profile per (email, first, last); ``month`` limits it to reports of that report month.
 
-    ``with_order`` adds ``ord``, the profile's first position in source order.
+    ``with_order`` adds ``ord``, the profile's first position in source order, and ``lines``, the number of report lines
+    behind it. ``by_month`` makes a profile for each ``report_month`` instead, from the reports of that month alone.
     """
     rows = student_rows(lines, centers)
     if month is not None:
@@ -58,12 +59,13 @@ def build_students(lines: DataFrame, centers: DataFrame, month: str | None = Non
         F.struct(F.col("report_month").isNull().alias("a"), F.col("report_month").alias("b"),
                  F.col("folder").alias("c"), F.col("file_name").alias("d"), F.col("row_no").alias("e"))
         .alias("ord"))
-    prof = rows.groupBy("email", "first_name", "last_name").agg(
+    months = ["report_month"] if by_month else []
+    prof = rows.withColumns({c: F.col("ord.b") for c in months}).groupBy("email", "first_name", "last_name", *months).agg(
         *[first_known(c, F.col("ord")).alias(c) for c in
           ["dob_raw", "address", "tel", "source", "enrollment_date_raw", "center"]],
-        F.min("ord").alias("ord"))
+        F.min("ord").alias("ord"), F.count("*").alias("lines"))
     prof = prof.withColumn("full_name", names.full_name("last_name", "first_name"))
-    return prof.select(*STUDENT_COLUMNS, *(["ord"] if with_order else []))
+    return prof.select(*STUDENT_COLUMNS, *(["ord", "lines"] if with_order else []), *months)
 
 
 def first_non_null_profile(batch: DataFrame) -> DataFrame:

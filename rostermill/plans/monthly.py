@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermill.operators import loading, progress, students
-from rostermill.operators.common import materialize
+from rostermill.operators.common import materialize, null_safe_anti
 from rostermill.plans import jobs
+from rostermill.sources.csv_files import write_csv
+from rostermill.sources.loadfiles import PROGRESS_HEADERS, STUDENT_HEADERS
 from rostermill.sources.report_lines import file_facts, lines_of
 from rostermill.sources.snapshots import snapshot_tables
 from rostermill.sources.tables import read_stored
 
 SOURCE_ORDER = ("folder", "file_name", "row_no")
+LOAD_FILE_COLUMNS = [*progress.PROGRESS_COLUMNS, "dob_raw", "address", "tel", "source", "enrollment_date_raw"]
 
 
 @dataclass
@@ -58,6 +61,34 @@ def in_month(inp: MonthlyInputs, month: str) -> MonthlyInputs:
     return replace(inp, lines=lines_of(inp.lines, files))
 
 
+def prepare_load_files(inp: MonthlyInputs, month: str) -> DataFrame:
+    """What a load of ``month`` would find new, for review: rows of its progress and of its student file (``kind``).
+
+    Known names are fixed, and rows whose key is already stored are left out. Rows that repeat a key stay, as the
+    load reduces them. Columns that a file lacks are null. Fails when name fixes conflict.
+    """
+    inp = in_month(inp, month)
+    new = null_safe_anti(progress_batch(inp, month), inp.progress_store, loading.PROGRESS_KEY)
+    new = new.select(F.lit("progress").alias("kind"), *progress.PROGRESS_COLUMNS)
+    profiles = null_safe_anti(student_batch(inp, month), inp.student_store, loading.STUDENT_KEY)
+    profiles = profiles.withColumnsRenamed({"dob": "dob_raw", "doe": "enrollment_date_raw"}).drop("ord").withColumn("kind", F.lit("students"))
+    return new.unionByName(profiles, allowMissingColumns=True).select("kind", *LOAD_FILE_COLUMNS)
+
+
+def write_load_files(inp: MonthlyInputs, month: str, out_dir: str) -> None:
+    """Write ``prepare_load_files`` as one CSV file for students and one for progress, with the headers that loads accept.
+
+    They lie under ``out_dir/students`` and ``out_dir/progress``, where ``jobs.load_student_files`` and
+    ``jobs.load_progress_files`` read them. The stored tables stay as they are.
+    """
+    rows = materialize(prepare_load_files(inp, month))
+    stored = {"dob": "dob_raw", "doe": "enrollment_date_raw", "date": "progress_date"}
+    for kind, headers in (("students", STUDENT_HEADERS), ("progress", PROGRESS_HEADERS)):
+        headers = [(h, stored.get(c, c)) for h, c in headers if c != "student_id"]
+        file = rows.where(F.col("kind") == kind).select(*[F.col(c).alias(h) for h, c in headers])
+        write_csv(file.coalesce(1), f"{out_dir}/{kind}/batch_file={kind} {month}", [h for h, _ in headers])
+
+
 def monthly_load(inp: MonthlyInputs, month: str) -> DataFrame:
     """The progress table after loading ``month``: stored rows plus inserted ones, ids linked."""
     inp = in_month(inp, month)

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rostermill.operators import activity, arrivals, corrections, headers, households, ladder, loading, patches, \
-    progress, reports, stored_progress, students, trends
-from rostermill.plans import monthly
+from rostermill.operators import activity, arrivals, corrections, drafts, headers, households, ladder, loading, overviews, \
+    patches, progress, reports, stored_progress, students, trends
+from rostermill.plans import history, monthly
 from rostermill.plans.monthly import MonthlyInputs, in_month
 from rostermill.sources.tables import Tables
 
@@ -398,7 +398,45 @@ def student_profile_history(spark, data_dir) -> DataFrame:
     return students.student_profile_history(_t(spark, data_dir).report_lines)
 
 
-def monthly_load(spark, data_dir) -> DataFrame:
+def merge_students(spark, data_dir) -> DataFrame:
+    t = _t(spark, data_dir)
+    return households.merge_students(students.build_students(t.report_lines, t.centers, with_order=True))
+
+
+def region_report(spark, data_dir) -> DataFrame:
+    t = _t(spark, data_dir)
+    return overviews.region_report(t.progress_store, t.centers, DEFAULT_ACTIVE_MONTH)
+
+
+def report_cards(spark, data_dir) -> DataFrame:
+    t = _t(spark, data_dir)
+    return overviews.report_cards(t.progress_store, t.student_store)
+
+
+def restated_months(spark, data_dir) -> DataFrame:
+    t = _t(spark, data_dir)
+    return overviews.restated_months(t.report_lines, t.centers, t.level_ladder)
+
+
+def draft_corrections(spark, data_dir) -> DataFrame:
+    t = _t(spark, data_dir)
+    return drafts.draft_corrections(t.report_lines, t.centers, t.level_ladder)
+
+
+# ---- loads -----------------------------------------------------------------------------------
+
+def _inputs(spark, data_dir) -> MonthlyInputs:
     t = _t(spark, data_dir)
-    inp = MonthlyInputs(t.report_lines, t.centers, t.level_ladder, t.name_fixes, t.student_store, t.progress_store)
-    return monthly.monthly_load(inp, DEFAULT_LOAD_MONTH)
+    return MonthlyInputs(t.report_lines, t.centers, t.level_ladder, t.name_fixes, t.student_store, t.progress_store)
+
+
+def prepare_load_files(spark, data_dir) -> DataFrame:
+    return monthly.prepare_load_files(_inputs(spark, data_dir), DEFAULT_LOAD_MONTH)
+
+
+def monthly_load(spark, data_dir) -> DataFrame:
+    return monthly.monthly_load(_inputs(spark, data_dir), DEFAULT_LOAD_MONTH)
+
+
+def load_history(spark, data_dir) -> DataFrame:
+    return history.load_history(_inputs(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from rostermill.operators import activity, loading, patches, trends
+from rostermill.operators import activity, loading, overviews, patches, trends
 from rostermill.plans import queries as Q
 from tests.compare import assert_same, duck
 
@@ -33,6 +33,8 @@ CASES = [
     ("load_progress", Q.load_progress, loading.LOAD_PROGRESS_SQL),
     ("diff_preview", Q.diff_preview, patches.DIFF_PREVIEW_SQL),
     ("backfill_dates", Q.backfill_dates, patches.BACKFILL_DATES_SQL),
+    ("region_report", Q.region_report, overviews.REGION_REPORT_SQL),
+    ("report_cards", Q.report_cards, overviews.REPORT_CARDS_SQL),
 ]
 
 
