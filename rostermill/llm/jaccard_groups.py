@@ -1,10 +1,11 @@
 """Exact Jaccard join of word-shingle sets with a matrix of shingles and groups of similar documents.
 
 A set of n shingles and a partner at threshold t share a shingle among the first n - ceil(t n) + 1 of each, in
-any order common to all; rare shingles come first in it. These shingles make up the matrix. First each
-document is compared with the smallest key under its shingles, which joins nearly all families of copies
-into groups. Then a row of the matrix lists only the groups that share a shingle, and only documents of
-different groups whose shared shingles and sizes allow the threshold are opened and compared.
+any order common to all; rare shingles come first in it. These shingles make up the matrix. It is dealt by
+shingle in packed arrays, and only shingles that several sets hold become rows. First each document is
+compared with one document under each of its shingles, which joins nearly all families of copies into groups.
+Then a row of the matrix lists only the groups that share a shingle, and only documents of different groups
+whose shared shingles and sizes allow the threshold are opened and compared.
 """
 
 from __future__ import annotations
@@ -25,10 +26,10 @@ from rostermill.operators.common import bounded_broadcast
 WORDS = 5
 # Texts whose shingles are held at a time.
 TEXTS = 500
-
-
-def _bytes(x: np.ndarray) -> bytes:
-    return x.astype("<u8").tobytes()
+# Entries of the matrix that a task packs at a time, and that one part of the matrix holds.
+ENTRIES = 1 << 19
+# A set in one part of the matrix: its key, size, share of rare shingles (of 255) and number of entries there.
+HOLDER = np.dtype([("set_id", "<i8"), ("n", "<u4"), ("rare", "u1"), ("entries", "<u4")])
 
 
 def _row_id() -> Column:
@@ -36,74 +37,124 @@ def _row_id() -> Column:
     return F.xxhash64(F.coalesce("doc_id", F.lit(NO_ID)), "text")
 
 
-def profiles(docs: DataFrame, words: int, often: int = 32) -> DataFrame:
-    """Key, id, size and a 128-bit digest of every document's set; and, as rows without a row number, shingles that
-    about ``often`` documents of one batch hold, with their count."""
+def _set_id(s: np.ndarray) -> int:
+    """The key of a set of shingles: equal sets are one."""
+    return int(mixed(s ^ np.uint64(77)).sum().astype(np.int64))
+
 
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def profiles(docs: DataFrame, words: int, often: int = 500) -> DataFrame:
+    """Key, id, size and set of every document; and, as rows without a row number, shingles that one in
+    ``often`` documents of a batch hold, and two at least, with their count."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
             for at in range(0, len(batch), TEXTS):
-                part = batch.iloc[at:at + TEXTS]
-                sets = [shingles(text, words) for text in part["text"]]
-                yield pd.DataFrame({"row_id": part["row_id"].astype("Int64"), "id": part["id"].astype("Int64"), "n": [len(s) for s in sets],
-                                    "h1": [int(s.sum().astype(np.int64)) for s in sets],
-                                    "h2": [int(mixed(s ^ np.uint64(77)).sum().astype(np.int64)) for s in sets]})
+                part = batch.slice(at, TEXTS)
+                sets = [shingles(text.as_py(), words) for text in part["text"]]
+                yield pa.RecordBatch.from_arrays(
+                    [part["row_id"], part["id"], pa.array([len(s) for s in sets], pa.int64()),
+                     pa.array([_set_id(s) for s in sets], pa.int64())], ["row_id", "id", "n", "set_id"])
                 # Of these texts, only shingles that two of them hold are counted on.
                 new, times = np.unique(np.concatenate(sets), return_counts=True)
                 found, place = np.unique(np.concatenate([found, new[times > 1]]), return_inverse=True)
                 counts = np.bincount(place, np.concatenate([counts, times[times > 1]]), len(found)).astype(np.int64)
-            top = counts >= often
-            none = pd.array([None] * int(top.sum()), "Int64")
-            yield pd.DataFrame({"row_id": none, "id": none, "n": counts[top],
-                                "h1": found[top].view(np.int64), "h2": 0})
-
-    return docs.mapInPandas(measure, "row_id long, id long, n long, h1 long, h2 long")
-
-
-def matrix_rows(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """The shingles that any partner must share one of: ``row_id, shingle``, frequent shingles last."""
+            top = counts >= max(2, len(batch) // often)
+            none = pa.nulls(int(top.sum()), pa.int64())
+            yield pa.RecordBatch.from_arrays([none, none, pa.array(counts[top]), pa.array(found[top].view(np.int64))],
+                                             ["row_id", "id", "n", "set_id"])
+
+    return docs.mapInArrow(measure, "row_id long, id long, n long, set_id long")
+
+
+def _packed(holders: list[tuple], found: list[np.ndarray], parts: int) -> pa.RecordBatch:
+    """One row for each part of the matrix: the sets with entries there, and the low halves of these shingles."""
+    s = np.concatenate(found)
+    part = ((s >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    owner = np.repeat(np.arange(len(found), dtype=np.int32), [len(x) for x in found])[order]
+    part, low, known = part[order], s.astype("<u4")[order], np.array(holders, HOLDER)
+    first = np.flatnonzero(np.diff(part, prepend=-1) | np.diff(owner, prepend=-1))
+    rows = known[owner[first]]
+    rows["entries"] = np.diff(first, append=len(part))
+    here, at = np.unique(part, return_index=True)
+    ends = np.append(at[1:], len(part))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(here), pa.array([rows[a:b].tobytes() for a, b in zip(np.searchsorted(first, at), np.searchsorted(first, ends), strict=True)]),
+         pa.array([low[a:b].tobytes() for a, b in zip(at, ends, strict=True)])], ["part", "holders", "shingles"])
+
+
+def matrix(docs: DataFrame, words: int, percent: int, frequent: np.ndarray, parts: int) -> DataFrame:
+    """``shingle, set_id, n, rare`` of the shingles that any partner must share one of, if several sets hold them.
+
+    A shingle is told by its part and 32 bits. Two that fall together are counted as shared, never as one less.
+    """
 
-    def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = np.argsort(frequent, kind="stable")
         known = frequent[place]
+        holders, found, size = {}, [], 0
         for batch in batches:
-            for at in range(0, len(batch), TEXTS):
-                part, ids, out = batch.iloc[at:at + TEXTS], [], []
-                for row_id, text in zip(part["row_id"].tolist(), part["text"], strict=True):
-                    s = shingles(text, words)
-                    if not len(s):
-                        continue
-                    if len(known):
-                        k = np.minimum(np.searchsorted(known, s), len(known) - 1)
-                        s = s[np.argsort(np.where(known[k] == s, place[k] + 1, 0), kind="stable")]
-                    s = s[:len(s) - -(-percent * len(s) // 100) + 1]
-                    out.append(s)
-                    ids.append(np.full(len(s), row_id))
-                if out:
-                    yield pd.DataFrame({"row_id": np.concatenate(ids), "shingle": np.concatenate(out).view(np.int64)})
-
-    return docs.mapInPandas(emit, "row_id long, shingle long")
-
-
-def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets reach the threshold, compared in full."""
+            for text in batch["text"]:
+                s = shingles(text.as_py(), words)
+                n, set_id, common = len(s), _set_id(s), 0
+                if not n or set_id in holders:
+                    continue
+                if len(known):
+                    k = np.minimum(np.searchsorted(known, s), len(known) - 1)
+                    often = known[k] == s
+                    common = int(often.sum())
+                    s = s[np.argsort(np.where(often, place[k] + 1, 0), kind="stable")]
+                found.append(s[:n - -(-percent * n // 100) + 1].copy())
+                holders[set_id] = (set_id, n, 255 - 255 * common // n, 0)
+                size += len(found[-1])
+                if size >= ENTRIES:
+                    yield _packed(list(holders.values()), found, parts)
+                    holders, found, size = {}, [], 0
+        if found:
+            yield _packed(list(holders.values()), found, parts)
+
+    def several(part: pd.DataFrame) -> pd.DataFrame:
+        holders = np.concatenate([np.frombuffer(x, HOLDER) for x in part["holders"]])
+        s = np.concatenate([np.frombuffer(x, "<u4") for x in part["shingles"]])
+        # Several tasks may have met equal sets: the entries of one stay.
+        once = np.zeros(len(holders), bool)
+        once[np.unique(holders["set_id"], return_index=True)[1]] = True
+        owner = np.repeat(np.arange(len(holders), dtype=np.int32), holders["entries"])
+        s, owner = s[once[owner]], owner[once[owner]]
+        order = np.argsort(s, kind="stable")
+        s, owner = s[order], owner[order]
+        equal = s[1:] == s[:-1]
+        more = np.append(equal, False) | np.append(False, equal)
+        s, rows = s[more].astype(np.int64), holders[owner[more]]
+        return pd.DataFrame({"shingle": s | int(part["part"].iloc[0]) << 32, "set_id": rows["set_id"],
+                             "n": rows["n"].astype(np.int64), "rare": rows["rare"].astype(np.int32)})
+
+    packed = docs.select("text").mapInArrow(emit, "part int, holders binary, shingles binary")
+    return packed.groupBy("part").applyInPandas(several, "shingle long, set_id long, n long, rare int")
+
+
+def linked_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` of sets that reach the threshold, compared in full; ``texts`` has one text of each set."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, y = None, None
         for batch in batches:
             keep = []
-            for x, y in zip(batch["x"], batch["y"], strict=True):
-                # Views of the batch, not copies.
-                x, y = np.frombuffer(x.as_buffer(), "<u8"), np.frombuffer(y.as_buffer(), "<u8")
+            for b, first, second in zip(batch["b"].to_pylist(), batch["x"], batch["y"], strict=True):
+                if b != last:  # pairs come in order of b
+                    last, y = b, shingles(second.as_py(), words)
+                x = shingles(first.as_py(), words)
                 both = np.concatenate([x, y])
                 both.sort(kind="stable")
                 shared = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    first = sets.select(F.col("row_id").alias("a"), F.col("shingles").alias("x"))
-    second = sets.select(F.col("row_id").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+    first = texts.select(F.col("set_id").alias("a"), F.col("text").alias("x"))
+    second = texts.select(F.col("set_id").alias("b"), F.col("text").alias("y"))
+    return (pairs.join(first.hint("shuffle_merge"), "a").join(second.hint("shuffle_merge"), "b")
+            .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
 
 
 def members(docs: DataFrame, words: int, percent: int, order_limit: int) -> DataFrame:
@@ -112,58 +163,45 @@ def members(docs: DataFrame, words: int, percent: int, order_limit: int) -> Data
     docs = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text", _row_id().alias("row_id"))
     made = saved(profiles(docs, words), "set-profiles")
     sizes = made.where("row_id is not null")
-    frequent = np.array([r["h1"] for r in made.where("row_id is null").groupBy("h1").agg(F.sum("n").alias("n"))
-                        .orderBy("n", "h1").select("h1", "n").orderBy(F.desc("n"), "h1").limit(order_limit).collect()][::-1], np.int64).view(np.uint64)
-    # Equal sets are one: its smallest key stands for all.
-    same = sizes.where("n > 0").groupBy("n", "h1", "h2").agg(
-        F.min("row_id").alias("rep"), F.min(F.struct("id", "row_id")).alias("first"))
-    reps = saved(same.groupBy("rep").agg(F.max("n").alias("n")), "distinct-sets")
-
-    # Shingles of one document only can't link anything.
-    rows = matrix_rows(docs, words, percent, frequent)
-    cells = rows.groupBy("shingle").agg(F.min("row_id").alias("low"), F.max("row_id").alias("high"))
-    shared = saved(rows.join(cells.where("low < high"), "shingle").join(reps, F.col("row_id") == F.col("rep"))
-                   .select("shingle", "row_id", "n").distinct(), "shared-shingles")
+    frequent = np.array([r["set_id"] for r in made.where("row_id is null").groupBy("set_id").agg(F.sum("n").alias("n"))
+                        .orderBy(F.desc("n"), "set_id").limit(order_limit).collect()][::-1], np.int64).view(np.uint64)
+    # Equal sets are one: its first document stands for all.
+    same = saved(sizes.where("n > 0").groupBy("set_id").agg(F.min(F.struct("id", "row_id")).alias("first"), F.max("n").alias("n")), "distinct-sets")
+    entries = same.agg(F.sum(F.expr(f"n - ceil({percent} * n / 100D) + 1"))).first()[0] or 0
+    shared = saved(matrix(docs, words, percent, frequent, int(entries) // ENTRIES + 1), "shared-shingles")
 
     # c shared shingles of the matrix bound what two sets share: c + what follows the longer one's part of it.
     after = f"greatest(ceil({percent} * n / 100D), ceil({percent} * m / 100D)) - 1"
     qualifies = F.expr(f"c + {after} >= ceil({percent} * (n + m) / {100 + percent}D) and 100 * least(n, m) >= {percent} * greatest(n, m)")
 
-    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), TEXTS):
-                part = batch.iloc[at:at + TEXTS]
-                yield pd.DataFrame({"row_id": part["row_id"], "shingles": [_bytes(shingles(t, words)) for t in part["text"]]})
-
     def opened(pairs: DataFrame) -> DataFrame:
-        pairs = saved(pairs.where(qualifies).select("a", "b"), "candidate-pairs")
-        wanted = bounded_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("row_id")).distinct())
-        sets = docs.join(wanted, "row_id", "left_semi").mapInPandas(whole, "row_id long, shingles binary")
-        return saved(linked_pairs(pairs, saved(sets.dropDuplicates(["row_id"]), "shingle-sets"), percent), "links")
-
-    lead = shared.groupBy("shingle").agg(F.min(F.struct("row_id", "n")).alias("lead"))
-    first = (shared.join(lead, "shingle").where("row_id > lead.row_id")
-             .groupBy(F.col("row_id").alias("a"), F.col("lead.row_id").alias("b"), "n", F.col("lead.n").alias("m"))
-             .agg(F.count("*").alias("c")))
-    links = opened(first)
+        pairs = saved(pairs.groupBy("a", "b", "n", "m").agg(F.count("*").alias("c")).where(qualifies).select("a", "b"), "candidate-pairs")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        wanted = bounded_broadcast(saved(wanted.join(same, "set_id").select("set_id", "first.row_id"), "wanted-sets"))
+        texts = docs.join(wanted, "row_id").select("set_id", "text")
+        return saved(linked_pairs(pairs, saved(texts.dropDuplicates(["set_id"]), "opened-texts"), words, percent), "links")
+
+    # The document with the fewest rare shingles is most like the others under a shingle.
+    lead = shared.groupBy("shingle").agg(F.min(F.struct("rare", "set_id", "n")).alias("lead"))
+    links = opened(shared.join(lead, "shingle").where("set_id != lead.set_id").select(
+        F.col("set_id").alias("a"), F.col("lead.set_id").alias("b"), "n", F.col("lead.n").alias("m")))
     groups = components(links)
 
     # Rows of the matrix that several groups share; documents without a group are groups of their own.
-    member = shared.join(groups, F.col("row_id") == F.col("node"), "left").select(
-        "shingle", "row_id", "n", F.coalesce("component", "row_id").alias("group"))
+    member = shared.join(groups, F.col("set_id") == F.col("node"), "left").select(
+        "shingle", "set_id", "n", F.coalesce("component", "set_id").alias("group"))
     spans = member.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    open_rows = saved(member.join(spans.select("shingle"), "shingle"), "open-groups")
-    other = open_rows.select("shingle", F.col("row_id").alias("b"), F.col("n").alias("m"), F.col("group").alias("other"))
-    rest = (open_rows.withColumnRenamed("row_id", "a").join(other, "shingle")
-            .where((F.col("a") > F.col("b")) & (F.col("group") != F.col("other")))
-            .groupBy("a", "b", "n", "m").agg(F.count("*").alias("c")))
+    rows = saved(member.join(spans.select("shingle"), "shingle"), "open-groups")
+    other = rows.select("shingle", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("group").alias("other"))
+    rest = (rows.withColumnRenamed("set_id", "a").join(other, "shingle")
+            .where((F.col("a") > F.col("b")) & (F.col("group") != F.col("other"))).select("a", "b", "n", "m"))
     groups = components(links.unionByName(opened(rest)))
 
-    sets = saved(same.join(groups, F.col("rep") == F.col("node"), "left").select(
-        "n", "h1", "h2", F.coalesce("component", "rep").alias("group"), F.col("first").alias("own")), "set-groups")
+    sets = saved(same.join(groups, F.col("set_id") == F.col("node"), "left").select(
+        "set_id", F.coalesce("component", "set_id").alias("group"), F.col("first").alias("own")), "set-groups")
     leads = saved(sets.groupBy("group").agg(F.min("own").alias("first"), F.count("*").alias("size")).where("size > 1"), "group-leads")
-    final = sets.join(bounded_broadcast(leads), "group", "left").select("n", "h1", "h2", F.coalesce("first", "own").alias("first"))
-    return sizes.join(final, ["n", "h1", "h2"], "left").select("row_id", "id", "n", "first")
+    final = sets.join(bounded_broadcast(leads), "group", "left").select("set_id", F.coalesce("first", "own").alias("first"))
+    return sizes.join(final, "set_id", "left").select("row_id", "id", "n", "first")
 
 
 def grouped(docs: DataFrame, words: int = WORDS, percent: int = 75, order_limit: int = 200_000) -> DataFrame:
