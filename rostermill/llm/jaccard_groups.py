@@ -4,8 +4,9 @@ A set of n shingles and a partner at threshold t share a shingle among the first
 any order common to all; rare shingles come first in it. These shingles make up the matrix. It is dealt by
 shingle in packed arrays, and only shingles that several sets hold become rows. First each document is
 compared with one document under each of its shingles, which joins nearly all families of copies into groups.
-Then a row of the matrix lists only the groups that share a shingle, and only documents of different groups
-whose shared shingles and sizes allow the threshold are opened and compared.
+Then a row of the matrix lists only the groups that share a shingle. Where it lists many, sketches of the whole
+sets rule out most pairs at once. Only documents of different groups whose shared shingles and sizes allow the
+threshold are opened and compared.
 """
 
 from __future__ import annotations
@@ -28,6 +29,11 @@ WORDS = 5
 TEXTS = 500
 # Entries of the matrix that a task packs at a time, and that one part of the matrix holds.
 ENTRIES = 1 << 19
+# Bits of a sketch are the parities of a set's shingles in 256 classes: two sketches never differ in more bits
+# than their sets in shingles.
+SKETCH = ["sketch0", "sketch1", "sketch2", "sketch3"]
+# Sets under one shingle from which on they are compared by sketch.
+CROWD = 16
 # A set in one part of the matrix: its key, size, share of rare shingles (of 255) and number of entries there.
 HOLDER = np.dtype([("set_id", "<i8"), ("n", "<u4"), ("rare", "u1"), ("entries", "<u4")])
 
@@ -42,8 +48,16 @@ def _set_id(s: np.ndarray) -> int:
     return int(mixed(s ^ np.uint64(77)).sum().astype(np.int64))
 
 
+def _sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """One row of four 64-bit numbers for each set."""
+    bits = np.zeros((len(sets), 64 * len(SKETCH)), np.uint8)
+    for row, s in zip(bits, sets, strict=True):
+        row[:] = np.bincount((mixed(s) >> np.uint64(56)).astype(np.int64), minlength=len(row)) & 1
+    return np.packbits(bits, axis=1).view(np.int64)
+
+
 def profiles(docs: DataFrame, words: int, often: int = 500) -> DataFrame:
-    """Key, id, size and set of every document; and, as rows without a row number, shingles that one in
+    """Key, id, size, set and sketch of every document; and, as rows without a row number, shingles that one in
     ``often`` documents of a batch hold, and two at least, with their count."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,17 +68,18 @@ def profiles(docs: DataFrame, words: int, often: int = 500) -> DataFrame:
                 sets = [shingles(text.as_py(), words) for text in part["text"]]
                 yield pa.RecordBatch.from_arrays(
                     [part["row_id"], part["id"], pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array([_set_id(s) for s in sets], pa.int64())], ["row_id", "id", "n", "set_id"])
+                     pa.array([_set_id(s) for s in sets], pa.int64()), *map(pa.array, _sketches(sets).T)], names)
                 # Of these texts, only shingles that two of them hold are counted on.
                 new, times = np.unique(np.concatenate(sets), return_counts=True)
                 found, place = np.unique(np.concatenate([found, new[times > 1]]), return_inverse=True)
                 counts = np.bincount(place, np.concatenate([counts, times[times > 1]]), len(found)).astype(np.int64)
             top = counts >= max(2, len(batch) // often)
             none = pa.nulls(int(top.sum()), pa.int64())
-            yield pa.RecordBatch.from_arrays([none, none, pa.array(counts[top]), pa.array(found[top].view(np.int64))],
-                                             ["row_id", "id", "n", "set_id"])
+            yield pa.RecordBatch.from_arrays([none, none, pa.array(counts[top]), pa.array(found[top].view(np.int64)),
+                                              *[none] * len(SKETCH)], names)
 
-    return docs.mapInArrow(measure, "row_id long, id long, n long, set_id long")
+    names = ["row_id", "id", "n", "set_id", *SKETCH]
+    return docs.mapInArrow(measure, ", ".join(f"{name} long" for name in names))
 
 
 def _packed(holders: list[tuple], found: list[np.ndarray], parts: int) -> pa.RecordBatch:
@@ -134,6 +149,25 @@ def matrix(docs: DataFrame, words: int, percent: int, frequent: np.ndarray, part
     return packed.groupBy("part").applyInPandas(several, "shingle long, set_id long, n long, rare int")
 
 
+def pairs_of_groups(rows: DataFrame, sets: DataFrame, percent: int, crowd: int = CROWD) -> DataFrame:
+    """``a, b, n, m``, once for each shingle they share, of the sets of different groups that may reach the threshold.
+
+    ``rows`` are ``shingle, set_id, n, group, held``, where ``held`` counts the sets under the shingle; ``sets`` has the
+    sketches. Under a shingle of more than ``crowd`` sets, pairs whose sketches differ in more bits than linked
+    sets can differ in shingles are left out.
+    """
+    def joined(rows: DataFrame) -> DataFrame:
+        other = rows.select("shingle", *[F.col(c).alias(f"other_{c}") for c in rows.columns if c != "shingle"])
+        return rows.join(other, "shingle").where("set_id > other_set_id and group != other_group")
+
+    many = joined(rows.where(F.col("held") > crowd).join(sets.select("set_id", *SKETCH), "set_id"))
+    apart = " + ".join(f"bit_count({c} ^ other_{c})" for c in SKETCH)
+    many = many.where(f"{apart} <= n + other_n - 2 * ceil({percent} * (n + other_n) / {100 + percent}D)")
+    few = joined(rows.where(F.col("held") <= crowd))
+    found = ["set_id as a", "other_set_id as b", "n", "other_n as m"]
+    return few.selectExpr(*found).unionByName(many.selectExpr(*found))
+
+
 def linked_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` of sets that reach the threshold, compared in full; ``texts`` has one text of each set."""
 
@@ -166,7 +200,8 @@ def members(docs: DataFrame, words: int, percent: int, order_limit: int) -> Data
     frequent = np.array([r["set_id"] for r in made.where("row_id is null").groupBy("set_id").agg(F.sum("n").alias("n"))
                         .orderBy(F.desc("n"), "set_id").limit(order_limit).collect()][::-1], np.int64).view(np.uint64)
     # Equal sets are one: its first document stands for all.
-    same = saved(sizes.where("n > 0").groupBy("set_id").agg(F.min(F.struct("id", "row_id")).alias("first"), F.max("n").alias("n")), "distinct-sets")
+    same = saved(sizes.where("n > 0").groupBy("set_id").agg(F.min(F.struct("id", "row_id")).alias("first"), F.max("n").alias("n"),
+                                                                  *[F.max(c).alias(c) for c in SKETCH]), "distinct-sets")
     entries = same.agg(F.sum(F.expr(f"n - ceil({percent} * n / 100D) + 1"))).first()[0] or 0
     shared = saved(matrix(docs, words, percent, frequent, int(entries) // ENTRIES + 1), "shared-shingles")
 
@@ -190,12 +225,10 @@ def members(docs: DataFrame, words: int, percent: int, order_limit: int) -> Data
     # Rows of the matrix that several groups share; documents without a group are groups of their own.
     member = shared.join(groups, F.col("set_id") == F.col("node"), "left").select(
         "shingle", "set_id", "n", F.coalesce("component", "set_id").alias("group"))
-    spans = member.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    rows = saved(member.join(spans.select("shingle"), "shingle"), "open-groups")
-    other = rows.select("shingle", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("group").alias("other"))
-    rest = (rows.withColumnRenamed("set_id", "a").join(other, "shingle")
-            .where((F.col("a") > F.col("b")) & (F.col("group") != F.col("other"))).select("a", "b", "n", "m"))
-    groups = components(links.unionByName(opened(rest)))
+    spans = member.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"),
+                                          F.count("*").alias("held")).where("low < high")
+    rows = saved(member.join(spans.select("shingle", "held"), "shingle"), "open-groups")
+    groups = components(links.unionByName(opened(pairs_of_groups(rows, same, percent))))
 
     sets = saved(same.join(groups, F.col("set_id") == F.col("node"), "left").select(
         "set_id", F.coalesce("component", "set_id").alias("group"), F.col("first").alias("own")), "set-groups")
