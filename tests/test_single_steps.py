@@ -11,6 +11,7 @@ import pytest
 from rostermill.operators import corrections
 from rostermill.operators.ladder import ladder_validation
 from rostermill.operators.loading import add_missing_columns
+from rostermill.operators.reports import clean_reports
 from rostermill.plans import queries as Q
 from tests import brute_reports as brute
 from tests.test_cases import CORR_SCHEMA, HEADER, LINE_SCHEMA, report
@@ -25,6 +26,14 @@ def files(data):
     return {(r["folder"], r["file_name"]) for r in pq.read_table(f"{data}/report_lines.parquet", columns=["folder", "file_name"]).to_pylist()}
 
 
+def test_months_are_read_once_a_file_not_once_a_line(spark, capsys):
+    rows = report(spark, "LRN A", "LRN A JAN 021025.xlsx", HEADER, [["1"] * len(HEADER)])
+    out = clean_reports(spark.createDataFrame(rows, LINE_SCHEMA))
+    out.explain()
+    assert "make_date" not in capsys.readouterr().out
+    assert {r.report_month for r in out.collect()} == {dt.date(2025, 1, 1)}
+
+
 def test_months_of_files(spark, data):
     stamp = {f: brute.report_month(f[1], False) for f in files(data)}
     out = {(r.folder, r.file_name): (r.month_no, r.year, r.report_month) for r in Q.report_month(spark, data).collect()}
