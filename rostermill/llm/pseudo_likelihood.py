@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -124,64 +125,124 @@ class Network:
         self.flat = flat.astype(np.float32)
         self.p = {name: self.flat[a:b].reshape(shape) for (name, shape), a, b in zip(shapes.items(), sizes[:-1], sizes[1:], strict=True)}
 
-    def forward(self, ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list, np.ndarray]:
-        """Context numbers, inputs, hidden values, output errors by class, and the log-probability of each word."""
-        p, n, side = self.p, len(ids), self.side
+    def inputs(self, ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Context numbers, inputs and hidden values of the words at the places ``at``."""
         near = at[:, None] + np.array(OFFSETS)
-        around = np.where((near >= 0) & (near < n), ids[np.clip(near, 0, n - 1)], side * side)
-        x = p["words"][around].reshape(len(at), -1)
-        h = np.tanh(x @ p["mix"] + p["shift"])
-        goal = ids[at]
-        order = np.argsort(goal, kind="stable")
-        around, x, h, goal = around[order], x[order], h[order], goal[order]
-        kind, rows = goal // side, np.arange(len(goal))
-        outer = _log_softmax(h @ p["classes"].T + p["class_base"])
-        logp, inner = outer[rows, kind], []
-        edges = np.searchsorted(kind, np.arange(side + 1))
-        for c in np.flatnonzero(np.diff(edges)):
-            a, b, span = edges[c], edges[c + 1], slice(c * side, (c + 1) * side)
-            log = _log_softmax(h[a:b] @ p["inner"][span].T + p["inner_base"][span])
-            logp[a:b] += log[np.arange(b - a), goal[a:b] % side]
-            inner.append((a, b, span, log))
-        return around, x, h, [outer, kind, goal, inner], logp
+        around = np.where((near >= 0) & (near < len(ids)), ids[np.clip(near, 0, len(ids) - 1)], self.side * self.side)
+        x = self.p["words"][around].reshape(len(at), -1)
+        return around, x, np.tanh(x @ self.p["mix"] + self.p["shift"])
+
+    def classes(self, goal: np.ndarray) -> Iterator[tuple[int, int, slice]]:
+        """First and last place of each class among sorted numbers, and the numbers the class has."""
+        edges = np.searchsorted(goal, np.arange(self.side + 1) * self.side).tolist()
+        for c, (a, b) in enumerate(pairwise(edges)):
+            if a < b:
+                yield a, b, slice(c * self.side, (c + 1) * self.side)
+
+    def log_probabilities(self, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The log-probability of each word at ``at``, whose numbers are in ascending order."""
+        p, goal = self.p, ids[at]
+        h = self.inputs(ids, at)[-1]
+        kind = goal // self.side
+        logp = np.einsum("ij,ij->i", h, p["classes"][kind] + p["inner"][goal]) + p["class_base"][kind] + p["inner_base"][goal]
+        logp -= _log_sums(h @ p["classes"].T + p["class_base"])
+        for a, b, span in self.classes(goal):
+            logp[a:b] -= _log_sums(h[a:b] @ p["inner"][span].T + p["inner_base"][span])
+        return logp
 
     def step(self, ids: np.ndarray, at: np.ndarray, memory: Network, rate: float = 0.05) -> None:
-        """One step of gradient descent with rates that fall with the gradients seen (``memory``)."""
-        p, (around, x, h, (outer, kind, goal, inner), _) = self.p, self.forward(ids, at)
-        n = len(at)
-        error = np.exp(outer)
-        error[np.arange(n), kind] -= 1
+        """One step of gradient descent with rates that fall with the gradients seen (``memory``).
+
+        Only the rows of words and classes that occur in the step have a gradient, so only those are changed.
+        """
+        p, n, goal = self.p, len(at), ids[at]
+        order = np.argsort(goal, kind="stable")
+        at, goal = at[order], goal[order]
+        around, x, h = self.inputs(ids, at)
+
+        def descend(name: str, rows: np.ndarray | slice, grad: np.ndarray) -> None:
+            grad /= n
+            seen = memory.p[name][rows] + grad * grad
+            memory.p[name][rows] = seen
+            np.sqrt(seen, out=seen)
+            seen += 1e-6
+            grad *= rate
+            grad /= seen
+            p[name][rows] -= grad
+
+        def errors(logits: np.ndarray, right: np.ndarray) -> np.ndarray:
+            e, total, _ = _exps(logits)
+            e /= total[:, None]
+            e[np.arange(len(e)), right] -= 1
+            return e
+
+        every = slice(None)
+        error = errors(h @ p["classes"].T + p["class_base"], goal // self.side)
         back = error @ p["classes"]
-        g = {"classes": error.T @ h, "class_base": error.sum(0), "inner": np.zeros_like(p["inner"]), "inner_base": np.zeros_like(p["inner_base"])}
-        for a, b, span, log in inner:
-            e = np.exp(log)
-            e[np.arange(b - a), goal[a:b] % self.side] -= 1
-            back[a:b] += e @ p["inner"][span]
-            g["inner"][span], g["inner_base"][span] = e.T @ h[a:b], e.sum(0)
+        descend("classes", every, error.T @ h)
+        descend("class_base", every, error.sum(0))
+        for a, b, span in self.classes(goal):
+            error = errors(h[a:b] @ p["inner"][span].T + p["inner_base"][span], goal[a:b] - span.start)
+            back[a:b] += error @ p["inner"][span]
+            descend("inner", span, error.T @ h[a:b])
+            descend("inner_base", span, error.sum(0))
         back *= 1 - h * h
-        g |= {"mix": x.T @ back, "shift": back.sum(0), "words": np.zeros_like(p["words"])}
-        np.add.at(g["words"], around.ravel(), (back @ p["mix"].T).reshape(-1, DEPTH))
-        for name, grad in g.items():
-            grad /= n
-            memory.p[name] += grad * grad
-            p[name] -= rate * grad / (np.sqrt(memory.p[name]) + 1e-6)
+        near = (back @ p["mix"].T).reshape(-1, DEPTH)
+        descend("mix", every, x.T @ back)
+        descend("shift", every, back.sum(0))
+        flat = around.ravel()
+        order = np.argsort(flat, kind="stable")
+        words, first = np.unique(flat[order], return_index=True)
+        descend("words", words, np.add.reduceat(near[order], first))
+
+
+def _exps(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray | float]:
+    """The exps of ``x`` less a value for each row, their sum in each row, and that value: 0 while all sums fit."""
+    ones = np.ones(x.shape[1], x.dtype)
+    with np.errstate(over="ignore"):
+        e = np.exp(x)
+        total = e @ ones
+    if total.min(initial=1) > 1e-20 and total.max(initial=1) < 1e30:
+        return e, total, 0.0
+    top = x.max(axis=1)
+    e = np.exp(x - top[:, None])
+    return e, e @ ones, top
+
+
+def _log_sums(x: np.ndarray) -> np.ndarray:
+    _, total, top = _exps(x)
+    return np.log(total) + top
+
+
+def numbered(docs: DataFrame, known: Vocabulary) -> DataFrame:
+    """``doc_id`` of every row and its whole text as the network reads it.
+
+    ``ids`` are the numbers of its words as 32-bit integers, ``share`` is the sum of the words' own parts of the
+    probability, and ``seed`` is a checksum of the text.
+    """
 
+    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                part = batch[at:at + 1000]
+                places = [known.places(t) for t in part["text"]]
+                yield pd.DataFrame({
+                    "doc_id": part["doc_id"].astype("Int64").array, "ids": [known.ids[p].tobytes() for p in places],
+                    "share": [known.share[p].sum(dtype=float) for p in places],
+                    "seed": [zlib.crc32((t or "").encode("utf-8", "surrogatepass")) for t in part["text"]]})
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+    return docs.select("doc_id", "text").mapInPandas(number, "doc_id long, ids binary, share double, seed long")
 
 
-def train(docs: DataFrame, mask: float = 0.15, rounds: int = 2, batch_words: int = 2048) -> tuple[Vocabulary, np.ndarray]:
-    """The vocabulary and network parameters learnt from every document.
+def fit(texts: DataFrame, side: int, mask: float = 0.15, rounds: int = 2, batch_words: int = 2048) -> np.ndarray:
+    """Network parameters learnt from every one of the ``numbered`` texts.
 
     ``mask`` is the share of all words that each round predicts. Documents decide by their text which words
     those are, so a repeated task repeats its result. Without any word the network stays as it began.
     """
-
-    known = vocabulary(docs)
-    side = known.side
     start = Network(side).flat
+    # Each task sends a whole network, so there are as many tasks as cores, however many parts the texts have.
+    texts = texts.select("ids", "seed").coalesce(texts.sparkSession.sparkContext.defaultParallelism)
 
     for turn in range(rounds):
         def learn(batches: Iterator[pd.DataFrame], start: np.ndarray = start, turn: int = turn) -> np.ndarray:
@@ -198,10 +259,9 @@ def train(docs: DataFrame, mask: float = 0.15, rounds: int = 2, batch_words: int
             base = 0
             gap = np.full(max(OFFSETS), side * side, np.int32)  # between documents
             for batch in batches:
-                for text in batch["text"]:
-                    ids = known.ids[known.places(text)]
-                    rng = np.random.default_rng([turn, zlib.crc32((text or "").encode("utf-8", "surrogatepass"))])
-                    chosen = np.flatnonzero(rng.random(len(ids)) < mask)
+                for data, seed in zip(batch["ids"], batch["seed"].tolist(), strict=True):
+                    ids = np.frombuffer(data, np.int32)
+                    chosen = np.flatnonzero(np.random.default_rng([turn, seed]).random(len(ids)) < mask)
                     waiting += [ids, gap]
                     places.append(chosen + base)
                     base += len(ids) + len(gap)
@@ -213,40 +273,58 @@ def train(docs: DataFrame, mask: float = 0.15, rounds: int = 2, batch_words: int
                 step()
             return np.append(net.flat * np.float32(seen), np.float32(seen))
 
-        total = summed(docs.select("text"), learn)
+        total = summed(texts, learn)
         if len(total) and total[-1]:
             start = (total[:-1] / total[-1]).astype(np.float32)
-    return known, start
+    return start
 
 
-def scored(docs: DataFrame, known: Vocabulary, parameters: np.ndarray, span: int = 8192) -> DataFrame:
-    """``doc_id, n_words, log_likelihood, per_word`` of every row, over each word of its whole text.
-
-    ``log_likelihood`` is the sum of the words' log-probabilities given both sides. Null and empty texts have
-    no word, a sum of 0 and no mean.
-    """
+def likelihoods(texts: DataFrame, side: int, parameters: np.ndarray, span: int = 8192) -> DataFrame:
+    """``scored`` for texts that are ``numbered`` already."""
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        net = Network(known.side, parameters)
-        nothing = known.side * known.side
+        net = Network(side, parameters)
+        nothing = side * side
         gap = np.full(max(OFFSETS), nothing, np.int32)
         for batch in batches:
-            places = [known.places(t) for t in batch["text"]]
-            texts, at = [known.ids[p] for p in places], 0
-            sizes, sums = np.array([len(t) for t in texts]), np.array([known.share[p].sum(dtype=float) for p in places])
+            texts, at = [np.frombuffer(data, np.int32) for data in batch["ids"]], 0
+            sizes, sums = np.array([len(t) for t in texts]), batch["share"].to_numpy(copy=True)
             while at < len(texts):  # short texts go through the network together
-                end = at + 1
-                while end < len(texts) and sizes[at:end + 1].sum() <= span:
+                end, size = at + 1, sizes[at]
+                while end < len(texts) and size + sizes[end] <= span:
+                    size += sizes[end]
                     end += 1
                 ids = np.concatenate([x for t in texts[at:end] for x in (t, gap)])
                 owner = np.repeat(np.arange(at, end), sizes[at:end] + len(gap))
                 real = np.flatnonzero(ids < nothing)
                 for k in range(0, len(real), span):
                     part = real[k:k + span]
-                    order = np.argsort(ids[part], kind="stable")
-                    sums += np.bincount(owner[part][order], net.forward(ids, part)[-1], len(texts))
+                    part = part[np.argsort(ids[part], kind="stable")]
+                    sums += np.bincount(owner[part], net.log_probabilities(ids, part), len(texts))
                 at = end
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_words": sizes, "log_likelihood": sums,
                                 "per_word": [s / n if n else None for s, n in zip(sums, sizes, strict=True)]})
 
-    return docs.select("doc_id", "text").mapInPandas(score, "doc_id long, n_words long, log_likelihood double, per_word double")
+    return texts.select("doc_id", "ids", "share").mapInPandas(score, "doc_id long, n_words long, log_likelihood double, per_word double")
+
+
+def train(docs: DataFrame, mask: float = 0.15, rounds: int = 2, batch_words: int = 2048) -> tuple[Vocabulary, np.ndarray]:
+    """The vocabulary and network parameters learnt from every document; see ``fit``."""
+    known = vocabulary(docs)
+    return known, fit(saved(numbered(docs, known), "numbered-texts"), known.side, mask, rounds, batch_words)
+
+
+def scored(docs: DataFrame, known: Vocabulary, parameters: np.ndarray) -> DataFrame:
+    """``doc_id, n_words, log_likelihood, per_word`` of every row, over each word of its whole text.
+
+    ``log_likelihood`` is the sum of the words' log-probabilities given both sides. Null and empty texts have
+    no word, a sum of 0 and no mean.
+    """
+    return likelihoods(numbered(docs, known), known.side, parameters)
+
+
+def scored_by_own_model(docs: DataFrame) -> DataFrame:
+    """``scored`` by a model trained on these same documents, whose words are looked up once for both."""
+    known = vocabulary(docs)
+    texts = saved(numbered(docs, known), "numbered-texts")
+    return likelihoods(texts, known.side, fit(texts, known.side))

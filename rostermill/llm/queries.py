@@ -60,8 +60,7 @@ def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by a masked model trained on all of them."""
-    docs = read_table(spark, data_dir, "documents")
-    return pseudo_likelihood.scored(docs, *pseudo_likelihood.train(docs))
+    return pseudo_likelihood.scored_by_own_model(read_table(spark, data_dir, "documents"))
 
 
 def identical_documents(spark: SparkSession, data_dir: str) -> DataFrame:
