@@ -22,7 +22,8 @@ def monthly_profiles(inp: MonthlyInputs) -> DataFrame:
     """The student profiles of each month's load, one row per month, full name and e-mail."""
     profiles = build_students(inp.lines, inp.centers, with_order=True, by_month=True).where("report_month is not null")
     profiles = known_name_fixes(profiles, inp.name_fixes).withColumnsRenamed({"dob_raw": "dob", "enrollment_date_raw": "doe"})
-    return loading.dedup_by_key(profiles, [*loading.STUDENT_KEY, "report_month"], order=("ord",))
+    # Dealt by student alone, so that choosing each student's first month needs no second shuffle.
+    return loading.dedup_by_key(profiles.repartition(*loading.STUDENT_KEY), [*loading.STUDENT_KEY, "report_month"], order=("ord",))
 
 
 def first_students(profiles: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def first_students(profiles: DataFrame) -> DataFrame:
 def all_progress(inp: MonthlyInputs) -> DataFrame:
     """The progress table after all loads, before it is linked to students."""
     rows = known_name_fixes(build_progress_rows(inp.lines, inp.centers, inp.ladder, keep_source=True), inp.name_fixes)
-    best = loading.best_row_per_key(materialize(rows), tie_break=SOURCE_ORDER)
+    best = loading.best_row_per_key(rows, tie_break=SOURCE_ORDER)
     return best.withColumn("student_id", F.lit(None).cast("string")).select(*loading.STORE_PROGRESS_COLUMNS)
 
 

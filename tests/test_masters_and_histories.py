@@ -8,6 +8,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from rostermill.operators import drafts, households, overviews
@@ -60,6 +61,17 @@ def test_children_equal_all_pairs(spark, root):
     assert any(len(r.spellings) > 2 for r in out) and len(out) < len(rows)
 
 
+def test_history_moves_students_once_and_stores_no_progress(spark, centers, ladder, monkeypatch):
+    lines = report(spark, "A Folder", "Report JAN 021525.xlsx", HEADER, [row(1, "E", "Doe", "Jan", "j@x.test", "EL1", "1")])
+    inp = MonthlyInputs(spark.createDataFrame(lines, LINE_SCHEMA), centers, ladder, spark.createDataFrame([], "wrong_name string, right_name string"))
+    monkeypatch.setattr(history, "materialize", lambda df: pytest.fail("stores whole rows"))
+    history.load_history(inp)
+    # Both choices, of a month's profile and of the first month, work on one deal of the profiles.
+    profiles = history.monthly_profiles(inp)
+    moved = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert moved(history.first_students(profiles)) == moved(profiles)
+
+
 def test_history_equals_monthly_loads(spark, scratch_dir, centers, ladder):
     jan = [row(1, "E", "Doe", "Jan", "J@x.test", "EL1", "1"), row(2, "E", "Roe", "Max", "m@x.test", "EL1", "1"), row(3, "M", "Roe", "Max", "m@x.test", "ML1", "1"),
            row(4, "E", "Rho", "Max", "m@x.test", "EL1", "9")]
