@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rostermill.operators import drafts, households, overviews
 from rostermill.operators.loading import PROGRESS_KEY, STORE_PROGRESS_COLUMNS, STORE_STUDENT_COLUMNS
-from rostermill.operators.students import build_students
+from rostermill.operators.students import build_students, student_profile_history
 from rostermill.plans import history, jobs
 from rostermill.plans import queries as Q
 from rostermill.plans.monthly import MonthlyInputs, prepare_load_files, run_monthly_load, write_load_files
@@ -72,6 +72,13 @@ def test_history_moves_students_once_and_stores_no_progress(spark, centers, ladd
     assert moved(history.first_students(profiles)) == moved(profiles)
 
 
+def test_profile_history_sorts_each_line_once(spark):
+    """Address and phone part only after the lines are grouped by month, so a task doesn't sort two rows a line."""
+    lines = report(spark, "A Folder", "Report JAN 021525.xlsx", HEADER, [row(1, "E", "Doe", "Jan", "j@x.test", "EL1", "1")])
+    plan = student_profile_history(spark.createDataFrame(lines, LINE_SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    assert -1 < plan.rindex("Generate inline") < plan.rindex("min_by(")
+
+
 def test_history_equals_monthly_loads(spark, scratch_dir, centers, ladder):
     jan = [row(1, "E", "Doe", "Jan", "J@x.test", "EL1", "1"), row(2, "E", "Roe", "Max", "m@x.test", "EL1", "1"), row(3, "M", "Roe", "Max", "m@x.test", "ML1", "1"),
            row(4, "E", "Rho", "Max", "m@x.test", "EL1", "9")]
